@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from churnkit import schemas
 from churnkit.config import DEFAULT_CONFIG, RetentionConfig
-from churnkit.functions.numeric import exact_mean_double, exact_sum_double
+from churnkit.functions.numeric import exact_sum_double
 
 ORDER_COLUMNS = ["order_id", "user_id", "status", "net_amount", "created_at"]
 EVENT_COLUMNS = ["event_id", "user_id", "event_type", "session_id", "event_ts", "duration_sec"]
@@ -55,7 +55,10 @@ def order_aggregates(
     per_user = qualifying_orders(orders, users, cfg).groupBy("user_id").agg(
         F.count("*").alias("frequency"),
         F.sum("net_amount").cast(schemas.MONEY).alias("total_revenue"),
-        exact_mean_double("net_amount").alias("avg_order_value"),
+        # Money sums are exact decimals; the mean divides that exact sum once.
+        F.try_divide(F.sum("net_amount").cast("double"), F.count("net_amount").cast("double")).alias(
+            "avg_order_value"
+        ),
         F.min(day).alias("first_order_date"),
         F.max(day).alias("last_order_date"),
         F.count_if(F.col("status") == cfg.returned_status).alias("return_count"),

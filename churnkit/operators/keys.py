@@ -26,12 +26,19 @@ NULL_KEY = "null_key"
 DUPLICATE_KEY = "duplicate_key"
 
 
-def first_copies(df: DataFrame, key: str, columns: Sequence[str] | None = None) -> DataFrame:
+def first_copies(
+    df: DataFrame, key: str, columns: Sequence[str] | None = None, identical_copies: bool = False
+) -> DataFrame:
     """The first stored row of every non-NULL ``key``, restricted to ``columns``.
 
-    ``df`` must carry the stored-position column added by the loaders.
+    ``df`` must carry the stored-position column added by the loaders. When the
+    table guarantees that rows sharing a key are exact copies, every copy is the
+    first one, so a hash ``distinct`` (no sort, combined map-side) gives the
+    same rows.
     """
     wanted = [c for c in (columns or [c for c in df.columns if c != POSITION]) if c != key]
+    if identical_copies:
+        return df.where(F.col(key).isNotNull()).select(key, *wanted).distinct()
     packed = F.struct(F.col(POSITION).alias("_p"), *[F.col(c) for c in wanted])
     return (
         df.where(F.col(key).isNotNull())
@@ -41,11 +48,16 @@ def first_copies(df: DataFrame, key: str, columns: Sequence[str] | None = None)
     )
 
 
+# Orders and events are delivered so that rows repeating a key are exact copies
+# (re-deliveries); users may repeat a key with different values (re-exports).
+IDENTICAL_COPIES = {"users_clean": False, "orders_clean": True, "events_clean": True}
+
+
 def enforced_inputs(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Key-enforced users, orders and events, with their declared columns."""
     out = {}
     for name, (schema, key) in schemas.INPUTS.items():
-        out[name] = first_copies(raw[name], key, schema.fieldNames())
+        out[name] = first_copies(raw[name], key, schema.fieldNames(), IDENTICAL_COPIES[name])
     return out
 
 
@@ -54,11 +66,11 @@ def enforced_users(raw_users: DataFrame, columns: Sequence[str] | None = None) -
 
 
 def enforced_orders(raw_orders: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    return first_copies(raw_orders, "order_id", columns or schemas.ORDERS.fieldNames())
+    return first_copies(raw_orders, "order_id", columns or schemas.ORDERS.fieldNames(), identical_copies=True)
 
 
 def enforced_events(raw_events: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    return first_copies(raw_events, "event_id", columns or schemas.EVENTS.fieldNames())
+    return first_copies(raw_events, "event_id", columns or schemas.EVENTS.fieldNames(), identical_copies=True)
 
 
 def rejected_rows(df: DataFrame, key: str, table_name: str) -> DataFrame:

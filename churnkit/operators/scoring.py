@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from churnkit import schemas
 from churnkit.config import ACTIVE, AT_RISK, CHURNED, DEFAULT_CONFIG, HIGH_RISK, RetentionConfig
-from churnkit.functions.numeric import INTEGRAL, dec, hundredths_to_score, integral_div, ratio_round_half_away
+from churnkit.functions.numeric import INTEGRAL, dec, hundredths_to_score
 from churnkit.functions.quantiles import Quantile, exact_percentiles
 
 # Bounds are exact decimals of this scale (see functions.quantiles).
@@ -63,22 +63,24 @@ def _pct_hundredths_ratio(x_units: Column, bound: Column, x_scale: int) -> tuple
     )
 
 
-def _capped_score(num: Column, den: Column) -> Column:
-    """Hundredths of ``R(min(100, q))`` where ``100 q = num / den``, ``den > 0``."""
-    cap = dec(10000)
-    return F.when(den == 0, F.lit(None)).when(num >= cap * den, cap).otherwise(ratio_round_half_away(num, den))
+def _capped_score(n: str, d: str) -> Column:
+    """Hundredths of ``R(min(100, q))`` where ``100 q = n / d`` and ``d > 0`` (column names)."""
+    return F.expr(
+        f"CASE WHEN {d} = 0 THEN NULL WHEN {n} >= 10000 * {d} THEN 10000 "
+        f"WHEN {n} >= 0 THEN (2 * {n} + {d}) div (2 * {d}) "
+        f"ELSE -((2 * (-{n}) + {d}) div (2 * {d})) END"
+    )
 
 
-def _inverted_score(num: Column, den: Column) -> Column:
-    """Hundredths of ``R(max(0, 100 - min(100, q)))`` where ``100 q = num / den``, ``den > 0``.
+def _inverted_score(n: str, d: str) -> Column:
+    """Hundredths of ``R(max(0, 100 - min(100, q)))`` where ``100 q = n / d`` and ``d > 0``.
 
     Below the cap ``100 - q`` is positive, so rounding half away from zero is
-    ``floor(10000 - num/den + 1/2) = (20001 den - 2 num) div (2 den)``.
+    ``floor(10000 - n/d + 1/2) = (20001 d - 2 n) div (2 d)``.
     """
-    return (
-        F.when(den == 0, F.lit(None))
-        .when(num >= dec(10000) * den, dec(0))
-        .otherwise(integral_div(den * dec(20001) - num * dec(2), den * dec(2)))
+    return F.expr(
+        f"CASE WHEN {d} = 0 THEN NULL WHEN {n} >= 10000 * {d} THEN 0 "
+        f"ELSE (20001 * {d} - 2 * {n}) div (2 * {d}) END"
     )
 
 
@@ -87,18 +89,27 @@ def normalized_scores(
 ) -> DataFrame:
     """Scored users with their features and the four sub-scores (``decimal(9,2)``).
 
-    ``bounds`` is the one-row exact bounds table from ``exact_bounds``.
+    ``bounds`` is the one-row exact bounds table from ``exact_bounds``. The
+    integer ratio terms are projected once as columns and the rounding step
+    refers to them by name, which keeps the generated code small.
     """
     scored = scored_users(features, cfg).crossJoin(F.broadcast(bounds))
     cents = (F.col("total_revenue") * dec(100)).cast(INTEGRAL)
-    parts = {
+    terms = {
         "recency_score": (_pct_hundredths_ratio(F.col("recency_days"), F.col("p95_recency"), 0), _capped_score),
         "frequency_score": (_pct_hundredths_ratio(F.col("frequency"), F.col("p95_frequency"), 0), _inverted_score),
         "monetary_score": (_pct_hundredths_ratio(cents, F.col("p95_revenue"), 2), _inverted_score),
         "activity_score": (_pct_hundredths_ratio(F.col("total_events"), F.col("p95_events"), 0), _inverted_score),
     }
-    cols = [hundredths_to_score(fn(num, den), schemas.SCORE).alias(name) for name, ((num, den), fn) in parts.items()]
-    return scored.select(*features.columns, *cols)
+    ratio_cols = []
+    for name, ((num, den), _fn) in terms.items():
+        ratio_cols += [num.alias(f"_n_{name}"), den.alias(f"_d_{name}")]
+    ratios = scored.select(*features.columns, *ratio_cols)
+    cols = [
+        hundredths_to_score(fn(f"_n_{name}", f"_d_{name}"), schemas.SCORE).alias(name)
+        for name, (_nd, fn) in terms.items()
+    ]
+    return ratios.select(*features.columns, *cols)
 
 
 def churn_score_column(cfg: RetentionConfig = DEFAULT_CONFIG) -> Column:

@@ -11,28 +11,48 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from churnkit import schemas
 from churnkit.config import DEFAULT_CONFIG, RetentionConfig
 from churnkit.operators import features as feat
 from churnkit.operators import keys, reports, risk, scoring
+from churnkit.session import checkpointed
 from churnkit.sources.inputs import load_raw_inputs
 
 
 class RetentionWarehouse:
     """Lazy derivations over one set of raw inputs (position-tagged, not yet enforced)."""
 
-    def __init__(self, spark: SparkSession, raw: dict[str, DataFrame], cfg: RetentionConfig = DEFAULT_CONFIG):
+    def __init__(
+        self,
+        spark: SparkSession,
+        raw: dict[str, DataFrame],
+        cfg: RetentionConfig = DEFAULT_CONFIG,
+        pin_layers: bool = True,
+    ):
         self.spark = spark
         self.raw = raw
         self.cfg = cfg
+        # Features and scores feed several consumers (bounds, thresholds, ranks,
+        # reports); pinning them to the shared checkpoint folder computes each
+        # layer once and lets a lost executor resume from the stored copy.
+        self.pin_layers = pin_layers
+
+    def _pin(self, df: DataFrame) -> DataFrame:
+        return checkpointed(df) if self.pin_layers else df
 
     @classmethod
     def open(
-        cls, spark: SparkSession, folder: str, fmt: str = "parquet", cfg: RetentionConfig = DEFAULT_CONFIG
+        cls,
+        spark: SparkSession,
+        folder: str,
+        fmt: str = "parquet",
+        cfg: RetentionConfig = DEFAULT_CONFIG,
+        pin_layers: bool = True,
     ) -> "RetentionWarehouse":
         """Inputs stored as ``<folder>/users_clean.<fmt>`` and so on."""
-        return cls(spark, load_raw_inputs(spark, folder, fmt), cfg)
+        return cls(spark, load_raw_inputs(spark, folder, fmt), cfg, pin_layers)
 
     # Clean layer -----------------------------------------------------------------
 
@@ -52,7 +72,10 @@ class RetentionWarehouse:
 
     @cached_property
     def snapshot(self) -> DataFrame:
-        return feat.snapshot_anchor(self.orders, self.cfg)
+        # A maximum is unchanged by exact copies, so the snapshot reads keyed rows
+        # directly instead of waiting for the de-duplication shuffle.
+        keyed = self.raw["orders_clean"].where(F.col("order_id").isNotNull())
+        return feat.snapshot_anchor(keyed, self.cfg)
 
     @cached_property
     def order_aggregates(self) -> DataFrame:
@@ -60,7 +83,7 @@ class RetentionWarehouse:
 
     @cached_property
     def features(self) -> DataFrame:
-        return feat.user_features(self.users, self.orders, self.events, self.cfg, self.snapshot)
+        return self._pin(feat.user_features(self.users, self.orders, self.events, self.cfg, self.snapshot))
 
     @cached_property
     def bounds(self) -> DataFrame:
@@ -69,7 +92,7 @@ class RetentionWarehouse:
     @cached_property
     def scored(self) -> DataFrame:
         """Every feature column of scored users plus sub-scores, churn score and segment."""
-        return scoring.score_features(self.features, self.bounds, self.cfg)
+        return self._pin(scoring.score_features(self.features, self.bounds, self.cfg))
 
     @cached_property
     def scores(self) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -29,9 +31,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` to the shared checkpoint folder and cut its lineage.
+    """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
 
-    Reliable checkpoints survive executor loss, unlike cached or local copies.
+    This cuts the lineage like a reliable checkpoint (the copy survives executor
+    loss, unlike cached or local copies), but computes the plan in a single job
+    and gives later readers columnar scans with pruning and statistics.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/churnkit-layers/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
