@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from churnkit.config import DEFAULT_CONFIG
-from churnkit.operators import audits, reports, risk, scoring
+from churnkit.operators import audits, querylog, reports, risk, scoring
 from churnkit.operators import features as feat
 from churnkit.plans.warehouse import RetentionWarehouse
-from churnkit.sources.inputs import input_path, load_events, load_orders, load_users
+from churnkit.sources.inputs import input_path, load_events, load_orders, load_query_log, load_users
 
 
 def _wh(spark: SparkSession, folder: str) -> RetentionWarehouse:
@@ -195,3 +195,38 @@ def clean_layer_counts(spark: SparkSession, folder: str) -> DataFrame:
     from churnkit.operators import keys
 
     return keys.clean_layer_counts(_wh(spark, folder).raw)
+
+
+# Query log ---------------------------------------------------------------------
+
+
+def _log(spark: SparkSession, folder: str) -> DataFrame:
+    return load_query_log(spark, input_path(folder, "query_log"))
+
+
+def load_query_log_job(spark: SparkSession, folder: str) -> DataFrame:
+    return _log(spark, folder)
+
+
+def query_log_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    return querylog.query_log_metrics(_log(spark, folder))
+
+
+def slow_queries(spark: SparkSession, folder: str) -> DataFrame:
+    return querylog.slow_queries(_log(spark, folder))
+
+
+def query_bottlenecks(spark: SparkSession, folder: str) -> DataFrame:
+    return querylog.query_bottlenecks(_log(spark, folder))
+
+
+def query_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    return querylog.query_anomalies(_log(spark, folder))
+
+
+def query_pattern_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return querylog.query_pattern_stats(_log(spark, folder))
+
+
+def latency_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
+    return querylog.latency_quantiles_approx(_log(spark, folder))
