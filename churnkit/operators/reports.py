@@ -309,3 +309,47 @@ def feature_quantiles_approx(features: DataFrame, cfg: RetentionConfig = DEFAULT
         paying, [Quantile("approx_p85_paying_revenue", F.col("total_revenue"), cfg.vip_percentile)], accuracy=accuracy
     )
     return bounds.crossJoin(vip)
+
+
+RISK_EXPORT_COLUMNS = [
+    "user_id",
+    "plan",
+    "country",
+    "total_revenue",
+    "recency_days",
+    "frequency",
+    "avg_order_value",
+    "total_events",
+    "days_since_event",
+    "recency_score",
+    "frequency_score",
+    "monetary_score",
+    "activity_score",
+    "churn_score",
+    "segment",
+    "revenue_at_risk",
+    "potential_recovery_value",
+    "global_priority_rank",
+    "revenue_tier",
+    "recommended_action",
+    "name",
+    "email",
+]
+
+
+def risk_export_rows(top_users: DataFrame, risk: DataFrame, scored: DataFrame) -> DataFrame:
+    """The top-risk users in the wide export layout.
+
+    ``top_users`` is the churn_risk_users report (a bounded top-k list), so both
+    lookups join at most that many rows. Day counts and sub-scores come from the
+    scored features, the rest from revenue_at_risk, contacts from the report.
+    """
+    top = F.broadcast(top_users.select("user_id", "name", "email"))
+    detail = scored.select(
+        "user_id", "days_since_event", "recency_score", "frequency_score", "monetary_score", "activity_score"
+    )
+    return (
+        top.join(risk, "user_id")
+        .join(detail, "user_id")
+        .select(*RISK_EXPORT_COLUMNS)
+    )

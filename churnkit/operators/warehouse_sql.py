@@ -179,6 +179,9 @@ revenue_at_risk AS (
   FROM exposed)"""
 
 
+ENFORCED_CTES = _ENFORCED
+
+
 def _with(*parts: str) -> str:
     return "WITH " + ",".join(parts) + "\n"
 

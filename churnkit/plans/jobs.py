@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from churnkit.config import DEFAULT_CONFIG
 from churnkit.operators import audits, querylog, reports, risk, scoring
 from churnkit.operators import features as feat
-from churnkit.plans.warehouse import RetentionWarehouse
+from churnkit.plans import refresh, sinks
+from churnkit.plans.warehouse import INPUT_TABLES, REPORT_NAMES, RetentionWarehouse
+from churnkit.sources import csv_io
 from churnkit.sources.inputs import input_path, load_events, load_orders, load_query_log, load_users
 
 
@@ -230,3 +232,61 @@ def query_pattern_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 def latency_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     return querylog.latency_quantiles_approx(_log(spark, folder))
+
+
+# Storage, publication and exports ----------------------------------------------
+
+
+def clean_layer_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the clean layer and quarantine to a new run folder; rows per table and outcome."""
+    target = sinks.run_folder(spark, "clean")
+    stored = sinks.build_clean_layer(_wh(spark, folder).raw, target)
+    return sinks.clean_layer_outcomes(stored)
+
+
+def materialize_layer(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the three derived tables in a new run folder; rows of each stored table."""
+    wh = RetentionWarehouse.open(spark, folder, pin_layers=False)
+    stored = refresh.store_derived_tables(wh, sinks.run_folder(spark, "derived"))
+    return refresh.row_counts(stored, "table_name")
+
+
+def warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole batch job into a new run folder; rows per stored table and report."""
+    wh = RetentionWarehouse.open(spark, folder, pin_layers=False)
+    return refresh.refresh_warehouse(spark, wh.raw, sinks.run_folder(spark, "refresh"))
+
+
+def clustered_write(spark: SparkSession, folder: str) -> DataFrame:
+    """revenue_at_risk stored for lookups by segment, action, rank and user; read back."""
+    return sinks.clustered_write(_wh(spark, folder).risk, sinks.run_folder(spark, "clustered"))
+
+
+def register_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the five reports as views; rows each view returns."""
+    wh = _wh(spark, folder)
+    return sinks.register_views(spark, {name: wh.report(name) for name in REPORT_NAMES})
+
+
+def export_risk_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Top-risk users in the wide export layout, written as one CSV file and read back."""
+    wh = _wh(spark, folder)
+    wide = reports.risk_export_rows(wh.report("churn_risk_users"), wh.risk, wh.scored)
+    path = sinks.run_folder(spark, "export-risk")
+    sinks.export_csv(wide, path, order=["global_priority_rank"])
+    return sinks.read_csv_export(spark, path, wide.schema)
+
+
+def export_summary_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """revenue_loss_summary written as one CSV file sorted by segment and read back."""
+    summary = _wh(spark, folder).report("revenue_loss_summary")
+    path = sinks.run_folder(spark, "export-summary")
+    sinks.export_csv(summary, path, order=["segment"])
+    return sinks.read_csv_export(spark, path, summary.schema)
+
+
+def load_inputs_from_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Round-trip the three inputs through header CSV files; written, read and unmatched rows."""
+    raw = {name: _wh(spark, folder).raw[name] for name in INPUT_TABLES}
+    paths = csv_io.write_inputs_csv(raw, sinks.run_folder(spark, "csv"))
+    return csv_io.round_trip_report(raw, csv_io.read_inputs_csv(spark, paths))

@@ -30,10 +30,13 @@ class RetentionWarehouse:
         raw: dict[str, DataFrame],
         cfg: RetentionConfig = DEFAULT_CONFIG,
         pin_layers: bool = True,
+        enforced: bool = False,
     ):
         self.spark = spark
         self.raw = raw
         self.cfg = cfg
+        # True when ``raw`` already is a key-enforced clean layer.
+        self.enforced = enforced
         # Features and scores feed several consumers (bounds, thresholds, ranks,
         # reports); pinning them to the shared checkpoint folder computes each
         # layer once and lets a lost executor resume from the stored copy.
@@ -58,14 +61,20 @@ class RetentionWarehouse:
 
     @cached_property
     def users(self) -> DataFrame:
+        if self.enforced:
+            return self.raw["users_clean"].select(*schemas.USERS.fieldNames())
         return keys.enforced_users(self.raw["users_clean"])
 
     @cached_property
     def orders(self) -> DataFrame:
+        if self.enforced:
+            return self.raw["orders_clean"].select(*feat.ORDER_COLUMNS)
         return keys.enforced_orders(self.raw["orders_clean"], feat.ORDER_COLUMNS)
 
     @cached_property
     def events(self) -> DataFrame:
+        if self.enforced:
+            return self.raw["events_clean"].select(*feat.EVENT_COLUMNS)
         return keys.enforced_events(self.raw["events_clean"], feat.EVENT_COLUMNS)
 
     # Analytics layer -------------------------------------------------------------

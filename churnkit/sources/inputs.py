@@ -56,8 +56,11 @@ def _text_position() -> Column:
     )
 
 
+# An unquoted empty field is NULL and a quoted one ("") an empty string: the
+# NUL sentinel as null marker keeps Spark from folding both into NULL.
 CSV_READ_OPTIONS = {
     "header": "true",
+    "nullValue": "\u0000",
     "multiLine": "true",
     "quote": '"',
     "escape": '"',
