@@ -55,19 +55,24 @@ def exact_percentiles(
     quantiles: Sequence[Quantile],
     group_cols: Sequence[str] = (),
     accuracy: int = DEFAULT_ACCURACY,
+    weight: Column | None = None,
 ) -> DataFrame:
     """Exact interpolated quantiles per group, one column per requested quantile.
 
     Returns one row per group that has at least one non-NULL value in some
     measure; values are ``decimal(38, 13)`` (NULL where a measure has no
     values). Without ``group_cols`` the result always has exactly one row.
+
+    ``weight`` gives each row a multiplicity (for pre-aggregated histograms of
+    value counts); such inputs are compact by construction and are counted whole.
     """
     groups = list(group_cols)
     margin = Decimal(4) / Decimal(accuracy)
 
+    w_col = (weight if weight is not None else F.lit(1)).cast("long")
     entries = F.array(
         *[
-            F.struct(F.lit(i).alias("q_id"), q.value.cast(VALUE).alias("v"))
+            F.struct(F.lit(i).alias("q_id"), q.value.cast(VALUE).alias("v"), w_col.alias("w"))
             for i, q in enumerate(quantiles)
         ]
     )
@@ -83,7 +88,7 @@ def exact_percentiles(
     stats = (
         long.groupBy(*groups, "q_id")
         .agg(
-            F.count("*").alias("n"),
+            F.sum("w").alias("n"),
             F.percentile_approx("v", bracket_ps, accuracy).alias("_bracket"),
         )
         .withColumn("_pos_units", p_units.cast("long") * (F.col("n") - 1))
@@ -96,7 +101,7 @@ def exact_percentiles(
                 T.DecimalType(5, FRACTION_SCALE)
             ),
         )
-        .withColumn("small", F.col("n") <= accuracy)
+        .withColumn("small", F.lit(weight is not None) | (F.col("n") <= accuracy))
         .withColumn("a", F.element_at("_bracket", F.col("q_id") * 2 + 1))
         .withColumn("b", F.element_at("_bracket", F.col("q_id") * 2 + 2))
         .select(*groups, "q_id", "lo", "hi", "frac", "small", "a", "b")
@@ -113,7 +118,7 @@ def exact_percentiles(
         .withColumn("side", side)
         .withColumn("v_in", F.when(F.col("side") == 0, F.col("v")))
         .groupBy(*groups, "q_id", "lo", "hi", "frac", "side", "v_in")
-        .agg(F.count("*").alias("c"))
+        .agg(F.sum("w").alias("c"))
     )
     w = (
         Window.partitionBy(*groups, "q_id")
