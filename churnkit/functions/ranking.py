@@ -27,6 +27,21 @@ def _partitions(spark: SparkSession, num_partitions: int | None) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
+def _pinned_layout(df: DataFrame, sort_key: Sequence[Column], num_partitions: int | None) -> DataFrame:
+    """``df`` range-partitioned and sorted on ``sort_key``, stored, with partition and row index."""
+    spark = df.sparkSession
+    laid_out = (
+        df.repartitionByRange(_partitions(spark, num_partitions), *sort_key)
+        .sortWithinPartitions(*sort_key)
+        .withColumn("_rid", F.monotonically_increasing_id())
+    )
+    return (
+        checkpointed(laid_out)
+        .withColumn("_pid", F.shiftrightunsigned("_rid", _ID_BITS))
+        .withColumn("_idx", F.col("_rid").bitwiseAND(F.lit((1 << _ID_BITS) - 1)))
+    )
+
+
 def row_numbers(
     df: DataFrame,
     order: Sequence[Column],
@@ -39,18 +54,9 @@ def row_numbers(
     ``order`` must be a total order (end it with a unique column) for the
     numbers to be reproducible.
     """
-    spark = df.sparkSession
     keys = list(partition_by)
     sort_key = [F.col(k).asc_nulls_first() for k in keys] + list(order)
-    laid_out = (
-        df.repartitionByRange(_partitions(spark, num_partitions), *sort_key)
-        .sortWithinPartitions(*sort_key)
-        .withColumn("_rid", F.monotonically_increasing_id())
-    )
-    pinned = checkpointed(laid_out)
-    tagged = pinned.withColumn("_pid", F.shiftrightunsigned("_rid", _ID_BITS)).withColumn(
-        "_idx", F.col("_rid").bitwiseAND(F.lit((1 << _ID_BITS) - 1))
-    )
+    tagged = _pinned_layout(df, sort_key, num_partitions)
     before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         tagged.groupBy("_pid", *keys)
@@ -67,6 +73,42 @@ def row_numbers(
     ).drop("_rid", "_pid", "_idx", "_offset", "_first")
 
 
+def global_and_group_row_numbers(
+    df: DataFrame,
+    order: Sequence[Column],
+    global_out: str,
+    group: str,
+    group_out: str,
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Row numbers over all rows and within each value of ``group``, from one sorted layout.
+
+    Within a group the order is the global order restricted to the group, so a
+    row's group number is the count of earlier rows of its group plus one. One
+    small table of counts per (partition, group) gives both offsets; inside a
+    partition the running count per group is a window over that partition only.
+    ``group`` must have few distinct values (segments, tiers, actions).
+    """
+    tagged = _pinned_layout(df, list(order), num_partitions)
+    counts = tagged.groupBy("_pid", group).agg(F.count("*").alias("_n"))
+    earlier_parts = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_same_group = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    per_part = counts.groupBy("_pid").agg(F.sum("_n").alias("_part_n"))
+    part_offsets = per_part.select("_pid", F.coalesce(F.sum("_part_n").over(earlier_parts), F.lit(0)).alias("_goff"))
+    group_offsets = counts.select(
+        "_pid", group, F.coalesce(F.sum("_n").over(earlier_same_group), F.lit(0)).alias("_soff")
+    )
+    # Both tables have at most (partitions x groups) rows.
+    offsets = F.broadcast(group_offsets.join(part_offsets, "_pid"))
+    in_part = Window.partitionBy("_pid", group).orderBy("_idx")
+    return (
+        tagged.join(offsets, ["_pid", group])
+        .withColumn(global_out, (F.col("_goff") + F.col("_idx") + 1).cast("long"))
+        .withColumn(group_out, (F.col("_soff") + F.row_number().over(in_part)).cast("long"))
+        .drop("_rid", "_pid", "_idx", "_goff", "_soff")
+    )
+
+
 def dense_ranks(
     df: DataFrame,
     value: str,

@@ -31,7 +31,7 @@ from churnkit.config import (
     RetentionConfig,
 )
 from churnkit.functions.numeric import dec
-from churnkit.functions.ranking import row_numbers
+from churnkit.functions.ranking import global_and_group_row_numbers
 
 
 def exposure_column() -> Column:
@@ -59,9 +59,8 @@ def priority_order() -> list[Column]:
 def priority_ranks(scores: DataFrame, num_partitions: int | None = None) -> DataFrame:
     """Global and within-segment ranks by exposure; ties go to the smaller user_id."""
     base = scores.select("user_id", "segment", exposure_column().alias("_exposure"))
-    ranked = row_numbers(base, priority_order(), "global_priority_rank", num_partitions=num_partitions)
-    ranked = row_numbers(
-        ranked, priority_order(), "priority_rank_in_segment", partition_by=["segment"], num_partitions=num_partitions
+    ranked = global_and_group_row_numbers(
+        base, priority_order(), "global_priority_rank", "segment", "priority_rank_in_segment", num_partitions
     )
     return ranked.select("user_id", "segment", "global_priority_rank", "priority_rank_in_segment")
 
@@ -138,8 +137,7 @@ def revenue_at_risk(
         action_column(cfg).alias("recommended_action"),
         exposure.alias("_exposure"),
     )
-    ranked = row_numbers(enriched, priority_order(), "global_priority_rank", num_partitions=num_partitions)
-    ranked = row_numbers(
-        ranked, priority_order(), "priority_rank_in_segment", partition_by=["segment"], num_partitions=num_partitions
+    ranked = global_and_group_row_numbers(
+        enriched, priority_order(), "global_priority_rank", "segment", "priority_rank_in_segment", num_partitions
     )
     return ranked.select(*REVENUE_AT_RISK_COLUMNS)

@@ -37,9 +37,9 @@ class RetentionWarehouse:
         self.cfg = cfg
         # True when ``raw`` already is a key-enforced clean layer.
         self.enforced = enforced
-        # Features and scores feed several consumers (bounds, thresholds, ranks,
-        # reports); pinning them to the shared checkpoint folder computes each
-        # layer once and lets a lost executor resume from the stored copy.
+        # Features feed several consumers (bounds, thresholds, scores, reports);
+        # pinning them to the shared checkpoint folder computes the expensive
+        # pass over orders and events once and survives executor loss.
         self.pin_layers = pin_layers
 
     def _pin(self, df: DataFrame) -> DataFrame:
@@ -101,7 +101,8 @@ class RetentionWarehouse:
     @cached_property
     def scored(self) -> DataFrame:
         """Every feature column of scored users plus sub-scores, churn score and segment."""
-        return self._pin(scoring.score_features(self.features, self.bounds, self.cfg))
+        # A narrow projection of the pinned features and a one-row bounds table.
+        return scoring.score_features(self.features, self.bounds, self.cfg)
 
     @cached_property
     def scores(self) -> DataFrame:
