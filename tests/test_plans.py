@@ -25,6 +25,23 @@ def test_status_filter_and_pruning_reach_the_scan(spark, sf_small):
     assert "ReadSchema: struct<order_id:string,user_id:string,status:string,net_amount:decimal(18,2),created_at" in text
 
 
-def test_ranked_table_has_no_single_partition_window(spark, sf_small):
-    plan = _plan(jobs.revenue_at_risk(spark, sf_small))
-    assert "SinglePartition" not in plan
+def _windows(df):
+    """(input columns, arguments) of every Window operator in the formatted plan."""
+    text = df._jdf.queryExecution().explainString(
+        df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    )
+    out, lines = [], text.splitlines()
+    for i, line in enumerate(lines):
+        if line.endswith(") Window"):
+            out.append((lines[i + 1], lines[i + 2]))
+    return out
+
+
+def test_no_unpartitioned_window_over_users(spark, sf_small):
+    for job in (jobs.revenue_at_risk, jobs.priority_ranks, jobs.vip_customers, jobs.action_queue):
+        windows = _windows(job(spark, sf_small))
+        assert windows
+        for inputs, args in windows:
+            if "user_id" in inputs:
+                # Arguments: [functions], [partition keys], [ordering] when partitioned.
+                assert len(args.split("], [")) == 3, args
