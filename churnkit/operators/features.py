@@ -38,31 +38,33 @@ def _with_snapshot(df: DataFrame, snapshot: DataFrame) -> DataFrame:
     return df.crossJoin(F.broadcast(snapshot))
 
 
-def qualifying_orders(orders: DataFrame, users: DataFrame, cfg: RetentionConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Orders whose status is exactly a qualifying status and whose user is a known user."""
-    known = users.select("user_id")
-    return orders.where(F.col("status").isin(*cfg.qualifying_statuses)).join(known, "user_id", "left_semi")
-
-
 def order_aggregates(
     orders: DataFrame, users: DataFrame, snapshot: DataFrame, cfg: RetentionConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """One pass over qualifying orders: RFM, cadence and status counts per user.
 
     Enforced orders have unique ids, so the distinct order count is a row count.
+    Whether a user is known is a per-user test, so orders are reduced to one
+    row per user first and only those rows meet the users table: the join
+    never sees a hot buyer's orders, only one row for them.
     """
     day = F.col("created_at").cast("date")
-    per_user = qualifying_orders(orders, users, cfg).groupBy("user_id").agg(
-        F.count("*").alias("frequency"),
-        F.sum("net_amount").cast(schemas.MONEY).alias("total_revenue"),
-        # Money sums are exact decimals; the mean divides that exact sum once.
-        F.try_divide(F.sum("net_amount").cast("double"), F.count("net_amount").cast("double")).alias(
-            "avg_order_value"
-        ),
-        F.min(day).alias("first_order_date"),
-        F.max(day).alias("last_order_date"),
-        F.count_if(F.col("status") == cfg.returned_status).alias("return_count"),
-        F.count_if(F.col("status") == cfg.cancelled_status).alias("cancel_count"),
+    per_user = (
+        orders.where(F.col("status").isin(*cfg.qualifying_statuses))
+        .groupBy("user_id")
+        .agg(
+            F.count("*").alias("frequency"),
+            F.sum("net_amount").cast(schemas.MONEY).alias("total_revenue"),
+            # Money sums are exact decimals; the mean divides that exact sum once.
+            F.try_divide(F.sum("net_amount").cast("double"), F.count("net_amount").cast("double")).alias(
+                "avg_order_value"
+            ),
+            F.min(day).alias("first_order_date"),
+            F.max(day).alias("last_order_date"),
+            F.count_if(F.col("status") == cfg.returned_status).alias("return_count"),
+            F.count_if(F.col("status") == cfg.cancelled_status).alias("cancel_count"),
+        )
+        .join(users.select("user_id"), "user_id", "left_semi")
     )
     return (
         _with_snapshot(per_user, snapshot)

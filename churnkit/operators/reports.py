@@ -353,3 +353,75 @@ def risk_export_rows(top_users: DataFrame, risk: DataFrame, scored: DataFrame) -
         .join(detail, "user_id")
         .select(*RISK_EXPORT_COLUMNS)
     )
+
+
+def channel_performance(scored: DataFrame) -> DataFrame:
+    """Per acquisition channel: scored users, revenue, revenue at risk, mean score and churn rate.
+
+    Computed from the scored feature rows (which carry the channel), so no join
+    is needed; a NULL channel is its own group. Ordered by revenue at risk.
+    """
+    at_risk = F.round(F.col("total_revenue") * F.col("churn_score") * dec("0.01"), 2).cast(schemas.MONEY)
+    agg = scored.groupBy("channel").agg(
+        F.count("*").alias("scored_users"),
+        F.sum("total_revenue").alias("_revenue"),
+        F.sum(at_risk).alias("_at_risk"),
+        F.sum("churn_score").alias("_score_sum"),
+        F.count("churn_score").alias("_score_n"),
+        F.count_if(F.col("segment") == CHURNED).alias("churned_users"),
+    )
+    rate = hundredths_to_score(
+        ratio_round_half_away(F.col("churned_users").cast(INTEGRAL) * dec(10000), F.col("scored_users")),
+        schemas.SCORE,
+    )
+    return agg.select(
+        "channel",
+        "scored_users",
+        F.col("_revenue").cast(schemas.MONEY).alias("total_revenue"),
+        F.col("_at_risk").cast(schemas.MONEY).alias("total_revenue_at_risk"),
+        mean_round2(F.col("_score_sum"), F.col("_score_n"), schemas.SCORE).alias("avg_churn_score"),
+        "churned_users",
+        rate.alias("churn_rate_pct"),
+    ).orderBy(F.col("total_revenue_at_risk").desc_nulls_last(), F.col("channel").asc_nulls_first())
+
+
+def cohort_retention(users: DataFrame, orders: DataFrame, cfg: RetentionConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Share of each signup cohort with a qualifying order N months after the signup month.
+
+    Orders are first reduced to distinct (user, order month) pairs, combined
+    map-side, so the join with users sees at most one row per user and month.
+    ``months_since_signup`` is negative for orders dated before the recorded signup.
+    """
+    def month_index(c: Column) -> Column:
+        return F.year(c) * 12 + F.month(c)
+
+    active = (
+        orders.where(F.col("status").isin(*cfg.qualifying_statuses) & F.col("created_at").isNotNull())
+        .select("user_id", month_index(F.col("created_at")).alias("_order_month"))
+        .distinct()
+    )
+    cohorts = users.where(F.col("created_at").isNotNull()).select(
+        "user_id",
+        F.date_format("created_at", "yyyy-MM").alias("cohort_month"),
+        month_index(F.col("created_at")).alias("_signup_month"),
+    )
+    sizes = cohorts.groupBy("cohort_month").agg(F.count("*").alias("cohort_size"))
+    by_offset = (
+        active.join(cohorts, "user_id")
+        .groupBy("cohort_month", (F.col("_order_month") - F.col("_signup_month")).alias("months_since_signup"))
+        .agg(F.count("*").alias("active_users"))
+    )
+    pct = hundredths_to_score(
+        ratio_round_half_away(F.col("active_users").cast(INTEGRAL) * dec(10000), F.col("cohort_size")), schemas.SCORE
+    )
+    return (
+        by_offset.join(sizes, "cohort_month")
+        .select(
+            "cohort_month",
+            F.col("months_since_signup").cast("long"),
+            "cohort_size",
+            "active_users",
+            pct.alias("retention_pct"),
+        )
+        .orderBy("cohort_month", "months_since_signup")
+    )

@@ -346,3 +346,30 @@ FROM churn_scores
 WHERE coalesce(recency_score < 0 OR recency_score > 100 OR frequency_score < 0 OR frequency_score > 100
                OR monetary_score < 0 OR monetary_score > 100 OR activity_score < 0 OR activity_score > 100
                OR churn_score < 0 OR churn_score > 100, false)"""
+
+CHANNEL_PERFORMANCE_SQL = _with(*_SCORING) + f"""
+SELECT channel, count(*) AS scored_users, CAST(sum(total_revenue) AS DECIMAL(18,2)) AS total_revenue,
+       CAST(sum(CAST(round(total_revenue * churn_score * 0.01, 2) AS DECIMAL(18,2))) AS DECIMAL(18,2))
+         AS total_revenue_at_risk,
+       {_mean2('sum(churn_score)', 'count(churn_score)', 9)} AS avg_churn_score,
+       count(*) FILTER (WHERE segment = 'Churned') AS churned_users,
+       CAST(CAST((2 * CAST(count(*) FILTER (WHERE segment = 'Churned') AS HUGEINT) * 10000 + count(*))
+                 // (2 * count(*)) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(9,2)) AS churn_rate_pct
+FROM scored_seg GROUP BY channel ORDER BY total_revenue_at_risk DESC, channel NULLS FIRST"""
+
+COHORT_RETENTION_SQL = _with(_ENFORCED) + """,
+active AS (
+  SELECT DISTINCT user_id, year(created_at) * 12 + month(created_at) AS order_month FROM orders_e
+  WHERE status IN ('completed', 'returned', 'cancelled') AND created_at IS NOT NULL),
+cohorts AS (
+  SELECT user_id, strftime(created_at, '%Y-%m') AS cohort_month, year(created_at) * 12 + month(created_at) AS signup
+  FROM users_e WHERE created_at IS NOT NULL),
+sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM cohorts GROUP BY cohort_month),
+by_offset AS (
+  SELECT c.cohort_month, CAST(a.order_month - c.signup AS BIGINT) AS months_since_signup, count(*) AS active_users
+  FROM active a JOIN cohorts c USING (user_id) GROUP BY 1, 2)
+SELECT b.cohort_month, b.months_since_signup, s.cohort_size, b.active_users,
+       CAST(CAST((2 * CAST(b.active_users AS HUGEINT) * 10000 + s.cohort_size) // (2 * s.cohort_size)
+                 AS DECIMAL(38,0)) * 0.01 AS DECIMAL(9,2)) AS retention_pct
+FROM by_offset b JOIN sizes s USING (cohort_month)
+ORDER BY b.cohort_month, b.months_since_signup"""

@@ -132,6 +132,15 @@ def cohort_revenue_analysis(spark: SparkSession, folder: str) -> DataFrame:
     return _wh(spark, folder).report("cohort_revenue_analysis")
 
 
+def channel_performance(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.channel_performance(_wh(spark, folder).scored)
+
+
+def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    wh = _wh(spark, folder)
+    return reports.cohort_retention(wh.users, wh.orders, wh.cfg)
+
+
 def vip_threshold(spark: SparkSession, folder: str) -> DataFrame:
     return reports.vip_threshold(_wh(spark, folder).features)
 
