@@ -20,6 +20,7 @@ from churnkit.functions.numeric import exact_sum_double
 
 ORDER_COLUMNS = ["order_id", "user_id", "status", "net_amount", "created_at"]
 EVENT_COLUMNS = ["event_id", "user_id", "event_type", "session_id", "event_ts", "duration_sec"]
+PROFILE_COLUMNS = ["user_id", "created_at", "plan", "country", "channel", "is_active", "lifetime_value"]
 COHORT_COLUMNS = ["user_id", "cohort_month", "plan", "country", "channel", "is_active", "reported_ltv"]
 
 

@@ -62,7 +62,7 @@ def event_engagement(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def user_cohorts(spark: SparkSession, folder: str) -> DataFrame:
-    return feat.user_cohorts(_wh(spark, folder).users)
+    return feat.user_cohorts(_wh(spark, folder).profiles)
 
 
 def user_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -138,7 +138,7 @@ def channel_performance(spark: SparkSession, folder: str) -> DataFrame:
 
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     wh = _wh(spark, folder)
-    return reports.cohort_retention(wh.users, wh.orders, wh.cfg)
+    return reports.cohort_retention(wh.users_with(["user_id", "created_at"]), wh.orders, wh.cfg)
 
 
 def vip_threshold(spark: SparkSession, folder: str) -> DataFrame:
@@ -147,12 +147,12 @@ def vip_threshold(spark: SparkSession, folder: str) -> DataFrame:
 
 def segment_top_targets(spark: SparkSession, folder: str) -> DataFrame:
     wh = _wh(spark, folder)
-    return reports.segment_top_targets(wh.risk, wh.users, wh.cfg)
+    return reports.segment_top_targets(wh.risk, wh.contacts, wh.cfg)
 
 
 def action_queue(spark: SparkSession, folder: str) -> DataFrame:
     wh = _wh(spark, folder)
-    return reports.action_queue(wh.risk, wh.users)
+    return reports.action_queue(wh.risk, wh.contacts)
 
 
 def unscored_users(spark: SparkSession, folder: str) -> DataFrame:
@@ -186,7 +186,7 @@ def fk_orphans(spark: SparkSession, folder: str) -> DataFrame:
 
     orders = keys.enforced_orders(wh.raw["orders_clean"], ["order_id", "user_id"])
     events = keys.enforced_events(wh.raw["events_clean"], ["event_id", "user_id"])
-    return audits.fk_orphans(wh.users, orders, events)
+    return audits.fk_orphans(wh.users_with(["user_id"]), orders, events)
 
 
 def column_null_audit(spark: SparkSession, folder: str) -> DataFrame:

@@ -59,11 +59,29 @@ class RetentionWarehouse:
 
     # Clean layer -----------------------------------------------------------------
 
+    def users_with(self, columns: list[str]) -> DataFrame:
+        """Enforced users restricted to ``columns``."""
+        # The kept row of a key is the same whichever columns are carried, so
+        # each consumer enforces with only the columns it reads (a packed
+        # struct would otherwise defeat column pruning at the scan).
+        if self.enforced:
+            return self.raw["users_clean"].select(*columns)
+        return keys.enforced_users(self.raw["users_clean"], columns)
+
     @cached_property
     def users(self) -> DataFrame:
-        if self.enforced:
-            return self.raw["users_clean"].select(*schemas.USERS.fieldNames())
-        return keys.enforced_users(self.raw["users_clean"])
+        """Enforced users with every declared column."""
+        return self.users_with(schemas.USERS.fieldNames())
+
+    @cached_property
+    def profiles(self) -> DataFrame:
+        """Enforced users with the columns the features carry."""
+        return self.users_with(feat.PROFILE_COLUMNS)
+
+    @cached_property
+    def contacts(self) -> DataFrame:
+        """Enforced users with the columns reports join for contact details."""
+        return self.users_with(["user_id", "name", "email", "plan", "country"])
 
     @cached_property
     def orders(self) -> DataFrame:
@@ -88,11 +106,11 @@ class RetentionWarehouse:
 
     @cached_property
     def order_aggregates(self) -> DataFrame:
-        return feat.order_aggregates(self.orders, self.users, self.snapshot, self.cfg)
+        return feat.order_aggregates(self.orders, self.profiles, self.snapshot, self.cfg)
 
     @cached_property
     def features(self) -> DataFrame:
-        return self._pin(feat.user_features(self.users, self.orders, self.events, self.cfg, self.snapshot))
+        return self._pin(feat.user_features(self.profiles, self.orders, self.events, self.cfg, self.snapshot))
 
     @cached_property
     def bounds(self) -> DataFrame:
@@ -117,9 +135,9 @@ class RetentionWarehouse:
     def report(self, name: str) -> DataFrame:
         """One of the five published reports by name."""
         builders = {
-            "churn_risk_users": lambda: reports.churn_risk_users(self.risk, self.users, self.cfg),
-            "vip_customers": lambda: reports.vip_customers(self.features, self.scores, self.users, self.cfg),
-            "reengagement_targets": lambda: reports.reengagement_targets(self.risk, self.users, self.cfg),
+            "churn_risk_users": lambda: reports.churn_risk_users(self.risk, self.contacts, self.cfg),
+            "vip_customers": lambda: reports.vip_customers(self.features, self.scores, self.contacts, self.cfg),
+            "reengagement_targets": lambda: reports.reengagement_targets(self.risk, self.contacts, self.cfg),
             "revenue_loss_summary": lambda: reports.revenue_loss_summary(self.risk),
             "cohort_revenue_analysis": lambda: reports.cohort_revenue_analysis(self.scored),
         }
