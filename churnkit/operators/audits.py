@@ -63,14 +63,22 @@ def pk_violations(raw: dict[str, DataFrame]) -> DataFrame:
 
 
 def fk_orphans(users: DataFrame, orders: DataFrame, events: DataFrame) -> DataFrame:
-    """Enforced order and event rows whose non-NULL user_id matches no enforced user."""
+    """Enforced order and event rows whose non-NULL user_id matches no enforced user.
+
+    Orphan *ids* are found first at user level (distinct ids, combined
+    map-side, anti-joined with users); rows are then matched against that id
+    set, which adaptive execution broadcasts when small. A hot known account
+    never takes part in a row-level shuffle.
+    """
     known = users.select("user_id")
     parts = []
     for name, df, key in (("orders_clean", orders, "order_id"), ("events_clean", events, "event_id")):
+        keyed = df.where(F.col("user_id").isNotNull())
+        orphan_ids = keyed.select("user_id").distinct().join(known, "user_id", "left_anti")
         parts.append(
-            df.where(F.col("user_id").isNotNull())
-            .join(known, "user_id", "left_anti")
-            .select(F.lit(name).alias("table_name"), F.col(key).alias("row_key"), "user_id")
+            keyed.join(orphan_ids, "user_id", "left_semi").select(
+                F.lit(name).alias("table_name"), F.col(key).alias("row_key"), "user_id"
+            )
         )
     return _union_all(parts)
 
