@@ -22,6 +22,7 @@ import os
 from collections.abc import Callable
 from decimal import Decimal
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -73,6 +74,76 @@ def run_partials(
     query.awaitTermination()
 
 
+# Compaction ----------------------------------------------------------------------
+
+# Partial layouts: the keys they are grouped by and how two partials combine.
+ROLLUPS: dict[str, tuple[list[str], list[tuple[str, str]]]] = {
+    "engagement": (
+        ["user_id", "session_id"],
+        [("events", "sum"), ("time_sec", "sum"), ("purchases", "sum"), ("carts", "sum"), ("pageviews", "sum"),
+         ("last_event_date", "max")],
+    ),
+    "orders": (
+        ["user_id"],
+        [("orders", "sum"), ("revenue", "sum"), ("priced", "sum"), ("first_order_date", "min"),
+         ("last_order_date", "max")],
+    ),
+    "log": (["bucket_start", "latency_ms", "is_error"], [("queries", "sum")]),
+}
+
+
+def _rollup(df: DataFrame, kind: str) -> DataFrame:
+    keys, measures = ROLLUPS[kind]
+    fns = {"sum": F.sum, "min": F.min, "max": F.max}
+    return df.groupBy(*keys).agg(*[fns[fn](col).alias(col) for col, fn in measures])
+
+
+def _base_folder(output: str) -> str:
+    return output.rstrip("/") + "_compacted"
+
+
+def _latest_base(spark: SparkSession, output: str) -> int | None:
+    try:
+        bases = spark.read.parquet(_base_folder(output))
+    except AnalysisException:
+        return None
+    row = bases.agg(F.max("upto").alias("n")).collect()[0]
+    return row["n"]
+
+
+def read_partials(spark: SparkSession, output: str) -> DataFrame:
+    """All partials so far: the newest compacted base plus the batches written after it."""
+    batches = spark.read.parquet(output)
+    upto = _latest_base(spark, output)
+    if upto is None:
+        return batches.drop("batch_id")
+    base = spark.read.parquet(_base_folder(output)).where(F.col("upto") == upto).drop("upto")
+    return base.unionByName(batches.where(F.col("batch_id") > upto).drop("batch_id"))
+
+
+def compact_partials(spark: SparkSession, output: str, kind: str) -> int:
+    """Roll every finished batch into one base folder; returns the last batch it covers.
+
+    Readers switch to the new base once it is complete; later batches keep
+    landing beside it. Earlier folders are left in place and simply skipped.
+    """
+    batches = spark.read.parquet(output)
+    upto = batches.agg(F.max("batch_id").alias("n")).collect()[0]["n"]
+    # Only batches up to ``upto`` are folded in; newer ones stay separate.
+    previous = _latest_base(spark, output)
+    if previous is not None and previous >= upto:
+        return previous
+    parts = batches.where(F.col("batch_id") <= upto)
+    if previous is not None:
+        base = spark.read.parquet(_base_folder(output)).where(F.col("upto") == previous).drop("upto")
+        parts = base.unionByName(parts.where(F.col("batch_id") > previous).drop("batch_id"))
+    else:
+        parts = parts.drop("batch_id")
+    covered = _rollup(parts, kind)
+    covered.write.mode("overwrite").parquet(os.path.join(_base_folder(output), f"upto={upto}"))
+    return upto
+
+
 # Event engagement ----------------------------------------------------------------
 
 
@@ -98,7 +169,7 @@ def update_engagement(
 
 def current_engagement(spark: SparkSession, output: str) -> DataFrame:
     """Per-user engagement totals from all partials written so far."""
-    p = spark.read.parquet(output)
+    p = read_partials(spark, output)
     return p.groupBy("user_id").agg(
         F.sum("events").alias("total_events"),
         F.count_distinct("session_id").alias("total_sessions"),
@@ -150,7 +221,7 @@ def update_order_rfm(
 
 
 def current_order_rfm(spark: SparkSession, output: str) -> DataFrame:
-    p = spark.read.parquet(output)
+    p = read_partials(spark, output)
     return p.groupBy("user_id").agg(
         F.sum("orders").alias("frequency"),
         F.sum("revenue").cast(schemas.MONEY).alias("total_revenue"),
@@ -179,7 +250,7 @@ def update_log_metrics(
 
 def current_log_metrics(spark: SparkSession, output: str) -> DataFrame:
     """Daily metrics from the histogram partials, equal to the batch computation."""
-    p = spark.read.parquet(output)
+    p = read_partials(spark, output)
     # Latency (9 decimals) times a count stays exact in decimal(36, 9).
     lat = F.col("latency_ms").cast(T.DecimalType(25, 9)) * F.col("queries").cast(T.DecimalType(10, 0))
     counts = p.groupBy("bucket_start").agg(
