@@ -1,8 +1,9 @@
 """The whole batch refresh: clean layer, derived tables, published reports.
 
 Each layer is written and read back before the next one is derived, so the
-refresh computes every layer exactly once and a rerun after a failure at any
-point overwrites partial output and ends in the same state.
+refresh computes every layer exactly once. Every write is a new version of its
+table (see ``sinks``), so a rerun after a failure at any point publishes a
+complete new version and ends in the same state, without deleting anything.
 """
 
 from __future__ import annotations

@@ -1,13 +1,17 @@
 """Storage of the warehouse: clean layer, derived tables, lookup layout, views, exports.
 
-Every write is a full refresh (overwrite, never append), so a run stopped at
-any point and started again ends in the same state. Derived layers are written
-and read back before the next layer is computed: each layer is computed once,
-and the next one starts from stored Parquet instead of a long lineage.
+Every write is a full refresh that never appends and never deletes: a table
+is stored as versions (``<table>/version=<sortable id>``) and readers take the
+newest one, so a new version replaces the earlier content completely, a run
+stopped at any point and started again ends in the same state, and nothing a
+caller pointed at is ever removed. Derived layers are written and read back
+before the next layer is computed: each layer is computed once, and the next
+one starts from stored Parquet instead of a long lineage.
 """
 
 from __future__ import annotations
 
+import datetime
 import os
 import uuid
 from collections.abc import Sequence
@@ -30,18 +34,34 @@ def run_folder(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/churnkit-{label}/{uuid.uuid4().hex}"
 
 
+VERSION = "version"
+
+
+def new_version() -> str:
+    """A version id that sorts by creation time (and never parses as a number)."""
+    return "v" + datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%d%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
+
+
 def write_table(
     df: DataFrame,
     path: str,
     partition_by: Sequence[str] = (),
     options: dict[str, str] | None = None,
 ) -> DataFrame:
-    """Replace the Parquet table at ``path`` with ``df`` and return the stored table."""
-    writer = df.write.mode("overwrite").options(**(options or {}))
+    """Store ``df`` as a new version of the Parquet table at ``path``; return the stored rows."""
+    target = f"{path.rstrip('/')}/{VERSION}={new_version()}"
+    writer = df.write.mode("errorifexists").options(**(options or {}))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    writer.parquet(target)
+    return df.sparkSession.read.parquet(target)
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The newest stored version of the table at ``path``."""
+    versions = spark.read.parquet(path).select(VERSION).distinct()
+    latest = versions.agg(F.max(VERSION)).collect()[0][0]
+    return spark.read.parquet(f"{path.rstrip('/')}/{VERSION}={latest}")
 
 
 # Clean layer -------------------------------------------------------------------
@@ -157,7 +177,7 @@ def export_csv(df: DataFrame, path: str, order: Sequence[str]) -> None:
         .sortWithinPartitions("k", *order)
         .select("value")
     )
-    lines.write.mode("overwrite").option("lineSep", CRLF).text(path)
+    lines.write.mode("errorifexists").option("lineSep", CRLF).text(path)
 
 
 def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -33,7 +33,7 @@ def write_inputs_csv(tables: dict[str, DataFrame], folder: str) -> dict[str, str
     paths = {}
     for name, df in tables.items():
         path = os.path.join(folder, f"{name}.csv")
-        df.drop(POSITION).write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+        df.drop(POSITION).write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(path)
         paths[name] = path
     return paths
 

@@ -8,9 +8,10 @@ An event-time watermark would be wrong here: a few rows carry timestamps days in
 the future and would push the watermark past legitimate late rows.
 
 Every micro-batch is reduced to partial aggregates and written under
-``batch_id=<n>`` with overwrite, so a batch replayed after a failure replaces
-its own output: together with the checkpointed offsets and de-duplication state
-this counts every key exactly once across stops and restarts. The current
+``batch_id=<n>/attempt=<id>``; a batch replayed after a failure writes a new
+attempt with the same rows, and readers take one attempt per batch. Together
+with the checkpointed offsets and de-duplication state this counts every key
+exactly once across stops and restarts, and nothing is ever deleted. The current
 result is a roll-up of the partials; all partial measures are decomposable
 (counts, exact decimal sums, min/max, per-session rows for distinct sessions,
 per-value counts for exact percentiles).
@@ -19,6 +20,7 @@ per-value counts for exact percentiles).
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Callable
 from decimal import Decimal
 
@@ -63,7 +65,8 @@ def run_partials(
     """Process everything available now, writing ``partial(batch)`` per micro-batch."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        partial(batch).write.mode("overwrite").parquet(os.path.join(output, f"batch_id={batch_id}"))
+        target = os.path.join(output, f"batch_id={batch_id}", f"attempt={_attempt_id()}")
+        partial(batch).write.mode("errorifexists").parquet(target)
 
     query = (
         stream.writeStream.foreachBatch(write)
@@ -92,6 +95,20 @@ ROLLUPS: dict[str, tuple[list[str], list[tuple[str, str]]]] = {
 }
 
 
+def _attempt_id() -> str:
+    return "a" + uuid.uuid4().hex
+
+
+def _one_attempt(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of the newest attempt per ``keys`` (replays of a batch hold the same rows)."""
+    chosen = df.select(*keys, "attempt").distinct().groupBy(*keys).agg(F.max("attempt").alias("attempt"))
+    return df.join(chosen, [*keys, "attempt"], "left_semi").drop("attempt")
+
+
+def _batches(spark: SparkSession, output: str) -> DataFrame:
+    return _one_attempt(spark.read.parquet(output), ["batch_id"])
+
+
 def _rollup(df: DataFrame, kind: str) -> DataFrame:
     keys, measures = ROLLUPS[kind]
     fns = {"sum": F.sum, "min": F.min, "max": F.max}
@@ -111,14 +128,18 @@ def _latest_base(spark: SparkSession, output: str) -> int | None:
     return row["n"]
 
 
+def _base(spark: SparkSession, output: str, upto: int) -> DataFrame:
+    stored = spark.read.parquet(_base_folder(output)).where(F.col("upto") == upto)
+    return _one_attempt(stored, ["upto"]).drop("upto")
+
+
 def read_partials(spark: SparkSession, output: str) -> DataFrame:
     """All partials so far: the newest compacted base plus the batches written after it."""
-    batches = spark.read.parquet(output)
+    batches = _batches(spark, output)
     upto = _latest_base(spark, output)
     if upto is None:
         return batches.drop("batch_id")
-    base = spark.read.parquet(_base_folder(output)).where(F.col("upto") == upto).drop("upto")
-    return base.unionByName(batches.where(F.col("batch_id") > upto).drop("batch_id"))
+    return _base(spark, output, upto).unionByName(batches.where(F.col("batch_id") > upto).drop("batch_id"))
 
 
 def compact_partials(spark: SparkSession, output: str, kind: str) -> int:
@@ -127,7 +148,7 @@ def compact_partials(spark: SparkSession, output: str, kind: str) -> int:
     Readers switch to the new base once it is complete; later batches keep
     landing beside it. Earlier folders are left in place and simply skipped.
     """
-    batches = spark.read.parquet(output)
+    batches = _batches(spark, output)
     upto = batches.agg(F.max("batch_id").alias("n")).collect()[0]["n"]
     # Only batches up to ``upto`` are folded in; newer ones stay separate.
     previous = _latest_base(spark, output)
@@ -135,12 +156,13 @@ def compact_partials(spark: SparkSession, output: str, kind: str) -> int:
         return previous
     parts = batches.where(F.col("batch_id") <= upto)
     if previous is not None:
-        base = spark.read.parquet(_base_folder(output)).where(F.col("upto") == previous).drop("upto")
-        parts = base.unionByName(parts.where(F.col("batch_id") > previous).drop("batch_id"))
+        parts = _base(spark, output, previous).unionByName(parts.where(F.col("batch_id") > previous).drop("batch_id"))
     else:
         parts = parts.drop("batch_id")
     covered = _rollup(parts, kind)
-    covered.write.mode("overwrite").parquet(os.path.join(_base_folder(output), f"upto={upto}"))
+    covered.write.mode("errorifexists").parquet(
+        os.path.join(_base_folder(output), f"upto={upto}", f"attempt={_attempt_id()}")
+    )
     return upto
 
 
