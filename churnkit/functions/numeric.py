@@ -30,13 +30,6 @@ def exact_sum_double(col: Column | str) -> Column:
     return F.sum(c.cast(EXACT_DOUBLE)).cast("double")
 
 
-def exact_mean_double(col: Column | str) -> Column:
-    """Mean of the non-NULL values from an exact decimal sum, as double (NULL if none)."""
-    c = F.col(col) if isinstance(col, str) else col
-    total = F.sum(c.cast(EXACT_DOUBLE)).cast("double")
-    return F.try_divide(total, F.count(c).cast("double"))
-
-
 def integral_div(a: Column, b: Column) -> Column:
     """Floor of ``a / b`` for integral decimals with ``a >= 0`` and ``b > 0``.
 

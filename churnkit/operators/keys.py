@@ -53,14 +53,6 @@ def first_copies(
 IDENTICAL_COPIES = {"users_clean": False, "orders_clean": True, "events_clean": True}
 
 
-def enforced_inputs(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Key-enforced users, orders and events, with their declared columns."""
-    out = {}
-    for name, (schema, key) in schemas.INPUTS.items():
-        out[name] = first_copies(raw[name], key, schema.fieldNames(), IDENTICAL_COPIES[name])
-    return out
-
-
 def enforced_users(raw_users: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     return first_copies(raw_users, "user_id", columns or schemas.USERS.fieldNames())
 

@@ -202,12 +202,6 @@ def fill_placeholders(spark: SparkSession, folder: str) -> DataFrame:
     return audits.fill_placeholders(_wh(spark, folder).users)
 
 
-def clean_layer_counts(spark: SparkSession, folder: str) -> DataFrame:
-    from churnkit.operators import keys
-
-    return keys.clean_layer_counts(_wh(spark, folder).raw)
-
-
 # Query log ---------------------------------------------------------------------
 
 

@@ -19,3 +19,11 @@ def test_second_refresh_gives_identical_tables(spark, sf_small, tmp_path):
         assert current == first_rows[name], name
         versions = [d for d in os.listdir(os.path.join(target, name)) if d.startswith("version=")]
         assert len(versions) == 2
+
+
+def test_outcome_counts_without_writing_match_sql(spark, sf_small):
+    from churnkit.operators import audits_sql, keys
+    from oracle import assert_same, duck
+
+    raw = RetentionWarehouse.open(spark, sf_small).raw
+    assert_same(keys.clean_layer_counts(raw), duck(sf_small), audits_sql.CLEAN_LAYER_BUILD_SQL)
