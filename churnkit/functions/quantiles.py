@@ -64,15 +64,16 @@ def exact_percentiles(
     values). Without ``group_cols`` the result always has exactly one row.
 
     ``weight`` gives each row a multiplicity (for pre-aggregated histograms of
-    value counts); such inputs are compact by construction and are counted whole.
+    value counts); see ``_weighted_exact_percentiles`` for how those are located.
     """
     groups = list(group_cols)
+    if weight is not None:
+        return _weighted_exact_percentiles(df, quantiles, groups, weight)
     margin = Decimal(4) / Decimal(accuracy)
 
-    w_col = (weight if weight is not None else F.lit(1)).cast("long")
     entries = F.array(
         *[
-            F.struct(F.lit(i).alias("q_id"), q.value.cast(VALUE).alias("v"), w_col.alias("w"))
+            F.struct(F.lit(i).alias("q_id"), q.value.cast(VALUE).alias("v"), F.lit(1).cast("long").alias("w"))
             for i, q in enumerate(quantiles)
         ]
     )
@@ -101,7 +102,7 @@ def exact_percentiles(
                 T.DecimalType(5, FRACTION_SCALE)
             ),
         )
-        .withColumn("small", F.lit(weight is not None) | (F.col("n") <= accuracy))
+        .withColumn("small", F.col("n") <= accuracy)
         .withColumn("a", F.element_at("_bracket", F.col("q_id") * 2 + 1))
         .withColumn("b", F.element_at("_bracket", F.col("q_id") * 2 + 2))
         .select(*groups, "q_id", "lo", "hi", "frac", "small", "a", "b")
@@ -153,6 +154,79 @@ def exact_percentiles(
     )
 
 
+def _log_bucket(v: Column) -> Column:
+    """A monotone bucket of ``v``: sixteen buckets per doubling of the magnitude, zero in between."""
+    mag = F.floor(F.log2(F.abs(v).cast("double")) * 16).cast("long")
+    return F.when(v > 0, F.lit(1_000_000) + mag).when(v < 0, F.lit(-1_000_000) - mag).otherwise(F.lit(0))
+
+
+def _positions(n: Column, p_units: Column) -> list[Column]:
+    pos = p_units.cast("long") * (n - 1)
+    rem = pos % F.lit(10**FRACTION_SCALE)
+    # ``pos - rem`` is a multiple of the unit, so the division is exact.
+    lo = ((pos - rem) / F.lit(10**FRACTION_SCALE)).cast("long")
+    hi = lo + F.when(rem > 0, 1).otherwise(0)
+    frac = (rem.cast(T.DecimalType(10, 0)) / 10**FRACTION_SCALE).cast(T.DecimalType(5, FRACTION_SCALE))
+    return [lo.alias("lo"), hi.alias("hi"), frac.alias("frac")]
+
+
+def _weighted_exact_percentiles(
+    df: DataFrame, quantiles: Sequence[Quantile], groups: list[str], weight: Column
+) -> DataFrame:
+    """Exact quantiles of weighted rows (value, count), located in two levels.
+
+    First the weight per log-scale bucket (at most a few thousand buckets per
+    group) gives the buckets that hold the two wanted ranks; then only the rows
+    of those buckets are counted per distinct value. Both windows are bounded
+    by the bucket count and the value resolution, never by the row count.
+    """
+    entries = F.array(
+        *[
+            F.struct(F.lit(i).alias("q_id"), q.value.cast(VALUE).alias("v"), weight.cast("long").alias("w"))
+            for i, q in enumerate(quantiles)
+        ]
+    )
+    long = (
+        df.select(*groups, F.inline(entries))
+        .where(F.col("v").isNotNull() & (F.col("w") > 0))
+        .withColumn("k", _log_bucket(F.col("v")))
+    )
+    p_units = F.element_at(F.array(*[F.lit(_p_units(q.p)) for q in quantiles]), F.col("q_id") + 1)
+    buckets = long.groupBy(*groups, "q_id", "k").agg(F.sum("w").alias("c"))
+    key = [*groups, "q_id"]
+    totals = buckets.groupBy(*key).agg(F.sum("c").alias("n")).select(*key, *_positions(F.col("n"), p_units))
+    cum = Window.partitionBy(*key).orderBy("k").rowsBetween(Window.unboundedPreceding, -1)
+    located = buckets.join(totals, key).withColumn("before", F.coalesce(F.sum("c").over(cum), F.lit(0)))
+    holds_lo = (F.col("before") <= F.col("lo")) & (F.col("lo") < F.col("before") + F.col("c"))
+    holds_hi = (F.col("before") <= F.col("hi")) & (F.col("hi") < F.col("before") + F.col("c"))
+    chosen = located.where(holds_lo | holds_hi).select(*key, "k", "before", "lo", "hi", "frac")
+    values = (
+        long.join(chosen, [*key, "k"])
+        .groupBy(*key, "k", "before", "lo", "hi", "frac", "v")
+        .agg(F.sum("w").alias("c"))
+    )
+    within = Window.partitionBy(*key, "k").orderBy("v").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = values.withColumn("start", F.col("before") + F.coalesce(F.sum("c").over(within), F.lit(0)))
+    at_lo = (F.col("start") <= F.col("lo")) & (F.col("lo") < F.col("start") + F.col("c"))
+    at_hi = (F.col("start") <= F.col("hi")) & (F.col("hi") < F.col("start") + F.col("c"))
+    picked = ranked.groupBy(*key).agg(
+        F.max(F.when(at_lo, F.col("v"))).alias("v_lo"),
+        F.max(F.when(at_hi, F.col("v"))).alias("v_hi"),
+        F.first("frac").alias("frac"),
+    )
+    value = (F.col("v_lo") + F.col("frac") * (F.col("v_hi") - F.col("v_lo"))).cast(T.DecimalType(38, 13))
+    per_measure = picked.select(*groups, "q_id", value.alias("value"))
+    wide = per_measure.groupBy(*groups).agg(
+        *[F.max(F.when(F.col("q_id") == i, F.col("value"))).alias(q.name) for i, q in enumerate(quantiles)]
+    )
+    if groups:
+        return wide
+    anchor = df.sparkSession.range(1).select(F.lit(1).alias("_one"))
+    return anchor.join(F.broadcast(wide.withColumn("_one", F.lit(1))), "_one", "left").select(
+        *[F.col(q.name) for q in quantiles]
+    )
+
+
 def approx_percentiles(
     df: DataFrame,
     quantiles: Sequence[Quantile],

@@ -85,3 +85,20 @@ def test_ratio_rounding_is_half_away_from_zero(spark):
         mag = int(abs(q) + Fraction(1, 2))
         want.append(D(-mag if q < 0 else mag))
     assert got == want
+
+
+def test_weighted_percentiles_equal_expanded_rows(spark):
+    rng = random.Random(11)
+    hist = {}
+    for g in ("d1", "d2"):
+        for _ in range(400):
+            v = D(rng.choice(["0.5", "1.25", "3", "3", "30000", "-2", "0"])) + D(rng.randint(0, 999)) / 1000
+            hist[(g, v)] = hist.get((g, v), 0) + rng.randint(1, 5)
+    rows = [(g, v, c) for (g, v), c in hist.items()]
+    df = spark.createDataFrame(rows, "g string, v decimal(18,3), c long")
+    qs = [Quantile("p50", F.col("v"), D("0.5")), Quantile("p95", F.col("v"), D("0.95"))]
+    got = {r["g"]: r for r in exact_percentiles(df, qs, ["g"], weight=F.col("c")).collect()}
+    for g in ("d1", "d2"):
+        expanded = [Fraction(str(v)) for (gg, v, c) in rows if gg == g for _ in range(c)]
+        for name, p in (("p50", Fraction(1, 2)), ("p95", Fraction(95, 100))):
+            assert Fraction(str(got[g][name])) == brute_percentile(expanded, p), (g, name)
