@@ -56,7 +56,7 @@ event_agg AS (
   SELECT user_id,
          count(*) AS total_events,
          count(DISTINCT session_id) AS total_sessions,
-         CAST(sum(CAST(duration_sec AS DECIMAL(38,9))) AS DOUBLE) AS total_time_sec,
+         CAST(CAST(sum(CAST(duration_sec AS DECIMAL(38,9))) AS VARCHAR) AS DOUBLE) AS total_time_sec,
          count(*) FILTER (WHERE event_type = 'purchase') AS purchase_events,
          count(*) FILTER (WHERE event_type = 'add_to_cart') AS cart_events,
          count(*) FILTER (WHERE event_type = 'page_view') AS pageview_events,
@@ -194,6 +194,15 @@ _ALL = (*_SCORING, _RISK)
 _MEAN2 = "CAST(CAST(sign({s}) * ((2 * abs({s}) + {c}) // (2 * {c})) AS DECIMAL(38,0)) * 0.01 AS DECIMAL({p},2))"
 
 
+def _units13(expr: str) -> str:
+    """A count of 1e-13 units as a correctly rounded double, through exact text."""
+    unit = 10**13
+    return (
+        f"CAST((CASE WHEN ({expr}) < 0 THEN '-' ELSE '' END) || CAST(abs({expr}) // {unit} AS VARCHAR)"
+        f" || '.' || lpad(CAST(abs({expr}) % {unit} AS VARCHAR), 13, '0') AS DOUBLE)"
+    )
+
+
 def _mean2(total: str, count: str, precision: int) -> str:
     s = f"CAST({total} * 100 AS HUGEINT)"
     return _MEAN2.format(s=s, c=f"CAST({count} AS HUGEINT)", p=precision)
@@ -220,11 +229,9 @@ USER_COHORTS_SQL = _with(_ENFORCED, _COHORTS) + "SELECT * FROM cohorts"
 
 USER_FEATURES_SQL = _with(*_BASE) + "SELECT * FROM features"
 
-PERCENTILE_BOUNDS_SQL = _with(*_BASE, _BOUNDS) + """
-SELECT CAST(CAST(b_rec AS DECIMAL(38,0)) AS DOUBLE) / 1e13 AS p95_recency,
-       CAST(CAST(b_freq AS DECIMAL(38,0)) AS DOUBLE) / 1e13 AS p95_frequency,
-       CAST(CAST(b_rev AS DECIMAL(38,0)) AS DOUBLE) / 1e13 AS p95_revenue,
-       CAST(CAST(b_evt AS DECIMAL(38,0)) AS DOUBLE) / 1e13 AS p95_events
+PERCENTILE_BOUNDS_SQL = _with(*_BASE, _BOUNDS) + f"""
+SELECT {_units13('b_rec')} AS p95_recency, {_units13('b_freq')} AS p95_frequency,
+       {_units13('b_rev')} AS p95_revenue, {_units13('b_evt')} AS p95_events
 FROM bounds"""
 
 NORMALIZED_SCORES_SQL = _with(*_SCORING) + """
@@ -283,7 +290,7 @@ SELECT cohort_month, plan, count(*) AS cohort_size,
 FROM scored_seg WHERE cohort_month IS NOT NULL
 GROUP BY cohort_month, plan ORDER BY cohort_month, plan NULLS FIRST"""
 
-VIP_THRESHOLD_SQL = _with(*_BASE) + """,
+VIP_THRESHOLD_SQL = _with(*_BASE) + f""",
 paying AS (SELECT CAST(total_revenue * 100 AS HUGEINT) * 10000000 AS v FROM features WHERE total_revenue > 0),
 ranked AS (SELECT v, row_number() OVER (ORDER BY v) - 1 AS i, count(*) OVER () AS n FROM paying),
 pos AS (SELECT (8500 * (n - 1)) // 10000 AS lo, (8500 * (n - 1)) % 10000 AS rem FROM ranked LIMIT 1),
@@ -293,7 +300,7 @@ thr AS (
                     - max(CASE WHEN r.i = p.lo THEN r.v END)) AS t13
   FROM pos p CROSS JOIN ranked r GROUP BY p.rem)
 SELECT (SELECT count(*) FROM paying) AS paying_users,
-       (SELECT CAST(CAST(t13 AS DECIMAL(38,0)) AS DOUBLE) / 1e13 FROM thr) AS vip_threshold"""
+       (SELECT {_units13('t13')} FROM thr) AS vip_threshold"""
 
 VIP_CUSTOMERS_SQL = _with(*_SCORING) + """,
 paying AS (SELECT CAST(total_revenue * 100 AS HUGEINT) * 10000000 AS v FROM features WHERE total_revenue > 0),
