@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from churnkit.config import DEFAULT_CONFIG
-from churnkit.operators import audits, querylog, reports, risk, scoring
+from churnkit.operators import audits, keys, querylog, reports, risk, scoring
 from churnkit.operators import features as feat
 from churnkit.plans import refresh, sinks
 from churnkit.plans.warehouse import INPUT_TABLES, REPORT_NAMES, RetentionWarehouse
@@ -182,8 +182,6 @@ def pk_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 def fk_orphans(spark: SparkSession, folder: str) -> DataFrame:
     wh = _wh(spark, folder)
-    from churnkit.operators import keys
-
     orders = keys.enforced_orders(wh.raw["orders_clean"], ["order_id", "user_id"])
     events = keys.enforced_events(wh.raw["events_clean"], ["event_id", "user_id"])
     return audits.fk_orphans(wh.users_with(["user_id"]), orders, events)

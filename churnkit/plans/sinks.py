@@ -24,7 +24,7 @@ from churnkit import schemas
 from churnkit.operators import keys
 from churnkit.operators.risk import REVENUE_AT_RISK_COLUMNS
 from churnkit.session import checkpoint_dir
-from churnkit.sources.inputs import POSITION
+from churnkit.sources.inputs import POSITION, load_table
 
 CRLF = "\r\n"
 
@@ -182,6 +182,4 @@ def export_csv(df: DataFrame, path: str, order: Sequence[str]) -> None:
 
 def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read an export back with declared types (values that do not parse become NULL)."""
-    from churnkit.sources.inputs import load_table
-
     return load_table(spark, path, schema, fmt="csv").drop(POSITION)
