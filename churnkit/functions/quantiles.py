@@ -129,29 +129,38 @@ def exact_percentiles(
     located = counted.withColumn("before", F.coalesce(F.sum("c").over(w), F.lit(0)))
     covers_lo = (F.col("before") <= F.col("lo")) & (F.col("lo") < F.col("before") + F.col("c"))
     covers_hi = (F.col("before") <= F.col("hi")) & (F.col("hi") < F.col("before") + F.col("c"))
-    picked = located.groupBy(*groups, "q_id").agg(
-        F.max(F.when(covers_lo, F.col("v_in"))).alias("v_lo"),
-        F.max(F.when(covers_hi, F.col("v_in"))).alias("v_hi"),
-        F.first("frac").alias("frac"),
-        F.max(F.when((covers_lo | covers_hi) & (F.col("side") != 0), 1)).alias("_missed"),
-    )
-    value = F.when(
-        F.col("_missed").isNotNull(),
-        F.raise_error(F.lit("percentile bracket missed its rank bound; raise accuracy")),
-    ).otherwise(F.col("v_lo") + F.col("frac") * (F.col("v_hi") - F.col("v_lo")))
-    per_measure = picked.select(*groups, "q_id", value.cast(T.DecimalType(38, 13)).alias("value"))
-
-    wide = per_measure.groupBy(*groups).agg(
-        *[F.max(F.when(F.col("q_id") == i, F.col("value"))).alias(q.name) for i, q in enumerate(quantiles)]
-    )
-    if groups:
-        return wide
-    # A global aggregate over no rows still has one row, with NULLs.
-    anchor = df.sparkSession.range(1).select(F.lit(1).alias("_one"))
-    return (
-        anchor.join(F.broadcast(wide.withColumn("_one", F.lit(1))), "_one", "left")
-        .select(*[F.col(q.name) for q in quantiles])
-    )
+    missed = (covers_lo | covers_hi) & (F.col("side") != 0)
+    return _interpolated(located, quantiles, groups, covers_lo, covers_hi, "v_in", missed)
+
+
+def _interpolated(
+    located: DataFrame,
+    quantiles: Sequence[Quantile],
+    groups: list[str],
+    at_lo: Column,
+    at_hi: Column,
+    value_col: str,
+    missed: Column | None = None,
+) -> DataFrame:
+    """One aggregate picking both neighbours of every quantile and interpolating.
+
+    Without groups it is a global aggregate, which yields exactly one row
+    (NULLs when there were no values).
+    """
+    aggs = []
+    for i, q in enumerate(quantiles):
+        mine = F.col("q_id") == i
+        v_lo = F.max(F.when(mine & at_lo, F.col(value_col)))
+        v_hi = F.max(F.when(mine & at_hi, F.col(value_col)))
+        frac = F.max(F.when(mine, F.col("frac")))
+        value = v_lo + frac * (v_hi - v_lo)
+        if missed is not None:
+            value = F.when(
+                F.max(F.when(mine & missed, 1)).isNotNull(),
+                F.raise_error(F.lit("percentile bracket missed its rank bound; raise accuracy")),
+            ).otherwise(value)
+        aggs.append(value.cast(T.DecimalType(38, 13)).alias(q.name))
+    return located.groupBy(*groups).agg(*aggs) if groups else located.agg(*aggs)
 
 
 def _log_bucket(v: Column) -> Column:
@@ -209,22 +218,7 @@ def _weighted_exact_percentiles(
     ranked = values.withColumn("start", F.col("before") + F.coalesce(F.sum("c").over(within), F.lit(0)))
     at_lo = (F.col("start") <= F.col("lo")) & (F.col("lo") < F.col("start") + F.col("c"))
     at_hi = (F.col("start") <= F.col("hi")) & (F.col("hi") < F.col("start") + F.col("c"))
-    picked = ranked.groupBy(*key).agg(
-        F.max(F.when(at_lo, F.col("v"))).alias("v_lo"),
-        F.max(F.when(at_hi, F.col("v"))).alias("v_hi"),
-        F.first("frac").alias("frac"),
-    )
-    value = (F.col("v_lo") + F.col("frac") * (F.col("v_hi") - F.col("v_lo"))).cast(T.DecimalType(38, 13))
-    per_measure = picked.select(*groups, "q_id", value.alias("value"))
-    wide = per_measure.groupBy(*groups).agg(
-        *[F.max(F.when(F.col("q_id") == i, F.col("value"))).alias(q.name) for i, q in enumerate(quantiles)]
-    )
-    if groups:
-        return wide
-    anchor = df.sparkSession.range(1).select(F.lit(1).alias("_one"))
-    return anchor.join(F.broadcast(wide.withColumn("_one", F.lit(1))), "_one", "left").select(
-        *[F.col(q.name) for q in quantiles]
-    )
+    return _interpolated(ranked, quantiles, groups, at_lo, at_hi, "v")
 
 
 def approx_percentiles(
