@@ -425,3 +425,34 @@ def cohort_retention(users: DataFrame, orders: DataFrame, cfg: RetentionConfig =
         )
         .orderBy("cohort_month", "months_since_signup")
     )
+
+
+def score_drivers(scored: DataFrame, cfg: RetentionConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per segment: scored users, mean churn score and the mean weighted part of each sub-score.
+
+    The four parts of a user add up to the unrounded churn score, so the means
+    show which factor drives risk in each segment. Means are exact and rounded
+    to two places, halves away from zero; NULL scores are skipped.
+    """
+    parts = {
+        "recency_part": F.col("recency_score") * dec(cfg.weight_recency),
+        "frequency_part": F.col("frequency_score") * dec(cfg.weight_frequency),
+        "monetary_part": F.col("monetary_score") * dec(cfg.weight_monetary),
+        "activity_part": F.col("activity_score") * dec(cfg.weight_activity),
+    }
+    aggs = [F.count("*").alias("scored_users"), F.sum("churn_score").alias("_score_sum"), F.count("churn_score").alias("_score_n")]
+    for name, expr in parts.items():
+        aggs += [F.sum(expr).alias(f"_{name}_sum"), F.count(expr).alias(f"_{name}_n")]
+    agg = scored.groupBy("segment").agg(*aggs)
+
+    def mean4(total: str, count: str) -> Column:
+        # Weighted parts carry four decimals: hundredths = round(total * 10^4 / (100 * count)).
+        h = ratio_round_half_away((F.col(total) * dec(10000)).cast(INTEGRAL), F.col(count) * 100)
+        return hundredths_to_score(h, schemas.SCORE)
+
+    return agg.select(
+        "segment",
+        "scored_users",
+        mean_round2(F.col("_score_sum"), F.col("_score_n"), schemas.SCORE).alias("avg_churn_score"),
+        *[mean4(f"_{name}_sum", f"_{name}_n").alias(f"avg_{name}") for name in parts],
+    ).orderBy("segment")

@@ -380,3 +380,19 @@ SELECT b.cohort_month, b.months_since_signup, s.cohort_size, b.active_users,
                  AS DECIMAL(38,0)) * 0.01 AS DECIMAL(9,2)) AS retention_pct
 FROM by_offset b JOIN sizes s USING (cohort_month)
 ORDER BY b.cohort_month, b.months_since_signup"""
+
+
+def _mean4(total: str, count: str) -> str:
+    s = f"CAST({total} * 10000 AS HUGEINT)"
+    c = f"(CAST({count} AS HUGEINT) * 100)"
+    return f"CAST(CAST(sign({s}) * ((2 * abs({s}) + {c}) // (2 * {c})) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(9,2))"
+
+
+SCORE_DRIVERS_SQL = _with(*_SCORING) + f"""
+SELECT segment, count(*) AS scored_users,
+       {_mean2('sum(churn_score)', 'count(churn_score)', 9)} AS avg_churn_score,
+       {_mean4('sum(recency_score * 0.40)', 'count(recency_score)')} AS avg_recency_part,
+       {_mean4('sum(frequency_score * 0.25)', 'count(frequency_score)')} AS avg_frequency_part,
+       {_mean4('sum(monetary_score * 0.20)', 'count(monetary_score)')} AS avg_monetary_part,
+       {_mean4('sum(activity_score * 0.15)', 'count(activity_score)')} AS avg_activity_part
+FROM scored_seg GROUP BY segment ORDER BY segment"""

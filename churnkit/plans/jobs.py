@@ -136,6 +136,10 @@ def channel_performance(spark: SparkSession, folder: str) -> DataFrame:
     return reports.channel_performance(_wh(spark, folder).scored)
 
 
+def score_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.score_drivers(_wh(spark, folder).scored)
+
+
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     wh = _wh(spark, folder)
     return reports.cohort_retention(wh.users_with(["user_id", "created_at"]), wh.orders, wh.cfg)
