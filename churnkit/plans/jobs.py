@@ -15,7 +15,8 @@ from churnkit.operators import features as feat
 from churnkit.plans import refresh, sinks
 from churnkit.plans.warehouse import INPUT_TABLES, REPORT_NAMES, RetentionWarehouse
 from churnkit.sources import csv_io
-from churnkit.sources.inputs import input_path, load_events, load_orders, load_query_log, load_users
+from churnkit.sources import inputs
+from churnkit.sources.inputs import input_path
 
 
 def _wh(spark: SparkSession, folder: str) -> RetentionWarehouse:
@@ -25,16 +26,16 @@ def _wh(spark: SparkSession, folder: str) -> RetentionWarehouse:
 # Inputs ------------------------------------------------------------------------
 
 
-def load_users_job(spark: SparkSession, folder: str) -> DataFrame:
-    return load_users(spark, input_path(folder, "users_clean"))
+def load_users(spark: SparkSession, folder: str) -> DataFrame:
+    return inputs.load_users(spark, input_path(folder, "users_clean"))
 
 
-def load_orders_job(spark: SparkSession, folder: str) -> DataFrame:
-    return load_orders(spark, input_path(folder, "orders_clean"))
+def load_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return inputs.load_orders(spark, input_path(folder, "orders_clean"))
 
 
-def load_events_job(spark: SparkSession, folder: str) -> DataFrame:
-    return load_events(spark, input_path(folder, "events_clean"))
+def load_events(spark: SparkSession, folder: str) -> DataFrame:
+    return inputs.load_events(spark, input_path(folder, "events_clean"))
 
 
 # Features ----------------------------------------------------------------------
@@ -208,10 +209,10 @@ def fill_placeholders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _log(spark: SparkSession, folder: str) -> DataFrame:
-    return load_query_log(spark, input_path(folder, "query_log"))
+    return inputs.load_query_log(spark, input_path(folder, "query_log"))
 
 
-def load_query_log_job(spark: SparkSession, folder: str) -> DataFrame:
+def load_query_log(spark: SparkSession, folder: str) -> DataFrame:
     return _log(spark, folder)
 
 

@@ -41,10 +41,10 @@ CASES = {
     "channel_performance": (jobs.channel_performance, warehouse_sql.CHANNEL_PERFORMANCE_SQL),
     "cohort_retention": (jobs.cohort_retention, warehouse_sql.COHORT_RETENTION_SQL),
     "score_drivers": (jobs.score_drivers, warehouse_sql.SCORE_DRIVERS_SQL),
-    "load_users": (jobs.load_users_job, audits_sql.LOAD_USERS_SQL),
-    "load_orders": (jobs.load_orders_job, audits_sql.LOAD_ORDERS_SQL),
-    "load_events": (jobs.load_events_job, audits_sql.LOAD_EVENTS_SQL),
-    "load_query_log": (jobs.load_query_log_job, audits_sql.LOAD_QUERY_LOG_SQL),
+    "load_users": (jobs.load_users, audits_sql.LOAD_USERS_SQL),
+    "load_orders": (jobs.load_orders, audits_sql.LOAD_ORDERS_SQL),
+    "load_events": (jobs.load_events, audits_sql.LOAD_EVENTS_SQL),
+    "load_query_log": (jobs.load_query_log, audits_sql.LOAD_QUERY_LOG_SQL),
     "pk_violations": (jobs.pk_violations, audits_sql.PK_VIOLATIONS_SQL),
     "fk_orphans": (jobs.fk_orphans, audits_sql.FK_ORPHANS_SQL),
     "column_null_audit": (jobs.column_null_audit, audits_sql.COLUMN_NULL_AUDIT_SQL),
