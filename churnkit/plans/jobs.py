@@ -23,6 +23,17 @@ def _wh(spark: SparkSession, folder: str) -> RetentionWarehouse:
     return RetentionWarehouse.open(spark, folder)
 
 
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """Store ``df`` as a new version of table ``name`` in the warehouse folder; return its rows."""
+    return sinks.write_table(df, f"{sinks.warehouse_location(df.sparkSession)}/{name}")
+
+
+def _published(df: DataFrame, name: str) -> DataFrame:
+    """Publish ``df`` as the view ``name`` (replacing an earlier one) and return the view."""
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.table(name)
+
+
 # Inputs ------------------------------------------------------------------------
 
 
@@ -67,7 +78,9 @@ def user_cohorts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def user_features(spark: SparkSession, folder: str) -> DataFrame:
-    return _wh(spark, folder).features
+    """Stored as the user_features table."""
+    wh = RetentionWarehouse.open(spark, folder, pin_layers=False)
+    return _stored(wh.features, "user_features")
 
 
 # Scores and risk ---------------------------------------------------------------
@@ -83,7 +96,8 @@ def normalized_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def churn_scores(spark: SparkSession, folder: str) -> DataFrame:
-    return _wh(spark, folder).scores
+    """Stored as the churn_scores table."""
+    return _stored(_wh(spark, folder).scores, "churn_scores")
 
 
 def churn_segments(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,30 +121,36 @@ def recommended_actions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def revenue_at_risk(spark: SparkSession, folder: str) -> DataFrame:
-    return _wh(spark, folder).risk
+    """Stored as the revenue_at_risk table."""
+    return _stored(_wh(spark, folder).risk, "revenue_at_risk")
 
 
 # Reports -----------------------------------------------------------------------
 
 
 def churn_risk_users(spark: SparkSession, folder: str) -> DataFrame:
-    return _wh(spark, folder).report("churn_risk_users")
+    """Published as the view churn_risk_users."""
+    return _published(_wh(spark, folder).report("churn_risk_users"), "churn_risk_users")
 
 
 def vip_customers(spark: SparkSession, folder: str) -> DataFrame:
-    return _wh(spark, folder).report("vip_customers")
+    """Published as the view vip_customers."""
+    return _published(_wh(spark, folder).report("vip_customers"), "vip_customers")
 
 
 def reengagement_targets(spark: SparkSession, folder: str) -> DataFrame:
-    return _wh(spark, folder).report("reengagement_targets")
+    """Published as the view reengagement_targets."""
+    return _published(_wh(spark, folder).report("reengagement_targets"), "reengagement_targets")
 
 
 def revenue_loss_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return _wh(spark, folder).report("revenue_loss_summary")
+    """Published as the view revenue_loss_summary."""
+    return _published(_wh(spark, folder).report("revenue_loss_summary"), "revenue_loss_summary")
 
 
 def cohort_revenue_analysis(spark: SparkSession, folder: str) -> DataFrame:
-    return _wh(spark, folder).report("cohort_revenue_analysis")
+    """Published as the view cohort_revenue_analysis."""
+    return _published(_wh(spark, folder).report("cohort_revenue_analysis"), "cohort_revenue_analysis")
 
 
 def channel_performance(spark: SparkSession, folder: str) -> DataFrame:

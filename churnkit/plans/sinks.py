@@ -34,6 +34,11 @@ def run_folder(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/churnkit-{label}/{uuid.uuid4().hex}"
 
 
+def warehouse_location(spark: SparkSession) -> str:
+    """The folder holding the stored warehouse tables, in the shared checkpoint location."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/churnkit-warehouse"
+
+
 VERSION = "version"
 
 

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from churnkit.operators.reports import action_queue
+from churnkit.operators.risk import priority_ranks
 from churnkit.plans import jobs
+from churnkit.plans.warehouse import RetentionWarehouse
 
 
 def _plan(df) -> str:
@@ -10,8 +13,9 @@ def _plan(df) -> str:
 
 
 def test_no_python_udfs_in_core_jobs(spark, sf_small):
-    for job in (jobs.user_features, jobs.churn_scores, jobs.revenue_loss_summary, jobs.query_log_metrics):
-        plan = _plan(job(spark, sf_small))
+    wh = RetentionWarehouse.open(spark, sf_small, pin_layers=False)
+    for df in (wh.features, wh.scores, wh.report("revenue_loss_summary"), jobs.query_log_metrics(spark, sf_small)):
+        plan = _plan(df)
         assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
 
 
@@ -38,8 +42,10 @@ def _windows(df):
 
 
 def test_no_unpartitioned_window_over_users(spark, sf_small):
-    for job in (jobs.revenue_at_risk, jobs.priority_ranks, jobs.vip_customers, jobs.action_queue):
-        windows = _windows(job(spark, sf_small))
+    wh = RetentionWarehouse.open(spark, sf_small)
+    plans = (wh.risk, priority_ranks(wh.scores), wh.report("vip_customers"), action_queue(wh.risk, wh.contacts))
+    for df in plans:
+        windows = _windows(df)
         assert windows
         for inputs, args in windows:
             if "user_id" in inputs:

@@ -27,3 +27,14 @@ def test_outcome_counts_without_writing_match_sql(spark, sf_small):
 
     raw = RetentionWarehouse.open(spark, sf_small).raw
     assert_same(keys.clean_layer_counts(raw), duck(sf_small), audits_sql.CLEAN_LAYER_BUILD_SQL)
+
+
+def test_jobs_publish_views_and_store_tables(spark, sf_small):
+    from churnkit.plans import jobs
+    from churnkit.plans.sinks import warehouse_location
+
+    summary = jobs.revenue_loss_summary(spark, sf_small)
+    assert spark.table("revenue_loss_summary").count() == summary.count() > 0
+    scores = jobs.churn_scores(spark, sf_small)
+    stored = read_table(spark, os.path.join(warehouse_location(spark), "churn_scores"))
+    assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, scores.collect()))
