@@ -11,7 +11,7 @@ All inputs here are key-enforced tables (see ``operators.keys``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnkit import schemas
@@ -125,11 +125,16 @@ def event_engagement(events: DataFrame, snapshot: DataFrame, cfg: RetentionConfi
     )
 
 
+def month_label(ts: Column) -> Column:
+    """``yyyy-MM`` of a zoneless timestamp, built from its fields (no time zone involved)."""
+    return F.concat(F.lpad(F.year(ts).cast("string"), 4, "0"), F.lit("-"), F.lpad(F.month(ts).cast("string"), 2, "0"))
+
+
 def user_cohorts(users: DataFrame) -> DataFrame:
     """Signup month (``yyyy-MM``) and the profile columns the scores carry, as stored."""
     return users.select(
         "user_id",
-        F.date_format("created_at", "yyyy-MM").alias("cohort_month"),
+        month_label(F.col("created_at")).alias("cohort_month"),
         "plan",
         "country",
         "channel",

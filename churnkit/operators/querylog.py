@@ -30,7 +30,8 @@ def unique_queries(log: DataFrame) -> DataFrame:
 def bucket_start(ts: Column, bucket: str = DAY) -> Column:
     """First instant of the fixed-length bucket holding ``ts`` (midnight for days)."""
     if bucket == DAY:
-        return F.date_trunc("day", ts).cast("timestamp_ntz")
+        # Through a date, so the session time zone never moves the bucket.
+        return ts.cast("date").cast("timestamp_ntz")
     return F.window(ts, bucket).start
 
 

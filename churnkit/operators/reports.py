@@ -27,6 +27,7 @@ from churnkit.config import (
 from churnkit.functions.numeric import INTEGRAL, dec, hundredths_to_score, ratio_round_half_away
 from churnkit.functions.quantiles import Quantile, approx_percentiles, exact_percentiles
 from churnkit.functions.ranking import dense_ranks, row_numbers
+from churnkit.operators.features import month_label
 from churnkit.operators.scoring import FEATURE_BOUNDS, scored_users
 
 
@@ -402,7 +403,7 @@ def cohort_retention(users: DataFrame, orders: DataFrame, cfg: RetentionConfig =
     )
     cohorts = users.where(F.col("created_at").isNotNull()).select(
         "user_id",
-        F.date_format("created_at", "yyyy-MM").alias("cohort_month"),
+        month_label(F.col("created_at")).alias("cohort_month"),
         month_index(F.col("created_at")).alias("_signup_month"),
     )
     sizes = cohorts.groupBy("cohort_month").agg(F.count("*").alias("cohort_size"))

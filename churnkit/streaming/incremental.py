@@ -259,7 +259,7 @@ def current_order_rfm(spark: SparkSession, output: str) -> DataFrame:
 def log_partials(batch: DataFrame) -> DataFrame:
     """Per (day, latency, error flag) query counts of a batch: a compact latency histogram."""
     return batch.groupBy(
-        F.date_trunc("day", "ts").cast("timestamp_ntz").alias("bucket_start"), "latency_ms", "is_error"
+        F.col("ts").cast("date").cast("timestamp_ntz").alias("bucket_start"), "latency_ms", "is_error"
     ).agg(F.count("*").alias("queries"))
 
 
