@@ -80,3 +80,20 @@ def test_csv_round_trip_keeps_awkward_text(spark, tmp_path):
     back = csv_io.read_inputs_csv(spark, paths)
     report = csv_io.round_trip_report({"users_clean": df}, back).collect()[0]
     assert (report["rows_written"], report["rows_read"], report["rows_unmatched"]) == (2, 2, 0)
+
+
+def test_day_buckets_ignore_the_session_time_zone(spark):
+    import datetime as dt
+
+    from churnkit import schemas
+
+    # Made-up log rows around a date whose midnight a DST switch skips in Sao Paulo.
+    rows = [(1, dt.datetime(2018, 11, 4, 0, 30), "q", 5.0, False), (2, dt.datetime(2018, 11, 4, 23, 0), "q", 7.0, True)]
+    log = spark.createDataFrame(rows, schemas.QUERY_LOG)
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        got = [(r["bucket_start"], r["query_count"]) for r in querylog.query_log_metrics(log).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert got == [(dt.datetime(2018, 11, 4, 0, 0), 2)]
