@@ -457,3 +457,20 @@ def score_drivers(scored: DataFrame, cfg: RetentionConfig = DEFAULT_CONFIG) -> D
         mean_round2(F.col("_score_sum"), F.col("_score_n"), schemas.SCORE).alias("avg_churn_score"),
         *[mean4(f"_{name}_sum", f"_{name}_n").alias(f"avg_{name}") for name in parts],
     ).orderBy("segment")
+
+
+def segment_migration(current: DataFrame, previous: DataFrame) -> DataFrame:
+    """Users per (previous segment, current segment) between two scorings.
+
+    ``current`` and ``previous`` hold ``user_id`` and ``segment`` of scored users.
+    A NULL segment on one side means the user was not scored at that time. The
+    full outer join is on a unique user key, so it is an even user-level shuffle.
+    """
+    now = current.select("user_id", F.col("segment").alias("current_segment"))
+    before = previous.select("user_id", F.col("segment").alias("previous_segment"))
+    return (
+        before.join(now, "user_id", "full_outer")
+        .groupBy("previous_segment", "current_segment")
+        .agg(F.count("*").alias("users"))
+        .orderBy(F.col("previous_segment").asc_nulls_first(), F.col("current_segment").asc_nulls_first())
+    )

@@ -161,6 +161,12 @@ def score_drivers(spark: SparkSession, folder: str) -> DataFrame:
     return reports.score_drivers(_wh(spark, folder).scored)
 
 
+def segment_migration(spark: SparkSession, folder: str, days_back: int = 30) -> DataFrame:
+    """Users per (segment 30 days before the snapshot, segment now)."""
+    wh = _wh(spark, folder)
+    return reports.segment_migration(wh.scores, wh.as_of(days_back).scores)
+
+
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     wh = _wh(spark, folder)
     return reports.cohort_retention(wh.users_with(["user_id", "created_at"]), wh.orders, wh.cfg)

@@ -57,6 +57,23 @@ class RetentionWarehouse:
         """Inputs stored as ``<folder>/users_clean.<fmt>`` and so on."""
         return cls(spark, load_raw_inputs(spark, folder, fmt), cfg, pin_layers)
 
+    def as_of(self, days_back: int) -> "RetentionWarehouse":
+        """The same warehouse seen ``days_back`` days before the snapshot date.
+
+        Orders and events dated after the cut-off are left out, so every
+        feature, bound and score is computed as it would have been then.
+        """
+        cutoff = self.snapshot.select(F.date_sub("snapshot_date", days_back).alias("_cutoff"))
+        raw = dict(self.raw)
+        for name, ts in (("orders_clean", "created_at"), ("events_clean", "event_ts")):
+            raw[name] = (
+                raw[name]
+                .crossJoin(F.broadcast(cutoff))
+                .where(F.col(ts).cast("date") <= F.col("_cutoff"))
+                .drop("_cutoff")
+            )
+        return RetentionWarehouse(self.spark, raw, self.cfg, self.pin_layers, self.enforced)
+
     # Clean layer -----------------------------------------------------------------
 
     def users_with(self, columns: list[str]) -> DataFrame:

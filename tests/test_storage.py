@@ -38,3 +38,30 @@ def test_jobs_publish_views_and_store_tables(spark, sf_small):
     scores = jobs.churn_scores(spark, sf_small)
     stored = read_table(spark, os.path.join(warehouse_location(spark), "churn_scores"))
     assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, scores.collect()))
+
+
+def test_segment_migration_margins(spark, sf_test):
+    from churnkit.operators.reports import segment_migration
+
+    wh = RetentionWarehouse.open(spark, sf_test)
+    past = wh.as_of(30)
+    moves = segment_migration(wh.scores, past.scores).collect()
+    now = {r["segment"]: r["count"] for r in wh.scores.groupBy("segment").count().collect()}
+    then = {r["segment"]: r["count"] for r in past.scores.groupBy("segment").count().collect()}
+    by_now, by_then = {}, {}
+    for r in moves:
+        if r["current_segment"] is not None:
+            by_now[r["current_segment"]] = by_now.get(r["current_segment"], 0) + r["users"]
+        if r["previous_segment"] is not None:
+            by_then[r["previous_segment"]] = by_then.get(r["previous_segment"], 0) + r["users"]
+    assert by_now == now and by_then == then
+    current = {r["user_id"]: r["segment"] for r in wh.scores.select("user_id", "segment").collect()}
+    previous = {r["user_id"]: r["segment"] for r in past.scores.select("user_id", "segment").collect()}
+    pairs = {}
+    for user in set(current) | set(previous):
+        key = (previous.get(user), current.get(user))
+        pairs[key] = pairs.get(key, 0) + 1
+    assert {(r["previous_segment"], r["current_segment"]): r["users"] for r in moves} == pairs
+    cutoff = past.snapshot.collect()[0]["snapshot_date"]
+    assert cutoff <= wh.snapshot.collect()[0]["snapshot_date"]
+    assert past.features.where("last_order_date > '%s'" % cutoff).count() == 0
