@@ -474,3 +474,37 @@ def segment_migration(current: DataFrame, previous: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("users"))
         .orderBy(F.col("previous_segment").asc_nulls_first(), F.col("current_segment").asc_nulls_first())
     )
+
+
+def return_rate_by_category(orders: DataFrame, users: DataFrame, cfg: RetentionConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per product category: qualifying orders of known users, revenue, return and cancel rates.
+
+    Categories compare exactly as stored (a NULL category is its own group).
+    The known-user test is per order, so the semi-join runs on qualifying
+    orders; adaptive execution broadcasts the user keys when they fit and
+    otherwise splits a hot buyer's partition.
+    """
+    qualifying = orders.where(F.col("status").isin(*cfg.qualifying_statuses)).join(
+        users.select("user_id"), "user_id", "left_semi"
+    )
+    agg = qualifying.groupBy("category").agg(
+        F.count("*").alias("orders"),
+        F.sum("net_amount").cast(schemas.MONEY).alias("revenue"),
+        F.count_if(F.col("status") == cfg.returned_status).alias("returned_orders"),
+        F.count_if(F.col("status") == cfg.cancelled_status).alias("cancelled_orders"),
+    )
+
+    def pct(count: str) -> Column:
+        return hundredths_to_score(
+            ratio_round_half_away(F.col(count).cast(INTEGRAL) * dec(10000), F.col("orders")), schemas.SCORE
+        )
+
+    return agg.select(
+        "category",
+        "orders",
+        "revenue",
+        "returned_orders",
+        "cancelled_orders",
+        pct("returned_orders").alias("return_rate_pct"),
+        pct("cancelled_orders").alias("cancel_rate_pct"),
+    ).orderBy(F.col("orders").desc(), F.col("category").asc_nulls_first())

@@ -396,3 +396,16 @@ SELECT segment, count(*) AS scored_users,
        {_mean4('sum(monetary_score * 0.20)', 'count(monetary_score)')} AS avg_monetary_part,
        {_mean4('sum(activity_score * 0.15)', 'count(activity_score)')} AS avg_activity_part
 FROM scored_seg GROUP BY segment ORDER BY segment"""
+
+RETURN_RATE_BY_CATEGORY_SQL = _with(_ENFORCED) + """,
+q AS (
+  SELECT * FROM orders_e
+  WHERE status IN ('completed', 'returned', 'cancelled') AND user_id IN (SELECT user_id FROM users_e))
+SELECT category, count(*) AS orders, CAST(sum(net_amount) AS DECIMAL(18,2)) AS revenue,
+       count(*) FILTER (WHERE status = 'returned') AS returned_orders,
+       count(*) FILTER (WHERE status = 'cancelled') AS cancelled_orders,
+       CAST(CAST((2 * CAST(count(*) FILTER (WHERE status = 'returned') AS HUGEINT) * 10000 + count(*))
+                 // (2 * count(*)) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(9,2)) AS return_rate_pct,
+       CAST(CAST((2 * CAST(count(*) FILTER (WHERE status = 'cancelled') AS HUGEINT) * 10000 + count(*))
+                 // (2 * count(*)) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(9,2)) AS cancel_rate_pct
+FROM q GROUP BY category ORDER BY orders DESC, category NULLS FIRST"""

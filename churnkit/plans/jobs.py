@@ -167,6 +167,12 @@ def segment_migration(spark: SparkSession, folder: str, days_back: int = 30) ->
     return reports.segment_migration(wh.scores, wh.as_of(days_back).scores)
 
 
+def return_rate_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    wh = _wh(spark, folder)
+    orders = keys.enforced_orders(wh.raw["orders_clean"], ["order_id", "user_id", "category", "status", "net_amount"])
+    return reports.return_rate_by_category(orders, wh.users_with(["user_id"]), wh.cfg)
+
+
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     wh = _wh(spark, folder)
     return reports.cohort_retention(wh.users_with(["user_id", "created_at"]), wh.orders, wh.cfg)

@@ -41,6 +41,7 @@ CASES = {
     "channel_performance": (jobs.channel_performance, warehouse_sql.CHANNEL_PERFORMANCE_SQL),
     "cohort_retention": (jobs.cohort_retention, warehouse_sql.COHORT_RETENTION_SQL),
     "score_drivers": (jobs.score_drivers, warehouse_sql.SCORE_DRIVERS_SQL),
+    "return_rate_by_category": (jobs.return_rate_by_category, warehouse_sql.RETURN_RATE_BY_CATEGORY_SQL),
     "load_users": (jobs.load_users, audits_sql.LOAD_USERS_SQL),
     "load_orders": (jobs.load_orders, audits_sql.LOAD_ORDERS_SQL),
     "load_events": (jobs.load_events, audits_sql.LOAD_EVENTS_SQL),
@@ -67,7 +68,7 @@ CASES = {
 
 # The odd tables (NULLs, repeated rows and keys) run the queries most sensitive to dirt.
 ODD = [
-    "channel_performance", "cohort_retention", "score_drivers", "user_features", "churn_scores", "revenue_at_risk", "vip_customers", "cohort_revenue_analysis",
+    "channel_performance", "cohort_retention", "score_drivers", "return_rate_by_category", "user_features", "churn_scores", "revenue_at_risk", "vip_customers", "cohort_revenue_analysis",
     "pk_violations", "fk_orphans", "column_null_audit", "value_domain_audit", "fill_placeholders",
     "clean_layer_build", "query_log_metrics", "slow_queries", "query_anomalies", "load_inputs_from_csv",
 ]
