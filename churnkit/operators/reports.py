@@ -480,18 +480,26 @@ def return_rate_by_category(orders: DataFrame, users: DataFrame, cfg: RetentionC
     """Per product category: qualifying orders of known users, revenue, return and cancel rates.
 
     Categories compare exactly as stored (a NULL category is its own group).
-    The known-user test is per order, so the semi-join runs on qualifying
-    orders; adaptive execution broadcasts the user keys when they fit and
-    otherwise splits a hot buyer's partition.
+    Orders are first reduced to one row per (user, category), combined
+    map-side, so the known-user join sees one row per buyer and category, never
+    a hot buyer's individual orders.
     """
-    qualifying = orders.where(F.col("status").isin(*cfg.qualifying_statuses)).join(
-        users.select("user_id"), "user_id", "left_semi"
+    per_buyer = (
+        orders.where(F.col("status").isin(*cfg.qualifying_statuses))
+        .groupBy("user_id", "category")
+        .agg(
+            F.count("*").alias("_orders"),
+            F.sum("net_amount").alias("_revenue"),
+            F.count_if(F.col("status") == cfg.returned_status).alias("_returned"),
+            F.count_if(F.col("status") == cfg.cancelled_status).alias("_cancelled"),
+        )
+        .join(users.select("user_id"), "user_id", "left_semi")
     )
-    agg = qualifying.groupBy("category").agg(
-        F.count("*").alias("orders"),
-        F.sum("net_amount").cast(schemas.MONEY).alias("revenue"),
-        F.count_if(F.col("status") == cfg.returned_status).alias("returned_orders"),
-        F.count_if(F.col("status") == cfg.cancelled_status).alias("cancelled_orders"),
+    agg = per_buyer.groupBy("category").agg(
+        F.sum("_orders").alias("orders"),
+        F.sum("_revenue").cast(schemas.MONEY).alias("revenue"),
+        F.sum("_returned").alias("returned_orders"),
+        F.sum("_cancelled").alias("cancelled_orders"),
     )
 
     def pct(count: str) -> Column:
