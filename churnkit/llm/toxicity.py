@@ -5,8 +5,8 @@ documents hold more often than clean ones, weighted by that log-ratio. Texts
 are folded first, so that look-alike letters and digits standing for letters
 don't hide a word. One Aho-Corasick automaton finds all entries and all
 exception phrases in a single pass; entries inside such a phrase don't count.
-A small logistic model turns the summed weights, also relative to the text's
-length, into a score between 0 and 1.
+A small logistic model turns the heaviest weight and the sum of all, relative to
+the text's length, into a score between 0 and 1.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnkit.llm.sampling import sample_per_label
+from churnkit.session import checkpointed
 
 #: Cyrillic and Greek letters that look like Latin ones, and digits and signs written for letters.
 LOOKALIKES = str.maketrans(
@@ -33,7 +34,7 @@ LOOKALIKES = str.maketrans(
 #: Harmless uses of words that are also insults.
 EXCEPTIONS = ("trash can", "trash bag", "clown fish", "idiot proof", "pathetic fallacy")
 NOT_LETTERS = re.compile(r"[\W\d_]+")
-SHORTEST, LONGEST = 3, 8  # letters of a word's beginning
+SHORTEST, LONGEST = 4, 8  # letters of a word's beginning
 
 
 def folded(text: str | None) -> str:
@@ -67,7 +68,7 @@ class ToxicityModel:
         return found
 
     def features(self, text: str | None, automaton: ahocorasick.Automaton) -> tuple[float, float]:
-        """The matched words' summed weights, damped, and their share per word."""
+        """The heaviest matched word's weight, and all matched words' weights per word of the text."""
         if not len(automaton):
             return 0.0, 0.0
         text = folded(text)
@@ -82,13 +83,12 @@ class ToxicityModel:
         for first, last in spared:
             for start in range(first, last):
                 best.pop(start, None)
-        total = sum(best.values())
-        return math.log1p(total), total / max(1, text.count(" ") - 1)
+        return max(best.values(), default=0.0), sum(best.values()) / max(1, text.count(" ") - 1)
 
     def score(self, text: str | None, automaton: ahocorasick.Automaton) -> float:
-        bias, by_total, by_share = self.coefficients
-        total, share = self.features(text, automaton)
-        return 1 / (1 + math.exp(-max(-30.0, min(30.0, bias + by_total * total + by_share * share))))
+        bias, by_heaviest, by_share = self.coefficients
+        heaviest, share = self.features(text, automaton)
+        return 1 / (1 + math.exp(-max(-30.0, min(30.0, bias + by_heaviest * heaviest + by_share * share))))
 
 
 def fit_logistic(features: np.ndarray, labels: np.ndarray, steps: int = 30) -> tuple[float, ...]:
@@ -103,15 +103,18 @@ def fit_logistic(features: np.ndarray, labels: np.ndarray, steps: int = 30) -> t
     return tuple(float(b) for b in beta)
 
 
-def learn(labelled: DataFrame, per_label: int = 8000, lexicon_size: int = 5000) -> ToxicityModel:
+def learn(labelled: DataFrame, per_label: int = 8000, lexicon_size: int = 5000, min_ratio: float = 20.0) -> ToxicityModel:
     """Fit lexicon and scores on ``labelled`` (doc_id, text, toxic 0 or 1).
 
     ``per_label`` bounds the documents learnt from, ``lexicon_size`` the entries
-    kept. An entry must be so much commoner in toxic documents that chance can't
-    explain it among all candidates (a likelihood-ratio test whose bar rises
-    with their number). Without toxic documents nothing is ever flagged.
+    kept. An entry must be ``min_ratio`` times as common in toxic documents as in
+    clean ones, and so often that chance can't explain it (a likelihood-ratio
+    test whose bar rises with the documents). Copies of a text count once, or
+    their rare words would pass for insults. Without toxic documents nothing is
+    ever flagged.
     """
     sample = sample_per_label(labelled.select("doc_id", "text", "toxic"), "doc_id", "toxic", per_label)
+    sample = checkpointed(sample.groupBy(F.xxhash64("text"), "toxic").agg(F.first("text").alias("text")).select("text", "toxic"))
     sizes = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     n_toxic, n_clean = sizes.get(1, 0), sizes.get(0, 0)
     if not n_toxic:
@@ -135,7 +138,7 @@ def learn(labelled: DataFrame, per_label: int = 8000, lexicon_size: int = 5000)
     )
     bar = 2 * math.log(50.0 * (n_toxic + 1))
     chosen = counts.withColumns({"weight": ratio, "surprise": surprise}).where(
-        (F.col("weight") > 1.5) & (F.col("surprise") > bar)
+        (F.col("weight") > math.log(min_ratio)) & (F.col("surprise") > bar)
     )
     weights = {r["entry"]: r["weight"] for r in chosen.orderBy(F.desc("surprise"), "entry").limit(lexicon_size).collect()}
     lexicon = ToxicityModel(weights, (0.0, 0.0, 0.0))
