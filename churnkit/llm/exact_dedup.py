@@ -19,8 +19,11 @@ from churnkit.llm.words import ascii_lower
 from churnkit.session import checkpoint_dir, checkpointed
 from churnkit.storage import records, write_part
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: The session's settings while the stream runs. Preallocated files would cost megabytes per partition.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def normalised(text: Column) -> Column:
@@ -56,9 +59,9 @@ class CopyIndex:
         state = arriving.groupBy(digest(F.col("text"), self.bits).alias("digest")).agg(
             F.count("*").alias("documents"), F.max(kept).alias("kept")
         )
-        # The provider is a setting of the session; what was there before comes back afterwards.
-        before = self.spark.conf.get(STATE_STORE)
-        self.spark.conf.set(STATE_STORE, ROCKSDB)
+        before = {key: self.spark.conf.get(key, None) for key in STATE_STORE}
+        for key, value in STATE_STORE.items():
+            self.spark.conf.set(key, value)
         try:
             query = (
                 state.writeStream.outputMode("update").trigger(availableNow=True)
@@ -68,7 +71,8 @@ class CopyIndex:
             )
             query.awaitTermination()
         finally:
-            self.spark.conf.set(STATE_STORE, before)
+            for key, value in before.items():
+                self.spark.conf.unset(key) if value is None else self.spark.conf.set(key, value)
 
     def digests(self) -> DataFrame:
         """The latest state per digest: how many documents have it, and which one stays, with its place."""
@@ -92,26 +96,23 @@ class CopyIndex:
         rows = self.spark.read.parquet(self.source).select(
             place.alias("own"), text.alias("text"), digest(F.col("text"), self.bits).alias("digest")
         )
-        hits = self.digests().where("documents > 1")
-        staying = rows.join(hits.select(F.col("kept").alias("own"), "documents"), "own").select(
-            "digest", "documents", F.col("own").alias("keep"), F.col("text").alias("keep_text")
-        )
-        compared = checkpointed(
-            rows.join(staying, "digest", "left").select(
-                "own", "digest", "documents", "keep", F.sha2("text", 256).alias("text_sha256"),
-                (F.col("text") != F.col("keep_text")).alias("differs"),
-            )
-        )
+        hits = checkpointed(self.digests().where("documents > 1"))
+        # Only texts behind a hit are compared, each with the one that stays.
+        hit = checkpointed(rows.join(hits, "digest").withColumnRenamed("kept", "keep"))
+        staying = hit.where(F.col("own") == F.col("keep")).select("digest", F.col("text").alias("keep_text"))
         # Different texts under one digest: group these by the full texts instead.
-        mixed = checkpointed(compared.where("differs").select("digest").distinct())
-        texts = rows.join(mixed, "digest", "left_semi")
+        mixed = checkpointed(hit.join(staying, "digest").where("text <> keep_text").select("digest").distinct())
+        texts = hit.select("own", "digest", "text").join(mixed, "digest", "left_semi")
         groups = texts.groupBy("digest", "text").agg(F.count("*").alias("documents"), F.max("own").alias("keep"))
-        regrouped = texts.join(groups, ["digest", "text"]).select("own", "documents", "keep", F.sha2("text", 256).alias("text_sha256"))
-        alike = compared.join(mixed, "digest", "left_anti").select("own", "documents", "keep", "text_sha256")
-        return alike.union(regrouped).select(
+        columns = ["own", "documents", "keep", F.sha2("text", 256).alias("text_sha256")]
+        regrouped = texts.join(groups, ["digest", "text"]).select(columns)
+        alike = hit.join(mixed, "digest", "left_anti").select(columns)
+        alone = rows.select("own", F.lit(1).cast("long").alias("documents"), F.col("own").alias("keep"), F.sha2("text", 256).alias("text_sha256"), "digest")
+        alone = alone.join(hits, "digest", "left_anti").select("own", "documents", "keep", "text_sha256")
+        return alone.union(alike).union(regrouped).select(
             F.col("own.doc_id").alias("doc_id"),
-            F.coalesce("keep.doc_id", "own.doc_id").alias("keep_id"),
-            F.coalesce("documents", F.lit(1)).cast("long").alias("group_size"),
-            (F.col("keep").isNull() | (F.col("keep") == F.col("own"))).alias("kept"),
+            F.col("keep.doc_id").alias("keep_id"),
+            F.col("documents").alias("group_size"),
+            (F.col("keep") == F.col("own")).alias("kept"),
             "text_sha256",
         )
