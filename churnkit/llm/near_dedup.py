@@ -9,7 +9,7 @@ agree in a register with the probability Jaccard similarity of the sets.
 Documents that agree in a whole band of registers share a bucket. They are
 compared on their real shingles, and links join them into classes. Buckets are
 worked through by leaders instead of by pairs: a leader is compared with the
-bucket's members of other classes. More leaders follow while a bucket still
+bucket's members of other classes, unless their sketches rule a link out. More leaders follow while a bucket still
 holds several classes, so every link inside a bucket takes effect, and a large
 group of copies costs about one comparison per copy.
 """
@@ -22,7 +22,7 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnkit.llm.words import scramble, shingle_hashes, word_hashes, words
@@ -63,7 +63,7 @@ def prob_minhash(sets: list[tuple[np.ndarray, np.ndarray]], registers: int) -> n
 
 
 def sketches(documents: DataFrame) -> DataFrame:
-    """Per row: ``doc_id``, a digest of the words, the distinct shingles, and a key per band."""
+    """Per row: ``doc_id``, a digest of the words, the distinct shingles, a key per band, and a bit per register."""
 
     def sketched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         salt = scramble(np.arange(1, BANDS + 1, dtype=np.uint64) * _STEP)
@@ -75,24 +75,43 @@ def sketches(documents: DataFrame) -> DataFrame:
                 names = [b" ".join(w) or b"\0" + (text or "").encode() for w, text in zip(found, part["text"])]
                 sets = [np.unique(shingle_hashes(word_hashes(w), SHINGLE), return_counts=True) for w in found]
                 keys: list[np.ndarray] = [np.zeros(0, np.int64)] * len(part)
+                bits = keys.copy()
                 full = [k for k, s in enumerate(sets) if len(s[0])]
                 if full:
                     registers = prob_minhash([(sets[k][0], 1 + np.log(sets[k][1])) for k in full], BANDS * ROWS)
                     band = np.broadcast_to(salt, (len(full), BANDS))
                     for row in range(ROWS):
                         band = scramble(band * _STEP + registers[:, row::ROWS])
-                    for k, own in zip(full, band.view(np.int64)):
-                        keys[k] = own
+                    packed = np.packbits((scramble(registers) & np.uint64(1)).astype(bool), axis=1)
+                    packed = np.pad(packed, ((0, 0), (0, -packed.shape[1] % 8))).view(np.int64)
+                    for k, own, own_bits in zip(full, band.view(np.int64), packed):
+                        keys[k], bits[k] = own, own_bits
                 yield pd.DataFrame(
                     {
                         "doc_id": part["doc_id"],
                         "digest": [xxhash.xxh3_128_digest(name) for name in names],
                         "size": [len(s[0]) for s in sets],
                         "bands": keys,
+                        "bits": bits,
                     }
                 )
 
-    return documents.select("doc_id", "text").mapInPandas(sketched, "doc_id long, digest binary, size int, bands array<long>")
+    schema = "doc_id long, digest binary, size int, bands array<long>, bits array<long>"
+    return documents.select("doc_id", "text").mapInPandas(sketched, schema)
+
+
+def promising(a: str, b: str, similarity: float) -> Column:
+    """Whether the sketches' bits leave a chance that the texts are alike.
+
+    Texts of the wanted similarity differ in half of the registers that disagree.
+    Five standard deviations more are allowed: one link in three million is lost.
+    """
+    differ, registers = (1 - similarity) / 2, BANDS * ROWS
+    most = differ * registers + 5 * (differ * (1 - differ) * registers) ** 0.5
+    longs = range(-(-registers // 64))
+    different = reduce(Column.__add__, [F.bit_count(F.col(f"{a}.bits")[i].bitwiseXOR(F.col(f"{b}.bits")[i])) for i in longs])
+    sizes = F.least(f"{a}.size", f"{b}.size") >= similarity * F.greatest(f"{a}.size", f"{b}.size")
+    return sizes & (different <= most)
 
 
 def shingle_sets(documents: DataFrame) -> DataFrame:
@@ -161,35 +180,36 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
     read = checkpointed(sketches(documents))
     copies = checkpointed(read.groupBy("digest").agg(F.min("doc_id").alias("doc")))
     firsts = read.join(copies.select(F.col("doc").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    buckets = firsts.select(F.explode("bands").alias("key"), F.col("doc_id").alias("doc"), "size")
+    buckets = firsts.select(F.explode("bands").alias("key"), F.col("doc_id").alias("doc"))
     shared = buckets.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
     waiting = checkpointed(buckets.join(shared, "key", "left_semi"))
-    candidates = checkpointed(waiting.select("doc").distinct())
-    sets = checkpointed(shingle_sets(documents.join(candidates, F.col("doc_id") == F.col("doc"), "left_semi")))
-    labels = candidates.select("doc", F.col("doc").alias("class"))
+    candidates = firsts.join(waiting.select(F.col("doc").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    candidates = checkpointed(candidates.select("doc_id", "size", "bits"))
+    sets = checkpointed(shingle_sets(documents.join(candidates.select("doc_id"), "doc_id", "left_semi")))
+    order = F.xxhash64("doc_id").alias("order")
+    known = candidates.select(F.col("doc_id").alias("doc"), F.struct(order, "doc_id", "size", "bits").alias("me"))
+    labels = known.select("doc", F.col("doc").alias("class"))
 
     tried: list[DataFrame] = []
     leaders = 0  # per bucket; in the first pass each document meets only the foremost leader of all its buckets
     while True:
         members = waiting.join(labels, "doc")
         several = members.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
-        members = checkpointed(members.join(several.select("key"), "key", "left_semi"))
+        members = checkpointed(members.join(several.select("key"), "key", "left_semi").join(known, "doc"))
         if members.isEmpty():
             break
-        me = F.struct(F.xxhash64("doc").alias("order"), "doc", "class", "size")
         if leaders:
-            place = Window.partitionBy("key").orderBy(F.xxhash64("doc"), "doc")
-            ranked = checkpointed(members.withColumn("place", F.row_number().over(place)))
-            lead = ranked.where(F.col("place") <= leaders).select("key", me.alias("lead"))
-            waiting = ranked.where(F.col("place") > leaders).select("key", "doc", "size")
-            met = members.join(lead, "key")
+            place = F.row_number().over(Window.partitionBy("key").orderBy("me.order", "doc"))
+            ranked = checkpointed(members.select("key", "doc", "class", "me", place.alias("place")))
+            lead = ranked.where(F.col("place") <= leaders).select("key", F.col("class").alias("other"), F.col("me").alias("lead"))
+            waiting = ranked.where(F.col("place") > leaders).select("key", "doc")
         else:
-            lead = members.groupBy("key").agg(F.min(me).alias("lead"))
-            met = members.join(lead, "key").groupBy("doc", "class", "size").agg(F.min("lead").alias("lead"))
-        pairs = met.where(F.col("class") != F.col("lead.class")).where(
-            F.least("size", "lead.size") >= similarity * F.greatest("size", "lead.size")
-        )
-        pairs = pairs.select(F.least("doc", "lead.doc").alias("a"), F.greatest("doc", "lead.doc").alias("b")).distinct()
+            lead = members.groupBy("key").agg(F.min(F.struct("me", "class")).alias("first"))
+            lead = lead.select("key", F.col("first.class").alias("other"), F.col("first.me").alias("lead"))
+        met = members.join(lead, "key").where((F.col("class") != F.col("other")) & promising("me", "lead", similarity))
+        if not leaders:
+            met = met.groupBy("doc").agg(F.min("lead").alias("lead"))
+        pairs = met.select(F.least("doc", "lead.doc_id").alias("a"), F.greatest("doc", "lead.doc_id").alias("b")).distinct()
         if tried:
             pairs = pairs.join(reduce(DataFrame.union, tried), ["a", "b"], "left_anti")
         tried.append(checkpointed(pairs))
