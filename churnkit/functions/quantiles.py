@@ -4,17 +4,14 @@
 ``p * (n - 1)`` of the sorted values) exactly, in decimal arithmetic, without
 collecting a column into one task:
 
-1. One aggregate per (group, measure) counts the values and asks an
-   approximate sketch for two values that bracket the wanted ranks.
-2. Each row is classified as below, inside or above its bracket, and rows are
-   counted per distinct value inside the bracket. Map-side combining collapses
-   everything outside to two rows per task, so only the bracket is shuffled.
-3. A cumulative count over the bracket (a few thousand rows per group at any
-   scale) finds the two neighbouring order statistics, which are interpolated.
-
-Groups with at most ``accuracy`` values skip the bracket and are counted whole,
-which is small by construction. If the sketch ever missed its error bound the
-job fails loudly instead of returning a wrong value.
+1. Values are counted per log-scale bucket (a few thousand at most), which
+   shows the buckets that hold the wanted ranks.
+2. Each of those buckets is cut into equal slices, counted in the same way.
+3. Only the values of the slices found are counted one by one, and the two
+   neighbouring order statistics are interpolated.
+
+Every step counts in the tasks first, so only counts are shuffled. The method is
+the same for every size, with or without groups and weights.
 """
 
 from __future__ import annotations
@@ -31,7 +28,8 @@ from pyspark.sql import types as T
 VALUE = T.DecimalType(30, 9)
 # Interpolation weights carry up to four decimals (p itself has at most four).
 FRACTION_SCALE = 4
-DEFAULT_ACCURACY = 20_000
+#: Equal slices of a log-scale bucket.
+SLICES = 4096
 
 
 @dataclass(frozen=True)
@@ -54,7 +52,6 @@ def exact_percentiles(
     df: DataFrame,
     quantiles: Sequence[Quantile],
     group_cols: Sequence[str] = (),
-    accuracy: int = DEFAULT_ACCURACY,
     weight: Column | None = None,
 ) -> DataFrame:
     """Exact interpolated quantiles per group, one column per requested quantile.
@@ -62,75 +59,59 @@ def exact_percentiles(
     Returns one row per group that has at least one non-NULL value in some
     measure; values are ``decimal(38, 13)`` (NULL where a measure has no
     values). Without ``group_cols`` the result always has exactly one row.
-
-    ``weight`` gives each row a multiplicity (for pre-aggregated histograms of
-    value counts); see ``_weighted_exact_percentiles`` for how those are located.
+    ``weight`` gives each row a multiplicity, for histograms of value counts.
     """
     groups = list(group_cols)
-    if weight is not None:
-        return _weighted_exact_percentiles(df, quantiles, groups, weight)
-    margin = Decimal(4) / Decimal(accuracy)
-
+    weight = F.lit(1) if weight is None else weight
     entries = F.array(
         *[
-            F.struct(F.lit(i).alias("q_id"), q.value.cast(VALUE).alias("v"), F.lit(1).cast("long").alias("w"))
+            F.struct(F.lit(i).alias("q_id"), q.value.cast(VALUE).alias("v"), weight.cast("long").alias("w"))
             for i, q in enumerate(quantiles)
         ]
     )
-    long = df.select(*groups, F.inline(entries)).where(F.col("v").isNotNull())
-
-    # Bracket probabilities: two per requested quantile, in q_id order.
-    bracket_ps: list[float] = []
-    for q in quantiles:
-        bracket_ps.append(float(max(Decimal(0), Decimal(q.p) - margin)))
-        bracket_ps.append(float(min(Decimal(1), Decimal(q.p) + margin)))
+    # Rows that can't matter are dropped before anything else; equal values are counted in each task.
+    key = [*groups, "q_id"]
+    rows = df.select(*groups, F.inline(entries)).where(F.col("v").isNotNull() & (F.col("w") > 0))
+    rows = rows.withColumn("part", _log_bucket(F.col("v")))
     p_units = F.element_at(F.array(*[F.lit(_p_units(q.p)) for q in quantiles]), F.col("q_id") + 1)
+    parts = _counted(rows, key)
+    totals = parts.groupBy(*key).agg(F.sum("c").alias("n")).select(*key, *_positions(F.col("n"), p_units))
+    chosen = _holding(_matched(parts, totals, key).withColumn("start", F.lit(0).cast("long")), key)
 
-    stats = (
-        long.groupBy(*groups, "q_id")
-        .agg(
-            F.sum("w").alias("n"),
-            F.percentile_approx("v", bracket_ps, accuracy).alias("_bracket"),
-        )
-        .withColumn("_pos_units", p_units.cast("long") * (F.col("n") - 1))
-        .withColumn("lo", F.expr(f"_pos_units div {10**FRACTION_SCALE}"))
-        .withColumn("_rem", F.col("_pos_units") - F.col("lo") * 10**FRACTION_SCALE)
-        .withColumn("hi", F.col("lo") + F.when(F.col("_rem") > 0, 1).otherwise(0))
-        .withColumn(
-            "frac",
-            (F.col("_rem").cast(T.DecimalType(10, 0)) / 10**FRACTION_SCALE).cast(
-                T.DecimalType(5, FRACTION_SCALE)
-            ),
-        )
-        .withColumn("small", F.col("n") <= accuracy)
-        .withColumn("a", F.element_at("_bracket", F.col("q_id") * 2 + 1))
-        .withColumn("b", F.element_at("_bracket", F.col("q_id") * 2 + 2))
-        .select(*groups, "q_id", "lo", "hi", "frac", "small", "a", "b")
-    )
+    inside = _matched(rows, chosen.drop("c"), [*key, "part"])
+    width = F.nullif(F.col("high") - F.col("low"), F.lit(0).cast(VALUE)).cast("double")
+    piece = F.coalesce(F.floor((F.col("v") - F.col("low")).cast("double") / width * SLICES), F.lit(0))
+    at = ["lo", "hi", "frac", "start"]
+    sliced = inside.select(*key, "v", "w", *at, F.struct("part", piece.alias("slice")).alias("part"))
+    chosen = _holding(_counted(sliced, [*key, *at]), [*key], by=["part.part"])
+
+    values = _matched(sliced.drop(*at), chosen.drop("c", "low", "high"), [*key, "part"])
+    values = values.groupBy(*key, "part", *at, "v").agg(F.sum("w").alias("c"))
+    within = Window.partitionBy(*key, "part").orderBy("v").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = values.withColumn("start", F.col("start") + F.coalesce(F.sum("c").over(within), F.lit(0)))
+    return _interpolated(ranked, quantiles, groups, _holds("lo"), _holds("hi"), "v")
+
+
+def _counted(rows: DataFrame, key: list[str]) -> DataFrame:
+    """Weight, smallest and largest value of each part."""
+    return rows.groupBy(*key, "part").agg(F.sum("w").alias("c"), F.min("v").alias("low"), F.max("v").alias("high"))
+
+
+def _holds(rank: str) -> Column:
+    """Whether the rank lies among the ``c`` values from position ``start`` on."""
+    return (F.col("start") <= F.col(rank)) & (F.col(rank) < F.col("start") + F.col("c"))
+
+
+def _holding(parts: DataFrame, key: list[str], by: Sequence[str] = ()) -> DataFrame:
+    """The parts that hold a wanted rank, with the position at which each starts."""
+    before = Window.partitionBy(*key, *by).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    placed = parts.withColumn("start", F.col("start") + F.coalesce(F.sum("c").over(before), F.lit(0)))
+    return placed.where(_holds("lo") | _holds("hi"))
 
-    side = (
-        F.when(F.col("small"), 0)
-        .when(F.col("v") < F.col("a"), -1)
-        .when(F.col("v") > F.col("b"), 1)
-        .otherwise(0)
-    )
-    counted = (
-        long.join(stats, [*groups, "q_id"])
-        .withColumn("side", side)
-        .withColumn("v_in", F.when(F.col("side") == 0, F.col("v")))
-        .groupBy(*groups, "q_id", "lo", "hi", "frac", "side", "v_in")
-        .agg(F.sum("w").alias("c"))
-    )
-    w = (
-        Window.partitionBy(*groups, "q_id")
-        .orderBy("side", "v_in")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    located = counted.withColumn("before", F.coalesce(F.sum("c").over(w), F.lit(0)))
-    covers_lo = (F.col("before") <= F.col("lo")) & (F.col("lo") < F.col("before") + F.col("c"))
-    covers_hi = (F.col("before") <= F.col("hi")) & (F.col("hi") < F.col("before") + F.col("c"))
-    missed = (covers_lo | covers_hi) & (F.col("side") != 0)
-    return _interpolated(located, quantiles, groups, covers_lo, covers_hi, "v_in", missed)
+
+def _matched(rows: DataFrame, small: DataFrame, key: list[str]) -> DataFrame:
+    """Rows joined with a table of a few rows per group, sent to every task where there are no groups."""
+    return rows.join(F.broadcast(small) if set(key) <= {"q_id", "part"} else small, key)
 
 
 def _interpolated(
@@ -140,7 +121,6 @@ def _interpolated(
     at_lo: Column,
     at_hi: Column,
     value_col: str,
-    missed: Column | None = None,
 ) -> DataFrame:
     """One aggregate picking both neighbours of every quantile and interpolating.
 
@@ -154,11 +134,6 @@ def _interpolated(
         v_hi = F.max(F.when(mine & at_hi, F.col(value_col)))
         frac = F.max(F.when(mine, F.col("frac")))
         value = v_lo + frac * (v_hi - v_lo)
-        if missed is not None:
-            value = F.when(
-                F.max(F.when(mine & missed, 1)).isNotNull(),
-                F.raise_error(F.lit("percentile bracket missed its rank bound; raise accuracy")),
-            ).otherwise(value)
         aggs.append(value.cast(T.DecimalType(38, 13)).alias(q.name))
     return located.groupBy(*groups).agg(*aggs) if groups else located.agg(*aggs)
 
@@ -179,48 +154,6 @@ def _positions(n: Column, p_units: Column) -> list[Column]:
     return [lo.alias("lo"), hi.alias("hi"), frac.alias("frac")]
 
 
-def _weighted_exact_percentiles(
-    df: DataFrame, quantiles: Sequence[Quantile], groups: list[str], weight: Column
-) -> DataFrame:
-    """Exact quantiles of weighted rows (value, count), located in two levels.
-
-    First the weight per log-scale bucket (at most a few thousand buckets per
-    group) gives the buckets that hold the two wanted ranks; then only the rows
-    of those buckets are counted per distinct value. Both windows are bounded
-    by the bucket count and the value resolution, never by the row count.
-    """
-    entries = F.array(
-        *[
-            F.struct(F.lit(i).alias("q_id"), q.value.cast(VALUE).alias("v"), weight.cast("long").alias("w"))
-            for i, q in enumerate(quantiles)
-        ]
-    )
-    long = (
-        df.select(*groups, F.inline(entries))
-        .where(F.col("v").isNotNull() & (F.col("w") > 0))
-        .withColumn("k", _log_bucket(F.col("v")))
-    )
-    p_units = F.element_at(F.array(*[F.lit(_p_units(q.p)) for q in quantiles]), F.col("q_id") + 1)
-    buckets = long.groupBy(*groups, "q_id", "k").agg(F.sum("w").alias("c"))
-    key = [*groups, "q_id"]
-    totals = buckets.groupBy(*key).agg(F.sum("c").alias("n")).select(*key, *_positions(F.col("n"), p_units))
-    cum = Window.partitionBy(*key).orderBy("k").rowsBetween(Window.unboundedPreceding, -1)
-    located = buckets.join(totals, key).withColumn("before", F.coalesce(F.sum("c").over(cum), F.lit(0)))
-    holds_lo = (F.col("before") <= F.col("lo")) & (F.col("lo") < F.col("before") + F.col("c"))
-    holds_hi = (F.col("before") <= F.col("hi")) & (F.col("hi") < F.col("before") + F.col("c"))
-    chosen = located.where(holds_lo | holds_hi).select(*key, "k", "before", "lo", "hi", "frac")
-    values = (
-        long.join(chosen, [*key, "k"])
-        .groupBy(*key, "k", "before", "lo", "hi", "frac", "v")
-        .agg(F.sum("w").alias("c"))
-    )
-    within = Window.partitionBy(*key, "k").orderBy("v").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = values.withColumn("start", F.col("before") + F.coalesce(F.sum("c").over(within), F.lit(0)))
-    at_lo = (F.col("start") <= F.col("lo")) & (F.col("lo") < F.col("start") + F.col("c"))
-    at_hi = (F.col("start") <= F.col("hi")) & (F.col("hi") < F.col("start") + F.col("c"))
-    return _interpolated(ranked, quantiles, groups, at_lo, at_hi, "v")
-
-
 def approx_percentiles(
     df: DataFrame,
     quantiles: Sequence[Quantile],

@@ -42,6 +42,13 @@ def _pinned_layout(df: DataFrame, sort_key: Sequence[Column], num_partitions: in
     )
 
 
+def _join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner join in which null keys match each other; the columns of ``on`` come once."""
+    renamed = right.withColumnsRenamed({c: f"_on_{c}" for c in on})
+    same = [F.col(c).eqNullSafe(F.col(f"_on_{c}")) for c in on]
+    return left.join(renamed, same).drop(*[f"_on_{c}" for c in on])
+
+
 def row_numbers(
     df: DataFrame,
     order: Sequence[Column],
@@ -67,7 +74,7 @@ def row_numbers(
     # One row per (partition, group present in it): bounded by partitions plus groups.
     if not keys:
         offsets = F.broadcast(offsets)
-    joined = tagged.join(offsets, ["_pid", *keys])
+    joined = _join_null_safe(tagged, offsets, ["_pid", *keys])
     return joined.withColumn(
         out, (F.col("_offset") + F.col("_idx") - F.col("_first") + 1).cast("long")
     ).drop("_rid", "_pid", "_idx", "_offset", "_first")
@@ -102,7 +109,7 @@ def global_and_group_row_numbers(
     offsets = F.broadcast(group_offsets.join(part_offsets, "_pid"))
     in_part = Window.partitionBy("_pid", group).orderBy("_idx")
     return (
-        tagged.join(offsets, ["_pid", group])
+        _join_null_safe(tagged, offsets, ["_pid", group])
         .withColumn(global_out, (F.col("_goff") + F.col("_idx") + 1).cast("long"))
         .withColumn(group_out, (F.col("_soff") + F.row_number().over(in_part)).cast("long"))
         .drop("_rid", "_pid", "_idx", "_goff", "_soff")

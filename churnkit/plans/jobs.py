@@ -276,28 +276,28 @@ def latency_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_layer_build(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the clean layer and quarantine to a new run folder; rows per table and outcome."""
-    target = sinks.run_folder(spark, "clean")
+    """Store the clean layer and its quarantine; rows per table and outcome."""
+    target = f"{sinks.warehouse_location(spark)}/clean"
     stored = sinks.build_clean_layer(_wh(spark, folder).raw, target)
     return sinks.clean_layer_outcomes(stored)
 
 
 def materialize_layer(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the three derived tables in a new run folder; rows of each stored table."""
+    """Store the three derived tables anew; rows of each stored table."""
     wh = RetentionWarehouse.open(spark, folder, pin_layers=False)
-    stored = refresh.store_derived_tables(wh, sinks.run_folder(spark, "derived"))
+    stored = refresh.store_derived_tables(wh, sinks.warehouse_location(spark))
     return refresh.row_counts(stored, "table_name")
 
 
 def warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole batch job into a new run folder; rows per stored table and report."""
+    """The whole batch job into the stored warehouse; rows per stored table and report."""
     wh = RetentionWarehouse.open(spark, folder, pin_layers=False)
-    return refresh.refresh_warehouse(spark, wh.raw, sinks.run_folder(spark, "refresh"))
+    return refresh.refresh_warehouse(spark, wh.raw, sinks.warehouse_location(spark))
 
 
 def clustered_write(spark: SparkSession, folder: str) -> DataFrame:
     """revenue_at_risk stored for lookups by segment, action, rank and user; read back."""
-    return sinks.clustered_write(_wh(spark, folder).risk, sinks.run_folder(spark, "clustered"))
+    return sinks.clustered_write(_wh(spark, folder).risk, f"{sinks.warehouse_location(spark)}/revenue_at_risk_lookup")
 
 
 def register_views(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Storage of the warehouse: clean layer, derived tables, lookup layout, views, exports.
 
 Every write is a full refresh that never appends and never deletes: a table
-is stored as versions (``<table>/version=<sortable id>``) and readers take the
+is stored as versions that are recorded when complete, and readers take the
 newest one, so a new version replaces the earlier content completely, a run
 stopped at any point and started again ends in the same state, and nothing a
 caller pointed at is ever removed. Derived layers are written and read back
@@ -11,7 +11,6 @@ one starts from stored Parquet instead of a long lineage.
 
 from __future__ import annotations
 
-import datetime
 import os
 import uuid
 from collections.abc import Sequence
@@ -23,8 +22,9 @@ from pyspark.sql import types as T
 from churnkit import schemas
 from churnkit.operators import keys
 from churnkit.operators.risk import REVENUE_AT_RISK_COLUMNS
-from churnkit.session import checkpoint_dir
+from churnkit.session import CHECKPOINT_CONF, checkpoint_dir
 from churnkit.sources.inputs import POSITION, load_table
+from churnkit.storage import record, records
 
 CRLF = "\r\n"
 
@@ -34,17 +34,17 @@ def run_folder(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/churnkit-{label}/{uuid.uuid4().hex}"
 
 
-def warehouse_location(spark: SparkSession) -> str:
-    """The folder holding the stored warehouse tables, in the shared checkpoint location."""
-    return f"{checkpoint_dir(spark).rstrip('/')}/churnkit-warehouse"
-
+WAREHOUSE_CONF = "spark.churnkit.warehouse"
 
-VERSION = "version"
 
+def warehouse_location(spark: SparkSession) -> str:
+    """The folder of the stored tables, the same for every application.
 
-def new_version() -> str:
-    """A version id that sorts by creation time (and never parses as a number)."""
-    return "v" + datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%d%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
+    ``spark.churnkit.warehouse`` names it; otherwise it lies in the shared folder
+    that ``spark.checkpoint.dir`` names.
+    """
+    shared = spark.conf.get(CHECKPOINT_CONF, None) or checkpoint_dir(spark)
+    return spark.conf.get(WAREHOUSE_CONF, None) or f"{shared.rstrip('/')}/churnkit-warehouse"
 
 
 def write_table(
@@ -53,25 +53,36 @@ def write_table(
     partition_by: Sequence[str] = (),
     options: dict[str, str] | None = None,
 ) -> DataFrame:
-    """Store ``df`` as a new version of the Parquet table at ``path``; return the stored rows."""
-    target = f"{path.rstrip('/')}/{VERSION}={new_version()}"
+    """Store ``df`` as the current version of the Parquet table at ``path``; return the stored rows.
+
+    The version counts once it is recorded, after the write.
+    """
+    path = path.rstrip("/")
+    spark = df.sparkSession
+    target = f"{path}/version-{uuid.uuid4().hex}"
     writer = df.write.mode("errorifexists").options(**(options or {}))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
-    return df.sparkSession.read.parquet(target)
+    record(spark, path, [("version", 1 + max((r["number"] for r in records(spark, path)), default=0), target)])
+    return spark.read.parquet(target)
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """The newest stored version of the table at ``path``."""
-    versions = spark.read.parquet(path).select(VERSION).distinct()
-    latest = versions.agg(F.max(VERSION)).collect()[0][0]
-    return spark.read.parquet(f"{path.rstrip('/')}/{VERSION}={latest}")
+    """The newest complete version of the table at ``path``."""
+    versions = records(spark, path.rstrip("/"))
+    if not versions:
+        raise FileNotFoundError(f"no table was stored at {path}")
+    return spark.read.parquet(max(versions, key=lambda r: (r["number"], r["path"]))["path"])
 
 
 # Clean layer -------------------------------------------------------------------
 
 
+#: Rejected rows keep their microseconds and nulls.
+ROW_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "ignoreNullFields": "false"}
+
+
 def build_clean_layer(raw: dict[str, DataFrame], target: str) -> dict[str, DataFrame]:
     """Write the key-enforced inputs and one quarantine table of rejected rows.
 
@@ -87,7 +98,7 @@ def build_clean_layer(raw: dict[str, DataFrame], target: str) -> dict[str, DataF
             "table_name",
             "reason",
             F.col(key).alias("key_value"),
-            F.to_json(F.struct(*schema.fieldNames())).alias("row_json"),
+            F.to_json(F.struct(*schema.fieldNames()), ROW_JSON).alias("row_json"),
         )
         quarantine = rejected if quarantine is None else quarantine.unionByName(rejected)
     stored["quarantine"] = write_table(quarantine, os.path.join(target, "quarantine"))

@@ -61,7 +61,8 @@ class RetentionWarehouse:
         """The same warehouse seen ``days_back`` days before the snapshot date.
 
         Orders and events dated after the cut-off are left out, so every
-        feature, bound and score is computed as it would have been then.
+        feature, bound and score is computed as it would have been then. Undated
+        rows stay, as they count without a cut-off too.
         """
         cutoff = self.snapshot.select(F.date_sub("snapshot_date", days_back).alias("_cutoff"))
         raw = dict(self.raw)
@@ -69,7 +70,7 @@ class RetentionWarehouse:
             raw[name] = (
                 raw[name]
                 .crossJoin(F.broadcast(cutoff))
-                .where(F.col(ts).cast("date") <= F.col("_cutoff"))
+                .where(F.coalesce(F.col(ts).cast("date") <= F.col("_cutoff"), F.lit(True)))
                 .drop("_cutoff")
             )
         return RetentionWarehouse(self.spark, raw, self.cfg, self.pin_layers, self.enforced)
@@ -131,7 +132,7 @@ class RetentionWarehouse:
 
     @cached_property
     def bounds(self) -> DataFrame:
-        return scoring.exact_bounds(self.features, self.cfg)
+        return self._pin(scoring.exact_bounds(self.features, self.cfg))
 
     @cached_property
     def scored(self) -> DataFrame:

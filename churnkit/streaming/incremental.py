@@ -1,17 +1,12 @@
 """Incremental upkeep of engagement, order RFM and query-log metrics over feeds.
 
-Each feed is a Structured Streaming source read in arrival order. Re-deliveries
-repeat a key shortly after the original, possibly in a later micro-batch, so
-keys are de-duplicated by a stateful operator whose memory is bounded by an
-*arrival-time* watermark: a key is remembered for ``horizon`` after it arrived.
-An event-time watermark would be wrong here: a few rows carry timestamps days in
-the future and would push the watermark past legitimate late rows.
-
-Every micro-batch is reduced to partial aggregates and written under
-``batch_id=<n>/attempt=<id>``; a batch replayed after a failure writes a new
-attempt with the same rows, and readers take one attempt per batch. Together
-with the checkpointed offsets and de-duplication state this counts every key
-exactly once across stops and restarts, and nothing is ever deleted. The current
+Each feed is a Structured Streaming source. Re-deliveries repeat a key, possibly
+much later. The keys of every micro-batch are stored with their day, and later
+batches drop rows whose key is there, so a key counts once however long the
+feed was down, and nothing is kept in memory.
+
+A micro-batch's keys and partial aggregates count once they are recorded. With
+the checkpointed offsets this holds across stops, and nothing is ever deleted. The current
 result is a roll-up of the partials; all partial measures are decomposable
 (counts, exact decimal sums, min/max, per-session rows for distinct sessions,
 per-value counts for exact percentiles).
@@ -19,12 +14,11 @@ per-value counts for exact percentiles).
 
 from __future__ import annotations
 
-import os
+import datetime
 import uuid
 from collections.abc import Callable
 from decimal import Decimal
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,9 +27,13 @@ from churnkit import schemas
 from churnkit.config import DEFAULT_CONFIG, RetentionConfig
 from churnkit.functions.numeric import EXACT_DOUBLE
 from churnkit.functions.quantiles import Quantile, exact_percentiles
+from churnkit.storage import record, records, write_part
+
+FILES_PER_BATCH = 1000
+UNDATED = datetime.date(1900, 1, 1)
 
 
-def read_feed(spark: SparkSession, landing: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
+def read_feed(spark: SparkSession, landing: str, schema: T.StructType, files_per_batch: int) -> DataFrame:
     """A streaming scan of Parquet files dropped into ``landing``, oldest first."""
     return (
         spark.readStream.schema(schema)
@@ -45,31 +43,42 @@ def read_feed(spark: SparkSession, landing: str, schema: T.StructType, files_per
     )
 
 
-def deduplicated(feed: DataFrame, key: str, horizon: str) -> DataFrame:
-    """Rows of ``feed`` whose ``key`` was not seen within ``horizon`` of arrival."""
-    return (
-        feed.where(F.col(key).isNotNull())
-        .withColumn("_arrived_at", F.current_timestamp())
-        .withWatermark("_arrived_at", horizon)
-        .dropDuplicatesWithinWatermark([key])
-        .drop("_arrived_at")
-    )
+def new_rows(batch: DataFrame, key: str, time: str, output: str, number: int) -> DataFrame:
+    """The batch's rows whose key no earlier batch had, each once, with their ``_day``.
+
+    Repeats are exact copies and so share their day: only keys stored for the
+    batch's own days are read. Undated rows share a day of their own.
+    """
+    spark = batch.sparkSession
+    dated = batch.where(F.col(key).isNotNull()).withColumn("_day", F.coalesce(F.col(time).cast("date"), F.lit(UNDATED)))
+    rows = dated.dropDuplicates([key])
+    earlier = [r["path"] for r in records(spark, output) if r["kind"] == "keys" and r["number"] < number]
+    if not earlier:
+        return rows
+    days = [r["_day"] for r in dated.select("_day").distinct().collect()]  # as many as the calendar has
+    return rows.join(spark.read.parquet(*earlier).where(F.col("_day").isin(days)), ["_day", key], "left_anti")
 
 
 def run_partials(
-    stream: DataFrame,
-    partial: Callable[[DataFrame], DataFrame],
-    output: str,
-    checkpoint: str,
+    feed: DataFrame, key: str, time: str, partial: Callable[[DataFrame], DataFrame], output: str, checkpoint: str
 ) -> None:
-    """Process everything available now, writing ``partial(batch)`` per micro-batch."""
+    """Process everything available now, storing the keys and ``partial(rows)`` of each micro-batch.
+
+    Both count from the moment they are recorded together. A batch that is
+    repeated after a stop stores the same rows again under its number.
+    """
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        target = os.path.join(output, f"batch_id={batch_id}", f"attempt={_attempt_id()}")
-        partial(batch).write.mode("errorifexists").parquet(target)
+    def write(batch: DataFrame, number: int) -> None:
+        rows = new_rows(batch, key, time, output, number)
+        entries = []
+        for kind, part in (("batch", partial(rows)), ("keys", rows.select("_day", key).sortWithinPartitions("_day"))):
+            path = f"{output}/{kind}-{uuid.uuid4().hex}"
+            part.write.parquet(path)
+            entries.append((kind, number, path))
+        record(batch.sparkSession, output, entries)
 
     query = (
-        stream.writeStream.foreachBatch(write)
+        feed.writeStream.foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -95,74 +104,35 @@ ROLLUPS: dict[str, tuple[list[str], list[tuple[str, str]]]] = {
 }
 
 
-def _attempt_id() -> str:
-    return "a" + uuid.uuid4().hex
-
-
-def _one_attempt(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of the newest attempt per ``keys`` (replays of a batch hold the same rows)."""
-    chosen = df.select(*keys, "attempt").distinct().groupBy(*keys).agg(F.max("attempt").alias("attempt"))
-    return df.join(chosen, [*keys, "attempt"], "left_semi").drop("attempt")
-
-
-def _batches(spark: SparkSession, output: str) -> DataFrame:
-    return _one_attempt(spark.read.parquet(output), ["batch_id"])
-
-
 def _rollup(df: DataFrame, kind: str) -> DataFrame:
     keys, measures = ROLLUPS[kind]
     fns = {"sum": F.sum, "min": F.min, "max": F.max}
     return df.groupBy(*keys).agg(*[fns[fn](col).alias(col) for col, fn in measures])
 
 
-def _base_folder(output: str) -> str:
-    return output.rstrip("/") + "_compacted"
-
-
-def _latest_base(spark: SparkSession, output: str) -> int | None:
-    try:
-        bases = spark.read.parquet(_base_folder(output))
-    except AnalysisException:
-        return None
-    row = bases.agg(F.max("upto").alias("n")).collect()[0]
-    return row["n"]
-
-
-def _base(spark: SparkSession, output: str, upto: int) -> DataFrame:
-    stored = spark.read.parquet(_base_folder(output)).where(F.col("upto") == upto)
-    return _one_attempt(stored, ["upto"]).drop("upto")
+def _current(spark: SparkSession, output: str) -> tuple[list[str], int]:
+    """Paths of the newest compacted base and of one copy of each later batch, and the last batch's number."""
+    known = records(spark, output)
+    bases = {r["number"]: r["path"] for r in known if r["kind"] == "base"}
+    upto = max(bases, default=-1)
+    batches = {r["number"]: r["path"] for r in known if r["kind"] == "batch" and r["number"] > upto}
+    return ([bases[upto]] if bases else []) + list(batches.values()), max([upto, *batches])
 
 
 def read_partials(spark: SparkSession, output: str) -> DataFrame:
-    """All partials so far: the newest compacted base plus the batches written after it."""
-    batches = _batches(spark, output)
-    upto = _latest_base(spark, output)
-    if upto is None:
-        return batches.drop("batch_id")
-    return _base(spark, output, upto).unionByName(batches.where(F.col("batch_id") > upto).drop("batch_id"))
+    """All partials so far."""
+    return spark.read.parquet(*_current(spark, output)[0])
 
 
 def compact_partials(spark: SparkSession, output: str, kind: str) -> int:
-    """Roll every finished batch into one base folder; returns the last batch it covers.
+    """Roll every finished batch into one base; returns the last batch it covers.
 
-    Readers switch to the new base once it is complete; later batches keep
-    landing beside it. Earlier folders are left in place and simply skipped.
+    Readers switch to the base once it is recorded; later batches keep landing
+    beside it. Earlier parts are left in place and simply skipped.
     """
-    batches = _batches(spark, output)
-    upto = batches.agg(F.max("batch_id").alias("n")).collect()[0]["n"]
-    # Only batches up to ``upto`` are folded in; newer ones stay separate.
-    previous = _latest_base(spark, output)
-    if previous is not None and previous >= upto:
-        return previous
-    parts = batches.where(F.col("batch_id") <= upto)
-    if previous is not None:
-        parts = _base(spark, output, previous).unionByName(parts.where(F.col("batch_id") > previous).drop("batch_id"))
-    else:
-        parts = parts.drop("batch_id")
-    covered = _rollup(parts, kind)
-    covered.write.mode("errorifexists").parquet(
-        os.path.join(_base_folder(output), f"upto={upto}", f"attempt={_attempt_id()}")
-    )
+    paths, upto = _current(spark, output)
+    if len(paths) > 1:
+        write_part(_rollup(spark.read.parquet(*paths), kind), output, "base", upto)
     return upto
 
 
@@ -182,11 +152,11 @@ def engagement_partials(batch: DataFrame, cfg: RetentionConfig = DEFAULT_CONFIG)
 
 
 def update_engagement(
-    spark: SparkSession, landing: str, output: str, checkpoint: str, horizon: str = "3 days"
+    spark: SparkSession, landing: str, output: str, checkpoint: str, files_per_batch: int = FILES_PER_BATCH
 ) -> None:
     """Fold newly landed events into the engagement partials."""
-    feed = deduplicated(read_feed(spark, landing, schemas.EVENTS), "event_id", horizon)
-    run_partials(feed, engagement_partials, output, checkpoint)
+    feed = read_feed(spark, landing, schemas.EVENTS, files_per_batch)
+    run_partials(feed, "event_id", "event_ts", engagement_partials, output, checkpoint)
 
 
 def current_engagement(spark: SparkSession, output: str) -> DataFrame:
@@ -206,44 +176,34 @@ def current_engagement(spark: SparkSession, output: str) -> DataFrame:
 # Order RFM -----------------------------------------------------------------------
 
 
-def order_partials(users: DataFrame, cfg: RetentionConfig = DEFAULT_CONFIG) -> Callable[[DataFrame], DataFrame]:
-    """Per-user partial RFM of a batch of qualifying orders of known users."""
-    known = users.select("user_id")
-
-    def partial(batch: DataFrame) -> DataFrame:
-        day = F.col("created_at").cast("date")
-        return (
-            batch.where(F.col("status").isin(*cfg.qualifying_statuses))
-            .join(known, "user_id", "left_semi")
-            .groupBy("user_id")
-            .agg(
-                F.count("*").alias("orders"),
-                F.sum("net_amount").alias("revenue"),
-                F.count("net_amount").alias("priced"),
-                F.min(day).alias("first_order_date"),
-                F.max(day).alias("last_order_date"),
-            )
-        )
-
-    return partial
+def order_partials(batch: DataFrame, cfg: RetentionConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per-user partial RFM of a batch's qualifying orders, whether the user is known yet or not."""
+    day = F.col("created_at").cast("date")
+    return batch.where(F.col("status").isin(*cfg.qualifying_statuses)).groupBy("user_id").agg(
+        F.count("*").alias("orders"),
+        F.sum("net_amount").alias("revenue"),
+        F.count("net_amount").alias("priced"),
+        F.min(day).alias("first_order_date"),
+        F.max(day).alias("last_order_date"),
+    )
 
 
 def update_order_rfm(
     spark: SparkSession,
     landing: str,
-    users: DataFrame,
     output: str,
     checkpoint: str,
-    horizon: str = "9 days",
+    files_per_batch: int = FILES_PER_BATCH,
     cfg: RetentionConfig = DEFAULT_CONFIG,
 ) -> None:
-    """Fold newly landed orders (de-duplicated by order_id) into the RFM partials."""
-    feed = deduplicated(read_feed(spark, landing, schemas.ORDERS), "order_id", horizon)
-    run_partials(feed, order_partials(users, cfg), output, checkpoint)
+    """Fold newly landed orders into the RFM partials."""
+    feed = read_feed(spark, landing, schemas.ORDERS, files_per_batch)
+    run_partials(feed, "order_id", "created_at", lambda rows: order_partials(rows, cfg), output, checkpoint)
 
 
-def current_order_rfm(spark: SparkSession, output: str) -> DataFrame:
-    p = read_partials(spark, output)
+def current_order_rfm(spark: SparkSession, output: str, users: DataFrame) -> DataFrame:
+    """RFM of the users in ``users``, orders from before their registration included."""
+    p = read_partials(spark, output).join(users.select("user_id").distinct(), "user_id", "left_semi")
     return p.groupBy("user_id").agg(
         F.sum("orders").alias("frequency"),
         F.sum("revenue").cast(schemas.MONEY).alias("total_revenue"),
@@ -264,10 +224,10 @@ def log_partials(batch: DataFrame) -> DataFrame:
 
 
 def update_log_metrics(
-    spark: SparkSession, landing: str, output: str, checkpoint: str, horizon: str = "2 days"
+    spark: SparkSession, landing: str, output: str, checkpoint: str, files_per_batch: int = FILES_PER_BATCH
 ) -> None:
-    feed = deduplicated(read_feed(spark, landing, schemas.QUERY_LOG), "query_id", horizon)
-    run_partials(feed, log_partials, output, checkpoint)
+    feed = read_feed(spark, landing, schemas.QUERY_LOG, files_per_batch)
+    run_partials(feed, "query_id", "ts", log_partials, output, checkpoint)
 
 
 def current_log_metrics(spark: SparkSession, output: str) -> DataFrame:

@@ -24,7 +24,7 @@ def brute_percentile(values, p: Fraction):
     return Fraction(v[lo]) + (h - lo) * (Fraction(v[hi]) - Fraction(v[lo]))
 
 
-def test_exact_percentiles_match_brute_force_with_and_without_bracket(spark):
+def test_exact_percentiles_match_brute_force(spark):
     rng = random.Random(7)
     rows = []
     for g in ("a", "b", "c"):
@@ -35,12 +35,12 @@ def test_exact_percentiles_match_brute_force_with_and_without_bracket(spark):
     rows.append(("b", None))
     df = spark.createDataFrame(rows, "g string, v decimal(18,2)")
     qs = [Quantile("p50", F.col("v"), D("0.5")), Quantile("p95", F.col("v"), D("0.95")), Quantile("p99", F.col("v"), D("0.99"))]
-    for accuracy in (100, 20000):  # 100 forces the sketch bracket on the big group
-        got = {r["g"]: r for r in exact_percentiles(df, qs, ["g"], accuracy=accuracy).collect()}
+    for partitions in (1, 7):
+        got = {r["g"]: r for r in exact_percentiles(df.repartition(partitions), qs, ["g"]).collect()}
         for g in ("a", "b", "c"):
             vals = [Fraction(str(v)) for gg, v in rows if gg == g and v is not None]
             for name, p in (("p50", Fraction(1, 2)), ("p95", Fraction(95, 100)), ("p99", Fraction(99, 100))):
-                assert Fraction(str(got[g][name])) == brute_percentile(vals, p), (g, name, accuracy)
+                assert Fraction(str(got[g][name])) == brute_percentile(vals, p), (g, name, partitions)
 
 
 def test_global_percentile_of_empty_input_is_one_null_row(spark):
@@ -102,3 +102,12 @@ def test_weighted_percentiles_equal_expanded_rows(spark):
         expanded = [Fraction(str(v)) for (gg, v, c) in rows if gg == g for _ in range(c)]
         for name, p in (("p50", Fraction(1, 2)), ("p95", Fraction(95, 100))):
             assert Fraction(str(got[g][name])) == brute_percentile(expanded, p), (g, name)
+
+
+def test_rows_of_a_null_group_are_numbered_too(spark):
+    from churnkit.functions.ranking import global_and_group_row_numbers, row_numbers
+
+    df = spark.createDataFrame([(1, "a"), (2, None), (3, None)], "id int, g string")
+    assert sorted(r["n"] for r in row_numbers(df, [F.col("id")], "n", ["g"]).collect()) == [1, 1, 2]
+    both = global_and_group_row_numbers(df, [F.col("id")], "n", "g", "k").collect()
+    assert sorted((r["n"], r["k"]) for r in both) == [(1, 1), (2, 1), (3, 2)]

@@ -48,7 +48,7 @@ def test_clustered_layout_prunes_and_sorts(spark, sf_small, tmp_path):
     risk = RetentionWarehouse.open(spark, sf_small).risk
     stored = sinks.clustered_write(risk, str(tmp_path / "risk"), num_partitions=4)
     assert stored.count() == risk.count()
-    version = glob.glob(str(tmp_path / "risk" / "version=*"))[0]
+    version = glob.glob(str(tmp_path / "risk" / "version-*"))[0]
     assert glob.glob(os.path.join(version, "segment=*", "recommended_action=*"))
     text = stored.where(F.col("segment") == "Churned")._jdf.queryExecution().explainString(
         spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")

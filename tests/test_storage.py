@@ -17,7 +17,7 @@ def test_second_refresh_gives_identical_tables(spark, sf_small, tmp_path):
     for name in ("user_features", "churn_scores", "revenue_at_risk"):
         current = sorted(map(tuple, read_table(spark, os.path.join(target, name)).collect()))
         assert current == first_rows[name], name
-        versions = [d for d in os.listdir(os.path.join(target, name)) if d.startswith("version=")]
+        versions = [d for d in os.listdir(os.path.join(target, name)) if d.startswith("version-")]
         assert len(versions) == 2
 
 
@@ -65,3 +65,20 @@ def test_segment_migration_margins(spark, sf_test):
     cutoff = past.snapshot.collect()[0]["snapshot_date"]
     assert cutoff <= wh.snapshot.collect()[0]["snapshot_date"]
     assert past.features.where("last_order_date > '%s'" % cutoff).count() == 0
+
+
+def test_unfinished_versions_are_not_read(spark, tmp_path):
+    from churnkit.plans.sinks import write_table
+
+    path = str(tmp_path / "table")
+    write_table(spark.range(3), path)
+    spark.range(1).write.parquet(path + "/version-zzzz")  # a write that stopped before it was recorded
+    assert read_table(spark, path).count() == 3
+    write_table(spark.range(5), path)
+    assert read_table(spark, path).count() == 5
+
+
+def test_a_cut_off_after_all_rows_changes_no_score(spark, sf_small):
+    wh = RetentionWarehouse.open(spark, sf_small)
+    same = wh.as_of(-3650)
+    assert sorted(map(tuple, same.scores.collect())) == sorted(map(tuple, wh.scores.collect()))

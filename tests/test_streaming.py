@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from decimal import Decimal
 
 from churnkit import schemas
 from churnkit.operators import features as feat
@@ -58,3 +59,30 @@ def test_engagement_stream_equals_batch_after_resume(spark, tmp_path):
     }
     assert got == want
     assert got["U1"][1:3] == (3, 2)  # E2 counted once; sessions s1 and s2
+
+
+def _orders(spark, rows):
+    """Made-up orders for the test: (order_id, user_id, net_amount, day)."""
+    full = [{"order_id": o, "user_id": u, "status": "completed", "net_amount": a, "created_at": ts(d)} for o, u, a, d in rows]
+    return spark.createDataFrame([tuple(r.get(f) for f in schemas.ORDERS.fieldNames()) for r in full], schemas.ORDERS)
+
+
+def test_stopped_writes_and_late_repeats_do_not_count(spark, tmp_path):
+    landing, output, ckpt = (str(tmp_path / n) for n in ("landing", "partials", "checkpoint"))
+    first = [("O1", "U1", Decimal(5), "2024-01-01"), ("O2", "U2", Decimal(7), "2024-01-02")]
+    _orders(spark, first).write.parquet(landing + "/a")
+    incremental.update_order_rfm(spark, landing + "/*", output, ckpt)
+    # A batch and a base whose write stopped half-way: files without a record.
+    stray = spark.read.parquet(*incremental._current(spark, output)[0])
+    stray.write.parquet(output + "/batch-stopped")
+    stray.limit(1).write.parquet(output + "/base-stopped")
+    for name, rows in (("b", [("O3", "U1", Decimal(1), "2024-01-03")]), ("c", [first[0], ("O4", "U3", Decimal(2), "2024-01-04")])):
+        _orders(spark, rows).write.parquet(f"{landing}/{name}")
+        incremental.update_order_rfm(spark, landing + "/*", output, ckpt)
+        incremental.compact_partials(spark, output, "orders")
+    current = lambda *users: {
+        r["user_id"]: (r["frequency"], r["total_revenue"])
+        for r in incremental.current_order_rfm(spark, output, spark.createDataFrame([(u,) for u in users], "user_id string")).collect()
+    }
+    assert current("U1", "U2") == {"U1": (2, Decimal(6)), "U2": (1, Decimal(7))}
+    assert current("U3") == {"U3": (1, Decimal(2))}  # registered after the first order
