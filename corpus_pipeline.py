@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 from churnkit.llm import decontamination, language_id, line_dedup, near_dedup, packing
 from churnkit.session import checkpointed
 
-#: A document whose best language is less likely than this is no text in any of them.
-MIN_LANGUAGE_SCORE = 0.3
 
+def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents in which no language can be told: those without letters.
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters and those in none of the languages."""
+    A low score is no reason to drop one, since texts that mix languages have it too.
+    """
     found = language_id.identify(docs, language_id.learn(docs))
-    kept = found.where((F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE))
+    kept = found.where(F.col("lang_pred") != language_id.UNDETERMINED)
     return docs.join(kept.select("doc_id"), "doc_id", "left_semi")
 
 
@@ -51,7 +51,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 STAGES = [
-    ("language", keep_known_languages),
+    ("language", keep_identified_languages),
     ("common lines", drop_common_lines),
     ("near copies", drop_near_copies),
     ("benchmark leaks", drop_benchmark_leaks),
