@@ -30,6 +30,8 @@ from churnkit.session import checkpointed
 
 SHINGLE = 5
 BANDS, ROWS = 40, 6  # pairs with similarity 0.8 miss all buckets once in 200,000 cases
+PLANES = 4  # bits kept of each register
+LONGS = -(-BANDS * ROWS // 64)  # that hold one bit of every register
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -63,7 +65,7 @@ def prob_minhash(sets: list[tuple[np.ndarray, np.ndarray]], registers: int) -> n
 
 
 def sketches(documents: DataFrame) -> DataFrame:
-    """Per row: ``doc_id``, a digest of the words, the distinct shingles, a key per band, and a bit per register."""
+    """Per row: ``doc_id``, a digest of the words, the distinct shingles, a key per band, and PLANES bits per register."""
 
     def sketched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         salt = scramble(np.arange(1, BANDS + 1, dtype=np.uint64) * _STEP)
@@ -82,8 +84,9 @@ def sketches(documents: DataFrame) -> DataFrame:
                     band = np.broadcast_to(salt, (len(full), BANDS))
                     for row in range(ROWS):
                         band = scramble(band * _STEP + registers[:, row::ROWS])
-                    packed = np.packbits((scramble(registers) & np.uint64(1)).astype(bool), axis=1)
-                    packed = np.pad(packed, ((0, 0), (0, -packed.shape[1] % 8))).view(np.int64)
+                    mixed = scramble(registers)[:, None] >> np.arange(PLANES, dtype=np.uint64)[:, None] & np.uint64(1)
+                    mixed = np.pad(mixed.astype(bool), ((0, 0), (0, 0), (0, 64 * LONGS - BANDS * ROWS)))
+                    packed = np.packbits(mixed.reshape(len(full), -1), axis=1).view(np.int64)
                     for k, own, own_bits in zip(full, band.view(np.int64), packed):
                         keys[k], bits[k] = own, own_bits
                 yield pd.DataFrame(
@@ -103,13 +106,14 @@ def sketches(documents: DataFrame) -> DataFrame:
 def promising(a: str, b: str, similarity: float) -> Column:
     """Whether the sketches' bits leave a chance that the texts are alike.
 
-    Texts of the wanted similarity differ in half of the registers that disagree.
+    Registers that disagree show it in one of their bits, but for one in 2 ** PLANES.
     Five standard deviations more are allowed: one link in three million is lost.
     """
-    differ, registers = (1 - similarity) / 2, BANDS * ROWS
+    differ, registers = (1 - similarity) * (1 - 0.5**PLANES), BANDS * ROWS
     most = differ * registers + 5 * (differ * (1 - differ) * registers) ** 0.5
-    longs = range(-(-registers // 64))
-    different = reduce(Column.__add__, [F.bit_count(F.col(f"{a}.bits")[i].bitwiseXOR(F.col(f"{b}.bits")[i])) for i in longs])
+    unequal = lambda i: F.col(f"{a}.bits")[i].bitwiseXOR(F.col(f"{b}.bits")[i])
+    by_long = [reduce(Column.bitwiseOR, [unequal(plane * LONGS + i) for plane in range(PLANES)]) for i in range(LONGS)]
+    different = reduce(Column.__add__, [F.bit_count(x) for x in by_long])
     sizes = F.least(f"{a}.size", f"{b}.size") >= similarity * F.greatest(f"{a}.size", f"{b}.size")
     return sizes & (different <= most)
 
