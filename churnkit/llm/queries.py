@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnkit.llm import decontamination, exact_dedup, language_id, line_dedup, near_dedup, packing, secret_scan, toxicity, warc
-from churnkit.llm.sampling import held_out
+from churnkit.llm.sampling import held_out, sample_per_label
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -28,7 +28,9 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is toxic, learnt from three quarters of the labels."""
     documents = table(spark, folder, "documents").select("doc_id", "text")
     labels = table(spark, folder, "labels").where(~held_out(F.col("doc_id"))).select("doc_id", "toxic")
-    scores = toxicity.score(documents, toxicity.learn(documents.join(labels, "doc_id")))
+    # Chosen before the join, so few labels are left that they go to the documents and no text is shuffled for them.
+    chosen = sample_per_label(labels, "doc_id", "toxic", toxicity.PER_LABEL)
+    scores = toxicity.score(documents, toxicity.learn(documents.join(F.broadcast(chosen), "doc_id")))
     return scores.select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
     )

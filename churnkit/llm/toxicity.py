@@ -35,6 +35,7 @@ LOOKALIKES = str.maketrans(
 EXCEPTIONS = ("trash can", "trash bag", "clown fish", "idiot proof", "pathetic fallacy")
 NOT_LETTERS = re.compile(r"[\W\d_]+")
 SHORTEST, LONGEST = 4, 8  # letters of a word's beginning
+PER_LABEL = 8000  # documents of each label to learn from
 
 
 def folded(text: str | None) -> str:
@@ -103,7 +104,7 @@ def fit_logistic(features: np.ndarray, labels: np.ndarray, steps: int = 30) -> t
     return tuple(float(b) for b in beta)
 
 
-def learn(labelled: DataFrame, per_label: int = 8000, lexicon_size: int = 5000, min_ratio: float = 20.0) -> ToxicityModel:
+def learn(labelled: DataFrame, per_label: int = PER_LABEL, lexicon_size: int = 5000, min_ratio: float = 20.0) -> ToxicityModel:
     """Fit lexicon and scores on ``labelled`` (doc_id, text, toxic 0 or 1).
 
     ``per_label`` bounds the documents learnt from, ``lexicon_size`` the entries
