@@ -135,10 +135,16 @@ def query_anomalies(log: DataFrame, history_days: int = 7, z_threshold: float =
     dense = calendar.join(daily, ["pattern", "day"], "left").withColumn(
         "volume", F.coalesce("volume", F.lit(0).cast("long"))
     )
+    return volume_anomalies(dense, history_days, z_threshold)
+
+
+def volume_anomalies(dense: DataFrame, history_days: int = 7, z_threshold: float = 3.0) -> DataFrame:
+    """The same for counted days: ``pattern``, ``day`` without gaps, and ``volume``."""
     hist = Window.partitionBy("pattern").orderBy("day").rowsBetween(-history_days, -1)
+    exact = F.col("volume").cast("decimal(18,0)")  # squares of large volumes don't fit a long
     n = F.count("volume").over(hist)
-    s = F.sum("volume").over(hist)
-    ss = F.sum(F.col("volume") * F.col("volume")).over(hist)
+    s = F.sum(exact).over(hist)
+    ss = F.sum(exact * exact).over(hist)
     with_hist = dense.select("pattern", "day", "volume", n.alias("_n"), s.alias("_s"), ss.alias("_ss"))
     mean = F.when(F.col("_n") > 0, F.col("_s").cast("double") / F.col("_n").cast("double"))
     var = F.when(

@@ -1,7 +1,7 @@
 """Business reports over features, scores and revenue at risk.
 
 Top-k lists cut first and join contact details afterwards, so the lookup join
-touches at most k rows (a proven bound, safe to broadcast). Means and rates are
+touches at most k rows. Means and rates are
 rounded with exact integer arithmetic. Grouped reports aggregate partially on
 the map side, so a segment holding half of all users is still one small row
 per task before the shuffle.
@@ -36,8 +36,9 @@ def mean_round2(total: Column, count: Column, to) -> Column:
     return hundredths_to_score(ratio_round_half_away((total * dec(100)).cast(INTEGRAL), count), to)
 
 
-def contacts(users: DataFrame) -> DataFrame:
-    return users.select("user_id", "name", "email")
+def with_contacts(listed: DataFrame, users: DataFrame) -> DataFrame:
+    """``listed`` with the name and email of its users."""
+    return listed.join(users.select("user_id", "name", "email"), "user_id")
 
 
 CHURN_RISK_USER_COLUMNS = [
@@ -69,7 +70,7 @@ def churn_risk_users(risk: DataFrame, users: DataFrame, cfg: RetentionConfig = D
         F.col("segment").isin(HIGH_RISK, AT_RISK, CHURNED) & (F.col("recommended_action") != IGNORE)
     )
     top = actionable.orderBy("global_priority_rank").limit(cfg.top_risk_limit)
-    joined = F.broadcast(top).join(contacts(users), "user_id")
+    joined = with_contacts(top, users)
     return joined.withColumn("rank", F.col("global_priority_rank")).select(*CHURN_RISK_USER_COLUMNS).orderBy("rank")
 
 
@@ -141,7 +142,7 @@ def reengagement_targets(risk: DataFrame, users: DataFrame, cfg: RetentionConfig
     order = [F.col("potential_recovery_value").desc_nulls_last(), F.col("user_id").asc()]
     targets = risk.where((F.col("segment") == CHURNED) & (F.col("recommended_action") == WIN_BACK))
     top = targets.orderBy(*order).limit(cfg.reengagement_limit)
-    return F.broadcast(top).join(contacts(users), "user_id").select(*REENGAGEMENT_COLUMNS).orderBy(*order)
+    return with_contacts(top, users).select(*REENGAGEMENT_COLUMNS).orderBy(*order)
 
 
 def revenue_loss_summary(risk: DataFrame) -> DataFrame:
@@ -204,10 +205,8 @@ def segment_top_targets(risk: DataFrame, users: DataFrame, cfg: RetentionConfig
     """The ``n`` highest-exposure users of every segment, with contact details."""
     size = cfg.segment_call_list_size if n is None else n
     top = risk.where(F.col("priority_rank_in_segment") <= size)
-    # At most n rows per segment label: a bounded side for the lookup join.
     return (
-        F.broadcast(top)
-        .join(contacts(users), "user_id")
+        with_contacts(top, users)
         .select(
             "segment",
             "priority_rank_in_segment",
@@ -235,7 +234,7 @@ def action_queue(risk: DataFrame, users: DataFrame, action: str = RETAIN_URGENT)
     )
     numbered = row_numbers(queue, [F.col("global_priority_rank").asc()], "queue_position")
     return (
-        numbered.join(contacts(users), "user_id")
+        with_contacts(numbered, users)
         .select(
             "queue_position",
             "user_id",
@@ -516,3 +515,67 @@ def return_rate_by_category(orders: DataFrame, users: DataFrame, cfg: RetentionC
         pct("returned_orders").alias("return_rate_pct"),
         pct("cancelled_orders").alias("cancel_rate_pct"),
     ).orderBy(F.col("orders").desc(), F.col("category").asc_nulls_first())
+
+
+def ltv_gap_audit(users: DataFrame, revenue: DataFrame, allowed_gap: str = "0.00") -> DataFrame:
+    """Per user, the reported lifetime value against the revenue of their orders.
+
+    ``revenue`` holds ``user_id`` and ``total_revenue`` of users with qualifying
+    orders; others count as 0. Gaps of up to ``allowed_gap`` agree.
+    """
+    total = F.coalesce("total_revenue", F.lit(0).cast(schemas.MONEY))
+    gap, allowed = F.col("ltv_gap"), dec(allowed_gap)
+    finding = (
+        F.when(gap.isNull(), "missing")
+        .when(gap > allowed, "reported_higher")
+        .when(gap < -allowed, "reported_lower")
+        .otherwise("agrees")
+    )
+    return (
+        users.join(revenue, "user_id", "left")
+        .select("user_id", F.col("lifetime_value").alias("reported_ltv"), total.alias("total_revenue"))
+        .withColumn("ltv_gap", F.col("reported_ltv") - F.col("total_revenue"))
+        .withColumn("finding", finding)
+    )
+
+
+def purchase_funnel(events: DataFrame, days: int = 30) -> DataFrame:
+    """Per month of a user's first page view: how many went on to the cart and to a purchase.
+
+    Steps count within ``days`` times 24 hours of the first view, a purchase only
+    from the first cart step on. Re-delivered events change no earliest or latest
+    time, so they need not be removed. Events without user or time are left out.
+    """
+    of_type = lambda name: F.when(F.col("event_type") == name, F.col("event_ts"))
+    steps = events.where(
+        F.col("event_id").isNotNull()
+        & F.col("user_id").isNotNull()
+        & F.col("event_ts").isNotNull()
+        & F.col("event_type").isin("page_view", "add_to_cart", "purchase")
+    ).select("user_id", "event_type", "event_ts")
+    first_views = steps.groupBy("user_id").agg(F.min(of_type("page_view")).alias("first_view")).where("first_view is not null")
+    until = F.col("first_view") + F.make_dt_interval(F.lit(days))
+    later = (
+        steps.where("event_type <> 'page_view'")
+        .join(first_views, "user_id")
+        .where((F.col("event_ts") >= F.col("first_view")) & (F.col("event_ts") < until))
+        .groupBy("user_id")
+        .agg(F.min(of_type("add_to_cart")).alias("carted"), F.max(of_type("purchase")).alias("purchased"))
+    )
+
+    def pct(part: str, whole: str) -> Column:
+        rate = ratio_round_half_away(F.col(part).cast(INTEGRAL) * dec(10000), F.col(whole))
+        return F.when(F.col(whole) > 0, hundredths_to_score(rate, schemas.SCORE))
+
+    return (
+        first_views.join(later, "user_id", "left")
+        .groupBy(month_label(F.col("first_view")).alias("view_month"))
+        .agg(
+            F.count("*").alias("viewers"),
+            F.count("carted").alias("carted_users"),
+            F.count_if(F.col("purchased") >= F.col("carted")).alias("purchased_users"),
+        )
+        .withColumn("cart_rate_pct", pct("carted_users", "viewers"))
+        .withColumn("purchase_rate_pct", pct("purchased_users", "carted_users"))
+        .orderBy("view_month")
+    )

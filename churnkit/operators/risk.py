@@ -115,12 +115,10 @@ REVENUE_AT_RISK_COLUMNS = [
 ]
 
 
-def revenue_at_risk(
-    scores: DataFrame, cfg: RetentionConfig = DEFAULT_CONFIG, num_partitions: int | None = None
-) -> DataFrame:
-    """The stored revenue_at_risk table: one row per scored user."""
+def exposed_users(scores: DataFrame, cfg: RetentionConfig = DEFAULT_CONFIG) -> DataFrame:
+    """revenue_at_risk without its ranks, for reports that need no global sort."""
     exposure = exposure_column()
-    enriched = scores.select(
+    return scores.select(
         "user_id",
         "plan",
         "country",
@@ -137,7 +135,13 @@ def revenue_at_risk(
         action_column(cfg).alias("recommended_action"),
         exposure.alias("_exposure"),
     )
+
+
+def revenue_at_risk(
+    scores: DataFrame, cfg: RetentionConfig = DEFAULT_CONFIG, num_partitions: int | None = None
+) -> DataFrame:
+    """The stored revenue_at_risk table: one row per scored user."""
     ranked = global_and_group_row_numbers(
-        enriched, priority_order(), "global_priority_rank", "segment", "priority_rank_in_segment", num_partitions
+        exposed_users(scores, cfg), priority_order(), "global_priority_rank", "segment", "priority_rank_in_segment", num_partitions
     )
     return ranked.select(*REVENUE_AT_RISK_COLUMNS)

@@ -178,6 +178,16 @@ def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     return reports.cohort_retention(wh.users_with(["user_id", "created_at"]), wh.orders, wh.cfg)
 
 
+def ltv_gap_audit(spark: SparkSession, folder: str) -> DataFrame:
+    wh = _wh(spark, folder)
+    revenue = wh.order_aggregates.select("user_id", "total_revenue")
+    return reports.ltv_gap_audit(wh.users_with(["user_id", "lifetime_value"]), revenue)
+
+
+def purchase_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.purchase_funnel(_wh(spark, folder).raw["events_clean"])
+
+
 def vip_threshold(spark: SparkSession, folder: str) -> DataFrame:
     return reports.vip_threshold(_wh(spark, folder).features)
 

@@ -144,6 +144,12 @@ class RetentionWarehouse:
     def scores(self) -> DataFrame:
         return self.scored.select(*scoring.CHURN_SCORE_COLUMNS)
 
+    @cached_property
+    def exposed(self) -> DataFrame:
+        """``risk`` without the ranks, which cost a sort of all users."""
+        # Stored first: inlined into every condition on them, the scores outgrow compiled code.
+        return risk.exposed_users(self._pin(self.scores), self.cfg)
+
     @cached_property
     def risk(self) -> DataFrame:
         return risk.revenue_at_risk(self.scores, self.cfg)
@@ -155,8 +161,8 @@ class RetentionWarehouse:
         builders = {
             "churn_risk_users": lambda: reports.churn_risk_users(self.risk, self.contacts, self.cfg),
             "vip_customers": lambda: reports.vip_customers(self.features, self.scores, self.contacts, self.cfg),
-            "reengagement_targets": lambda: reports.reengagement_targets(self.risk, self.contacts, self.cfg),
-            "revenue_loss_summary": lambda: reports.revenue_loss_summary(self.risk),
+            "reengagement_targets": lambda: reports.reengagement_targets(self.exposed, self.contacts, self.cfg),
+            "revenue_loss_summary": lambda: reports.revenue_loss_summary(self.exposed),
             "cohort_revenue_analysis": lambda: reports.cohort_revenue_analysis(self.scored),
         }
         return builders[name]()

@@ -51,3 +51,9 @@ def test_no_unpartitioned_window_over_users(spark, sf_small):
             if "user_id" in inputs:
                 # Arguments: [functions], [partition keys], [ordering] when partitioned.
                 assert len(args.split("], [")) == 3, args
+
+
+def test_reports_without_ranks_sort_no_users(spark, sf_small):
+    wh = RetentionWarehouse.open(spark, sf_small)
+    wh.report("revenue_loss_summary"), wh.report("reengagement_targets")
+    assert "risk" not in vars(wh)
