@@ -100,8 +100,9 @@ class CopyIndex:
         # Only texts behind a hit are compared, each with the one that stays.
         hit = checkpointed(rows.join(hits, "digest").withColumnRenamed("kept", "keep"))
         staying = hit.where(F.col("own") == F.col("keep")).select("digest", F.col("text").alias("keep_text"))
-        # Different texts under one digest: group these by the full texts instead.
-        mixed = checkpointed(hit.join(staying, "digest").where("text <> keep_text").select("digest").distinct())
+        # Different texts under one digest: group these by the full texts instead. They are
+        # stored before distinct(), whose need for whole digests would keep Spark from splitting a large group.
+        mixed = checkpointed(hit.join(staying, "digest").where("text <> keep_text").select("digest")).distinct()
         texts = hit.select("own", "digest", "text").join(mixed, "digest", "left_semi")
         groups = texts.groupBy("digest", "text").agg(F.count("*").alias("documents"), F.max("own").alias("keep"))
         columns = ["own", "documents", "keep", F.sha2("text", 256).alias("text_sha256")]
