@@ -9,8 +9,10 @@ open, so later pieces find an exact fit.
 from __future__ import annotations
 
 import json
+import re
 from collections import defaultdict, deque
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -23,15 +25,20 @@ SCHEMA = (
 ROWS_AT_ONCE = 2000
 #: How byte-level BPE of this family splits a text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The fast encoder fails on a million whitespace characters in a row. A run of this many counts as long.
+LONG_RUN = 500_000
+LONG_SPACE = re.compile(rf"(?<!\s)\s{{{LONG_RUN}}}")
 
 
 def byte_bpe(tokenizer_json: str) -> Callable[[str], np.ndarray]:
     """An encoder for a byte-level BPE vocabulary in the JSON form of ``tokenizers``.
 
-    It gives the ids of that library about four times as fast. Special tokens'
-    strings inside a text are encoded as ordinary text.
+    It gives the ids of that library's default settings about four times as fast.
+    Texts that hold a special token's string, which becomes that token, or a very
+    long run of whitespace go to the library itself.
     """
     import tiktoken
+    from tokenizers import Tokenizer
 
     spec = json.loads(tokenizer_json)
     special = {t["content"] for t in spec["added_tokens"]}
@@ -42,7 +49,14 @@ def byte_bpe(tokenizer_json: str) -> Callable[[str], np.ndarray]:
     }
     ranks = {bytes(byte_of[c] for c in t): i for t, i in spec["model"]["vocab"].items() if t not in special}
     encoding = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-    return lambda text: np.array(encoding.encode_ordinary(text), dtype="<u4")
+    library = cache(lambda: Tokenizer.from_str(tokenizer_json))  # made only if a text needs it
+
+    def encode(text: str) -> np.ndarray:
+        if any(t in text for t in special) or len(text) >= LONG_RUN and LONG_SPACE.search(text):
+            return np.array(library().encode(text, add_special_tokens=False).ids, dtype="<u4")
+        return np.array(encoding.encode_ordinary(text), dtype="<u4")
+
+    return encode
 
 
 class Packer:

@@ -7,7 +7,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
-from churnkit.llm.packing import pack
+from churnkit.llm.packing import byte_bpe, pack
 from tokenizers import Tokenizer
 
 
@@ -22,7 +22,6 @@ def test_pieces_rebuild_every_document_and_leave_no_padding(documents, vocabular
     rows = [(i, t) for i, t in enumerate(texts * 5)]
     out = pack(documents(rows).repartition(3), vocabulary, size).collect()
     tokenizer = Tokenizer.from_file(vocabulary)
-    tokenizer.encode_special_tokens = True
     pieces, sequences = defaultdict(list), defaultdict(list)
     for r in out:
         ids = np.frombuffer(r["ids"], "<u4").tolist()
@@ -41,5 +40,14 @@ def test_pieces_rebuild_every_document_and_leave_no_padding(documents, vocabular
         assert at == total <= size and (at & (at - 1)) == 0
 
 
+def test_special_tokens_and_long_whitespace_are_encoded_as_by_default(vocabulary):
+    tokenizer = Tokenizer.from_file(vocabulary)
+    with open(vocabulary, encoding="utf-8") as f:
+        encode = byte_bpe(f.read())
+    assert 50256 in encode("one <|endoftext|>two")
+    for text in ("one <|endoftext|>two", "<|endoftext|>" * 2, "a" + " " * 1_000_100 + "b", "a\n" + "\t" * 1_000_100):
+        assert encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_empty_table_gives_no_rows(documents, vocabulary):
     assert pack(documents([]), vocabulary).count() == 0
