@@ -1,8 +1,8 @@
 """Find secrets in texts, also where they hide under layers of encoding.
 
 Every text starts a worklist. Each layer on it is searched for secrets, then
-decoded further: percent and Unicode escapes, base64 runs, and compressed data
-inside those. A decoded layer joins the worklist unless the same content was
+decoded further: percent and Unicode escapes, base64 runs, also those broken into
+lines, and compressed data inside those. A decoded layer joins the worklist unless the same content was
 there before, so the work ends when nothing new appears. Every find is mapped
 back to the characters of the original text that it came from.
 """
@@ -16,6 +16,7 @@ import zlib
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import accumulate, chain, groupby
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -29,6 +30,9 @@ HEX = re.compile(r"[0-9a-f]{16,}")  # greedy, so the same runs as of any length
 
 ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+LINE = re.compile(r"[A-Za-z0-9+/_-]+={0,2}")
+#: Lines that may continue each other's base64. Nothing is tried twice, so long runs cost linear time.
+LINES = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]++(?:[ \t]*+\r?\n[ \t]*+[A-Za-z0-9+/_-]++)++={0,2}")
 #: More than this is inflated from one compressed run only as far as the limit; ``cut_layers`` counts such runs.
 LAYER_BYTES = 64 << 20
 
@@ -86,33 +90,71 @@ def without_escapes(layer: Layer) -> Layer | None:
     return Layer("".join(out), locate)
 
 
+def wrapped_runs(text: str) -> Iterator[list[list[tuple[int, int]]]]:
+    """For each base64 run broken into lines, the ways to read it, longest first, as the spans of its lines.
+
+    The lines have one width. A shorter one before or after them can be part of the run or a word of its own.
+    """
+    for m in LINES.finditer(text):
+        lines = [line.span() for line in LINE.finditer(text, *m.span())]
+        first = 0
+        for width, group in groupby(end - start for start, end in lines):
+            last = first + len(list(group))
+            shorter = lambda i: int(0 <= i < len(lines) and lines[i][1] - lines[i][0] < width)
+            ways = [
+                lines[first - head : last + tail]
+                for head in range(shorter(first - 1), -1, -1)
+                for tail in range(shorter(last), -1, -1)
+            ]
+            yield [way for way in ways if len(way) > 1 and way[-1][1] - way[0][0] >= 16]
+            first = last
+
+
+def content(run: str) -> tuple[str, bool, bool] | None:
+    """The text that a base64 run holds, whether it was compressed, and whether it was cut at LAYER_BYTES."""
+    run = run.rstrip("=")
+    run = run[: len(run) - (len(run) % 4 == 1)]
+    try:
+        data = base64.b64decode(run.replace("-", "+").replace("_", "/") + "=" * (-len(run) % 4), validate=True)
+    except binascii.Error:
+        return None
+    packed = data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and int.from_bytes(data[:2], "big") % 31 == 0
+    cut = False
+    if packed:
+        inflater = zlib.decompressobj(wbits=47)
+        try:
+            data = inflater.decompress(data, LAYER_BYTES)
+        except zlib.error:
+            packed = False
+        cut = packed and bool(inflater.unconsumed_tail)
+    try:
+        return data.decode("utf-8", "ignore" if cut else "strict"), packed, cut
+    except UnicodeDecodeError:
+        return None
+
+
 def from_base64(layer: Layer) -> Iterator[tuple[Layer, bool]]:
     """The texts that base64 runs hold, inflated if compressed, and whether one was cut at LAYER_BYTES."""
-    for m in BASE64.finditer(layer.text):
-        run = m[0].rstrip("=")
-        run = run[: len(run) - (len(run) % 4 == 1)]
-        try:
-            data = base64.b64decode(run.replace("-", "+").replace("_", "/") + "=" * (-len(run) % 4), validate=True)
-        except binascii.Error:
-            continue
-        packed = data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and int.from_bytes(data[:2], "big") % 31 == 0
-        cut = False
-        if packed:
-            inflater = zlib.decompressobj(wbits=47)
-            try:
-                data = inflater.decompress(data, LAYER_BYTES)
-            except zlib.error:
-                packed = False
-            cut = packed and bool(inflater.unconsumed_tail)
-        try:
-            text = data.decode("utf-8", "ignore" if cut else "strict")
-        except UnicodeDecodeError:
-            continue
-        first, last = m.span()
-        if packed or not text.isascii():
-            yield Layer(text, lambda start, end, f=first, e=last: layer.locate(f, e)), cut
-        else:  # three bytes stand in four characters
-            yield Layer(text, lambda s, e, f=first, l=last: layer.locate(f + s * 4 // 3, min(l, f - (-e * 4 // 3)))), cut
+    for ways in chain(([[m.span()]] for m in BASE64.finditer(layer.text)), wrapped_runs(layer.text)):
+        for lines in ways:
+            if found := content("".join(layer.text[start:end] for start, end in lines)):
+                text, packed, cut = found
+                yield Layer(text, located(layer, lines, whole=packed or not text.isascii())), cut
+                break
+
+
+def located(layer: Layer, lines: list[tuple[int, int]], whole: bool) -> Locate:
+    """From a text decoded from ``lines`` to the original: to all of the lines, or to the characters that hold a range."""
+    if whole:
+        return lambda start, end: layer.locate(lines[0][0], lines[-1][1])
+    begins = [0, *accumulate(end - start for start, end in lines)][:-1]
+
+    def place(i: int) -> int:
+        line = bisect_right(begins, i) - 1
+        return lines[line][0] + i - begins[line]
+
+    # Three bytes stand in four characters.
+    return lambda start, end: layer.locate(place(start * 4 // 3), place(-(-end * 4 // 3) - 1) + 1)
 
 
 def scan(text: str) -> tuple[list[Span], list[Span], int]:
