@@ -2,9 +2,10 @@
 
 Every text starts a worklist. Each layer on it is searched for secrets, then
 decoded further: percent and Unicode escapes, base64 runs, also those broken into
-lines, and compressed data inside those. A decoded layer joins the worklist unless the same content was
-there before, so the work ends when nothing new appears. Every find is mapped
-back to the characters of the original text that it came from.
+lines, and compressed data inside those. A decoded layer joins the worklist
+unless the same content from the same place was there before, so the work ends
+when nothing new appears. Every find is mapped back to the characters of the
+original text that it came from.
 """
 
 from __future__ import annotations
@@ -165,7 +166,7 @@ def scan(text: str) -> tuple[list[Span], list[Span], int]:
     order = lambda span: (span[1], KINDS.index(span[0]), span[2])
     plain = sorted(matches(text), key=order)
     found, cut_layers = set(plain), 0
-    work, seen = [Layer(text, lambda start, end: (start, end))], {text}
+    work, seen = [Layer(text, lambda start, end: (start, end))], {(text, 0, len(text))}
     while work:
         layer = work.pop()
         decoded = list(from_base64(layer))
@@ -173,8 +174,9 @@ def scan(text: str) -> tuple[list[Span], list[Span], int]:
             decoded.append((plainer, False))
         for new, cut in decoded:
             cut_layers += cut
-            if new.text not in seen:
-                seen.add(new.text)
+            key = new.text, *new.locate(0, len(new.text))
+            if new.text and key not in seen:
+                seen.add(key)
                 work.append(new)
                 found.update((kind, *new.locate(start, end)) for kind, start, end in matches(new.text))
     return plain, sorted(found, key=order), cut_layers
