@@ -1,6 +1,7 @@
 """Group documents whose texts are nearly the same.
 
-Each text is the weighted set of its five-word shingles. ProbMinHash sketches it:
+Each text is the set of its five-word shingles, and each shingle weighs the same
+however often it occurs, since links go by the plain sets. ProbMinHash sketches it:
 the elements' arrivals form Poisson processes as fast as their weights, every
 register keeps the element that reached it first, and an element is dropped as
 soon as its next arrival would come too late for all registers. Two sketches
@@ -35,9 +36,9 @@ LONGS = -(-BANDS * ROWS // 64)  # that hold one bit of every register
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
-def shingles(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct shingles in order, and how often each occurs."""
-    return np.unique(shingle_hashes(word_hashes(words(text)), SHINGLE), return_counts=True)
+def shingles(found: list[bytes]) -> np.ndarray:
+    """Distinct shingles of a text's words, in order."""
+    return np.unique(shingle_hashes(word_hashes(found), SHINGLE))
 
 
 def prob_minhash(sets: list[tuple[np.ndarray, np.ndarray]], registers: int) -> np.ndarray:
@@ -75,12 +76,12 @@ def sketches(documents: DataFrame) -> DataFrame:
                 found = [words(text) for text in part["text"]]
                 # A text without words is known by its characters.
                 names = [b" ".join(w) or b"\0" + (text or "").encode() for w, text in zip(found, part["text"])]
-                sets = [np.unique(shingle_hashes(word_hashes(w), SHINGLE), return_counts=True) for w in found]
+                sets = [shingles(w) for w in found]
                 keys: list[np.ndarray] = [np.zeros(0, np.int64)] * len(part)
                 bits = keys.copy()
-                full = [k for k, s in enumerate(sets) if len(s[0])]
+                full = [k for k, s in enumerate(sets) if len(s)]
                 if full:
-                    registers = prob_minhash([(sets[k][0], 1 + np.log(sets[k][1])) for k in full], BANDS * ROWS)
+                    registers = prob_minhash([(sets[k], np.ones(len(sets[k]))) for k in full], BANDS * ROWS)
                     band = np.broadcast_to(salt, (len(full), BANDS))
                     for row in range(ROWS):
                         band = scramble(band * _STEP + registers[:, row::ROWS])
@@ -93,7 +94,7 @@ def sketches(documents: DataFrame) -> DataFrame:
                     {
                         "doc_id": part["doc_id"],
                         "digest": [xxhash.xxh3_128_digest(name) for name in names],
-                        "size": [len(s[0]) for s in sets],
+                        "size": [len(s) for s in sets],
                         "bands": keys,
                         "bits": bits,
                     }
@@ -127,7 +128,7 @@ def shingle_sets(documents: DataFrame) -> DataFrame:
 
     def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [np.unique((shingles(text)[0] >> np.uint64(32)).astype("<u4")).tobytes() for text in batch["text"]]
+            found = [np.unique((shingles(words(text)) >> np.uint64(32)).astype("<u4")).tobytes() for text in batch["text"]]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "shingles": found})
 
     return documents.select("doc_id", "text").mapInPandas(listed, "doc_id long, shingles binary")

@@ -96,6 +96,17 @@ def test_near_duplicates_form_the_classes_that_all_pairs_would(documents):
     assert found == {i: root(i) for i in parent}
 
 
+def test_near_duplicates_are_found_where_a_copy_repeats_a_passage(documents):
+    rows = []
+    for i in range(0, 40, 2):
+        base = " ".join(f"w{i}x{k}" for k in range(304))
+        passage = " ".join(f"p{i}x{k}" for k in range(56))
+        rows += [(i, base), (i + 1, " ".join([base] + [passage] * 10))]
+    assert jaccard(rows[0][1], rows[1][1]) >= 0.8
+    found = {r["doc_id"]: r["class_id"] for r in near_duplicates(documents(rows)).collect()}
+    assert found == {i: i // 2 * 2 for i, _ in rows}
+
+
 def test_near_duplicates_of_odd_rows(documents):
     rows = [(5, None), (3, ""), (4, "?!"), (6, "one two"), (7, "One, two."), (8, "one"), (9, "a b " * 20_000), (2, "a b " * 20_001)]
     found = {r["doc_id"]: r["class_id"] for r in near_duplicates(documents(rows)).collect()}
