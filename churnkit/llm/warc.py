@@ -17,7 +17,7 @@ from collections.abc import Iterator
 import pandas as pd
 import zstandard
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnkit.session import checkpoint_dir, checkpointed
@@ -102,12 +102,15 @@ def parse_record(record: bytes) -> tuple[dict[str, str], bytes]:
     return headers, rest[: int(headers["Content-Length"])]
 
 
+def payload_digest() -> Column:
+    return F.unhex(F.sha2(F.coalesce("html", F.lit("")), 256)).alias("digest")
+
+
 def revisits(pages: DataFrame, min_bytes: int) -> DataFrame:
-    """(page_id, refers_to) of pages whose payload another page with a smaller id has too."""
-    payload = F.coalesce("html", F.lit(""))
-    digests = pages.where(F.octet_length(payload) >= min_bytes).select("page_id", F.unhex(F.sha2(payload, 256)).alias("digest"))
+    """(page_id, digest, refers_to) of pages whose payload another page with a smaller id has too."""
+    digests = pages.where(F.octet_length(F.coalesce("html", F.lit(""))) >= min_bytes).select("page_id", payload_digest())
     firsts = digests.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("pages")).where("pages > 1")
-    return digests.join(firsts, "digest").where("page_id <> refers_to").select("page_id", "refers_to").distinct()
+    return digests.join(firsts, "digest").where("page_id <> refers_to").select("page_id", "digest", "refers_to").distinct()
 
 
 def write_bundles(pages: DataFrame, folder: str | None = None, min_revisit_bytes: int = 100, frame_bytes: int = 1 << 20) -> DataFrame:
@@ -123,7 +126,8 @@ def write_bundles(pages: DataFrame, folder: str | None = None, min_revisit_bytes
     """
     folder = folder or f"{checkpoint_dir(pages.sparkSession).rstrip('/')}/warc/{uuid.uuid4().hex}"
     rows = pages.where("page_id is not null").select("page_id", "url", "html")
-    rows = rows.join(revisits(rows, min_revisit_bytes), "page_id", "left")
+    # Rows that share an id can have different payloads, so the id alone doesn't tell which one is a revisit.
+    rows = rows.select("*", payload_digest()).join(revisits(rows, min_revisit_bytes), ["page_id", "digest"], "left").drop("digest")
 
     def written(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, path = fs.FileSystem.from_uri(folder)
@@ -175,8 +179,11 @@ def read_records(index: DataFrame) -> DataFrame:
     schema = "page_id long, record_type string, refers_to long, url string, payload_digest string, own_bytes long"
     by_frame = index.repartition("bundle", "frame").sortWithinPartitions("bundle", "frame", "position")
     records = checkpointed(by_frame.mapInPandas(read, schema))
-    held = records.where("record_type = 'response'").select(F.col("page_id").alias("refers_to"), F.col("own_bytes").alias("referred"))
-    held = held.join(records.select("refers_to").distinct(), "refers_to", "left_semi").dropDuplicates(["refers_to"])
-    return records.join(held, "refers_to", "left").select(
+    held = records.where("record_type = 'response'").select(
+        F.col("page_id").alias("refers_to"), "payload_digest", F.col("own_bytes").alias("referred")
+    )
+    payload = ["refers_to", "payload_digest"]
+    held = held.join(records.select(payload).distinct(), payload, "left_semi").dropDuplicates(payload)
+    return records.join(held, payload, "left").select(
         "page_id", "record_type", "refers_to", "url", F.coalesce("own_bytes", "referred").alias("payload_bytes"), "payload_digest"
     )

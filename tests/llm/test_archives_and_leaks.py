@@ -37,6 +37,19 @@ def test_pages_come_back_from_the_bundles(spark):
     assert body == b"page 50" * 500
 
 
+def test_pages_that_share_an_id_keep_their_own_payloads(spark):
+    first, other = "<p>first</p>" * 20, "<p>other page</p>" * 30
+    pages = [(1, "a", first), (2, "b", first), (2, "b", other), (3, "c", other)]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    found = read_records(write_bundles(table)).select("page_id", "record_type", "refers_to", "payload_bytes").collect()
+    assert {tuple(r) for r in found} == {
+        (1, "response", None, len(first)),
+        (2, "revisit", 1, len(first)),
+        (2, "response", None, len(other)),
+        (3, "revisit", 2, len(other)),
+    }
+
+
 def test_no_pages_no_records(spark):
     empty = spark.createDataFrame([], "page_id long, url string, html string")
     assert read_records(write_bundles(empty)).count() == 0
