@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from churnkit.llm.words import ascii_lower
 from churnkit.session import checkpoint_dir, checkpointed
-from churnkit.storage import records, write_part
+from churnkit.storage import ANY_AGE, records, write_part
 
 #: The session's settings while the stream runs. Preallocated files would cost megabytes per partition.
 STATE_STORE = {
@@ -54,7 +54,7 @@ class CopyIndex:
             reader = reader.option("pathGlobFilter", name)
         else:
             folder = self.source
-        arriving = reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(folder)
+        arriving = reader.option("maxFilesPerTrigger", self.files_per_batch).option("maxFileAge", ANY_AGE).parquet(folder)
         kept = F.struct("doc_id", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
         state = arriving.groupBy(digest(F.col("text"), self.bits).alias("digest")).agg(
             F.count("*").alias("documents"), F.max(kept).alias("kept")

@@ -14,6 +14,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 
 RECORD = "kind string, number long, path string"
+#: Streams skip files whose time lies further than this behind the newest; a hundred years keeps late deliveries.
+ANY_AGE = "36500d"
 
 
 def record(spark: SparkSession, folder: str, entries: list[tuple[str, int, str]]) -> None:

@@ -27,7 +27,7 @@ from churnkit import schemas
 from churnkit.config import DEFAULT_CONFIG, RetentionConfig
 from churnkit.functions.numeric import EXACT_DOUBLE
 from churnkit.functions.quantiles import Quantile, exact_percentiles
-from churnkit.storage import record, records, write_part
+from churnkit.storage import ANY_AGE, record, records, write_part
 
 FILES_PER_BATCH = 1000
 UNDATED = datetime.date(1900, 1, 1)
@@ -39,6 +39,7 @@ def read_feed(spark: SparkSession, landing: str, schema: T.StructType, files_per
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_batch)
         .option("latestFirst", "false")
+        .option("maxFileAge", ANY_AGE)
         .parquet(landing)
     )
 

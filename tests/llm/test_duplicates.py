@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import os
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -42,6 +43,19 @@ def test_exact_copies_over_several_deliveries(spark, documents, tmp_path, bits):
     assert {tuple(r) for r in later.decisions().collect()} == copies(rows)
 
 
+def test_exact_copies_in_files_with_old_times(spark, documents, tmp_path):
+    source = tmp_path / "documents"
+    documents([(1, "same")]).coalesce(1).write.parquet(f"file://{source}")
+    index = CopyIndex(spark, f"file://{source}")
+    index.update()
+    before = set(source.glob("*.parquet"))
+    documents([(2, "same")]).coalesce(1).write.mode("append").parquet(f"file://{source}")
+    for file in set(source.glob("*.parquet")) - before:
+        os.utime(file, (1_000_000_000, 1_000_000_000))
+    index.update()
+    assert {tuple(r) for r in index.decisions().collect()} == copies([(1, "same"), (2, "same")])
+
+
 def test_lines_shared_by_enough_documents_go_everywhere(spark, documents):
     texts = [f"own {i}\n  Shared LINE \t\n\nshared line" + ("\nrare" if i < 3 else "") for i in range(5)]
     rows = list(enumerate(texts)) + [(10, None), (11, ""), (12, "\n"), (13, "É\né"), (13, "É\né"), (14, "rare\n" * 2000)]
