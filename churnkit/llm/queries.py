@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnkit.llm import decontamination, exact_dedup, language_id, line_dedup, near_dedup, packing, secret_scan, toxicity, warc
+from churnkit.llm import decontamination, exact_dedup, importance, language_id, line_dedup, near_dedup, near_vectors, packing, secret_scan, toxicity, warc
 from churnkit.llm.sampling import held_out, sample_per_label
 
 
@@ -90,3 +90,14 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words are like the benchmark's."""
+    return importance.resample(table(spark, folder, "documents"), table(spark, folder, "benchmark"), percent=10, seed=2024)
+
+
+def near_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's number of near-duplicates, and the one that stays for its component."""
+    found = near_vectors.linked_vectors(table(spark, folder, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
