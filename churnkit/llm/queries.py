@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnkit.llm import decontamination, exact_dedup, importance, language_id, line_dedup, near_dedup, near_vectors, packing, secret_scan, toxicity, warc
+from churnkit.llm import conversation_repair, decontamination, exact_dedup, importance, language_id, line_dedup, near_dedup, near_vectors, packing, secret_scan, toxicity, warc
 from churnkit.llm.sampling import held_out, sample_per_label
 
 
@@ -101,3 +101,13 @@ def near_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Each embedding's number of near-duplicates, and the one that stays for its component."""
     found = near_vectors.linked_vectors(table(spark, folder, "embeddings"))
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def repair_report(turns: DataFrame, conversations: DataFrame, stretch: int = conversation_repair.STRETCH) -> DataFrame:
+    """Faults, cheapest edits and a digest of the mended text for each ``conv_id`` of ``conversations``, those without turns included."""
+    repairs, mended = conversation_repair.repair(turns, stretch)
+    found = conversations.select("conv_id").distinct().join(repairs, "conv_id", "left")
+    found = found.join(conversation_repair.digests(mended), "conv_id", "left")
+    counts = [F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")]
+    digest = F.coalesce("repaired_sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256")
+    return found.select("conv_id", *counts, F.coalesce("audit", F.lit("")).alias("audit"), digest)
