@@ -128,3 +128,28 @@ def dense_ranks(
     key = F.col(value).desc() if descending else F.col(value).asc()
     ranked = row_numbers(distinct, [key], out, num_partitions=num_partitions)
     return df.join(ranked, value, "left")
+
+
+def running_totals(
+    df: DataFrame, order: str, amount: str, total: str, following: str, num_partitions: int | None = None
+) -> DataFrame:
+    """Add ``total``, the sum of ``amount`` up to and with each row, and ``following``, the next row's ``order``.
+
+    ``order`` must be unique. Each stored partition starts from the sum of those
+    before it, so a running sum over billions of rows still runs in parallel.
+    """
+    tagged = _pinned_layout(df, [F.col(order).asc()], num_partitions)
+    along = Window.orderBy("_pid")
+    before = along.rowsBetween(Window.unboundedPreceding, -1)
+    # One row per partition.
+    parts = tagged.groupBy("_pid").agg(F.sum(amount).alias("_sum"), F.min(order).alias("_start"))
+    parts = parts.select(
+        "_pid", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_offset"), F.lead("_start").over(along).alias("_next")
+    )
+    inside = Window.partitionBy("_pid").orderBy("_idx")
+    return (
+        tagged.join(F.broadcast(parts), "_pid")
+        .withColumn(total, F.col("_offset") + F.sum(amount).over(inside))
+        .withColumn(following, F.coalesce(F.lead(order).over(inside), "_next"))
+        .drop("_rid", "_pid", "_idx", "_offset", "_next")
+    )

@@ -155,3 +155,25 @@ SELECT d.pattern, count(*) AS query_count, count(*) FILTER (WHERE d.is_error) AS
 FROM qn d LEFT JOIN p50 a ON a.g = d.pattern LEFT JOIN p95 b ON b.g = d.pattern LEFT JOIN p99 c ON c.g = d.pattern
 GROUP BY d.pattern"""
 )
+
+# Counts the running queries anew at every start and every midnight.
+QUERY_CONCURRENCY_SQL = """
+WITH q AS (SELECT DISTINCT query_id, ts, latency_ms FROM query_log WHERE isfinite(latency_ms)),
+r AS (
+  SELECT epoch_us(ts) AS s, epoch_us(ts) + CAST(floor(latency_ms * 1000 + 0.5) AS BIGINT) AS e
+  FROM q WHERE floor(latency_ms * 1000 + 0.5) > 0),
+touched AS (
+  SELECT s, e, unnest(generate_series(s // 86400000000, (e - 1) // 86400000000)) AS d FROM r),
+cut AS (SELECT d, greatest(s, d * 86400000000) AS s, least(e, (d + 1) * 86400000000) AS e FROM touched),
+counted AS (
+  SELECT a.d, a.s AS moment, count(*) AS n
+  FROM (SELECT DISTINCT d, s FROM cut) a JOIN cut b ON a.d = b.d AND b.s <= a.s AND a.s < b.e
+  GROUP BY a.d, a.s),
+peaks AS (SELECT d, n, moment FROM counted QUALIFY row_number() OVER (PARTITION BY d ORDER BY n DESC, moment) = 1),
+reached AS (
+  SELECT d, s, e, max(e) OVER (PARTITION BY d ORDER BY s, e ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before FROM cut),
+busy AS (SELECT d, sum(greatest(e - greatest(s, coalesce(before, s)), 0)) AS us FROM reached GROUP BY d)
+SELECT DATE '1970-01-01' + CAST(d AS INTEGER) AS day, n AS peak_concurrency, make_timestamp(moment) AS peak_at,
+       CAST(us AS DOUBLE) / 1000000 AS busy_seconds
+FROM peaks JOIN busy USING (d)
+"""

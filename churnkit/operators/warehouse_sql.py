@@ -409,3 +409,31 @@ SELECT category, count(*) AS orders, CAST(sum(net_amount) AS DECIMAL(18,2)) AS r
        CAST(CAST((2 * CAST(count(*) FILTER (WHERE status = 'cancelled') AS HUGEINT) * 10000 + count(*))
                  // (2 * count(*)) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(9,2)) AS cancel_rate_pct
 FROM q GROUP BY category ORDER BY orders DESC, category NULLS FIRST"""
+
+# Follows every buyer's order days one by one.
+LAPSE_SURVIVAL_SQL = """
+WITH u AS (
+  SELECT user_id, plan FROM (SELECT *, row_number() OVER () AS p FROM users_clean) WHERE user_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY p) = 1),
+o AS (SELECT DISTINCT * FROM orders_clean),
+snap AS (SELECT CAST(max(created_at) AS DATE) AS snapshot FROM o WHERE status = 'completed'),
+d AS (
+  SELECT DISTINCT user_id, CAST(created_at AS DATE) AS day FROM o, snap
+  WHERE status IN ('completed', 'returned', 'cancelled') AND CAST(created_at AS DATE) <= snapshot),
+ends AS (
+  SELECT a.user_id, min(a.day) + 90 AS lapse FROM d a, snap
+  WHERE a.day + 90 <= snapshot
+    AND NOT EXISTS (SELECT 1 FROM d b WHERE b.user_id = a.user_id AND b.day > a.day AND b.day <= a.day + 90)
+  GROUP BY a.user_id),
+c AS (
+  SELECT plan, CAST(coalesce(lapse, snapshot) - start AS BIGINT) AS days, lapse IS NOT NULL AS lapsed
+  FROM (SELECT user_id, min(day) AS start FROM d GROUP BY user_id) JOIN u USING (user_id) LEFT JOIN ends USING (user_id), snap),
+k AS (
+  SELECT plan, days, count(*) FILTER (WHERE lapsed) AS lapsed_users, count(*) FILTER (WHERE NOT lapsed) AS open_users,
+         CAST(sum(count(*)) OVER (PARTITION BY plan ORDER BY days DESC) AS BIGINT) AS at_risk
+  FROM c GROUP BY plan, days)
+SELECT plan, days AS case_days, at_risk, lapsed_users, open_users,
+       (SELECT product(1 - s.lapsed_users / s.at_risk) FROM k s
+        WHERE s.plan IS NOT DISTINCT FROM k.plan AND s.days <= k.days) AS active_share
+FROM k
+"""

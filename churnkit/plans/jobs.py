@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from churnkit.config import DEFAULT_CONFIG
-from churnkit.operators import audits, keys, querylog, reports, risk, scoring
+from churnkit.operators import audits, concurrency, keys, querylog, reports, risk, scoring, survival
 from churnkit.operators import features as feat
 from churnkit.plans import refresh, sinks
 from churnkit.plans.warehouse import INPUT_TABLES, REPORT_NAMES, RetentionWarehouse
@@ -188,6 +188,11 @@ def purchase_funnel(spark: SparkSession, folder: str) -> DataFrame:
     return reports.purchase_funnel(_wh(spark, folder).raw["events_clean"])
 
 
+def lapse_survival(spark: SparkSession, folder: str) -> DataFrame:
+    wh = _wh(spark, folder)
+    return survival.lapse_survival(wh.users_with(["user_id", "plan"]), survival.buyer_cases(wh.orders, wh.snapshot, wh.cfg))
+
+
 def vip_threshold(spark: SparkSession, folder: str) -> DataFrame:
     return reports.vip_threshold(_wh(spark, folder).features)
 
@@ -278,6 +283,10 @@ def query_pattern_stats(spark: SparkSession, folder: str) -> DataFrame:
     return querylog.query_pattern_stats(_log(spark, folder))
 
 
+def query_concurrency(spark: SparkSession, folder: str) -> DataFrame:
+    return concurrency.query_concurrency(_log(spark, folder))
+
+
 def latency_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     return querylog.latency_quantiles_approx(_log(spark, folder))
 

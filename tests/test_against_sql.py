@@ -57,6 +57,8 @@ CASES = {
     "query_bottlenecks": (jobs.query_bottlenecks, querylog_sql.QUERY_BOTTLENECKS_SQL),
     "query_anomalies": (jobs.query_anomalies, querylog_sql.QUERY_ANOMALIES_SQL),
     "query_pattern_stats": (jobs.query_pattern_stats, querylog_sql.QUERY_PATTERN_STATS_SQL),
+    "query_concurrency": (jobs.query_concurrency, querylog_sql.QUERY_CONCURRENCY_SQL),
+    "lapse_survival": (jobs.lapse_survival, warehouse_sql.LAPSE_SURVIVAL_SQL),
     "clustered_write": (jobs.clustered_write, refresh_sql.CLUSTERED_WRITE_SQL),
     "register_views": (jobs.register_views, refresh_sql.REGISTER_VIEWS_SQL),
     "materialize_layer": (jobs.materialize_layer, refresh_sql.MATERIALIZE_LAYER_SQL),
@@ -71,6 +73,7 @@ ODD = [
     "channel_performance", "cohort_retention", "score_drivers", "return_rate_by_category", "user_features", "churn_scores", "revenue_at_risk", "vip_customers", "cohort_revenue_analysis",
     "pk_violations", "fk_orphans", "column_null_audit", "value_domain_audit", "fill_placeholders",
     "clean_layer_build", "query_log_metrics", "slow_queries", "query_anomalies", "load_inputs_from_csv",
+    "query_concurrency", "lapse_survival",
 ]
 
 
