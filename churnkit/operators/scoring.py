@@ -10,6 +10,8 @@ broadcast; scoring itself is a narrow projection with no shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,11 +37,14 @@ def scored_users(features: DataFrame, cfg: RetentionConfig = DEFAULT_CONFIG) ->
     return features.where(F.col("recency_days") < cfg.missing_days)
 
 
-def exact_bounds(features: DataFrame, cfg: RetentionConfig = DEFAULT_CONFIG) -> DataFrame:
-    """One row: exact interpolated percentiles of the four features over scored users (decimals)."""
+def exact_bounds(features: DataFrame, cfg: RetentionConfig = DEFAULT_CONFIG, by: Sequence[str] = ()) -> DataFrame:
+    """One row: exact interpolated percentiles of the four features over scored users (decimals).
+
+    With ``by``, such as a cut-off date, one row per group of these columns.
+    """
     scored = scored_users(features, cfg)
     qs = [Quantile(name, F.col(col), cfg.bound_percentile) for col, name in FEATURE_BOUNDS.items()]
-    return exact_percentiles(scored, qs)
+    return exact_percentiles(scored, qs, by)
 
 
 def percentile_bounds(features: DataFrame, cfg: RetentionConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -85,15 +90,16 @@ def _inverted_score(n: str, d: str) -> Column:
 
 
 def normalized_scores(
-    features: DataFrame, bounds: DataFrame, cfg: RetentionConfig = DEFAULT_CONFIG
+    features: DataFrame, bounds: DataFrame, cfg: RetentionConfig = DEFAULT_CONFIG, by: Sequence[str] = ()
 ) -> DataFrame:
     """Scored users with their features and the four sub-scores (``decimal(9,2)``).
 
-    ``bounds`` is the one-row exact bounds table from ``exact_bounds``. The
+    ``bounds`` is the exact bounds table from ``exact_bounds`` with the same ``by``. The
     integer ratio terms are projected once as columns and the rounding step
     refers to them by name, which keeps the generated code small.
     """
-    scored = scored_users(features, cfg).crossJoin(F.broadcast(bounds))
+    scored = scored_users(features, cfg)
+    scored = scored.join(F.broadcast(bounds), list(by)) if by else scored.crossJoin(F.broadcast(bounds))
     cents = (F.col("total_revenue") * dec(100)).cast(INTEGRAL)
     terms = {
         "recency_score": (_pct_hundredths_ratio(F.col("recency_days"), F.col("p95_recency"), 0), _capped_score),
@@ -151,9 +157,11 @@ CHURN_SCORE_COLUMNS = [
 ]
 
 
-def score_features(features: DataFrame, bounds: DataFrame, cfg: RetentionConfig = DEFAULT_CONFIG) -> DataFrame:
+def score_features(
+    features: DataFrame, bounds: DataFrame, cfg: RetentionConfig = DEFAULT_CONFIG, by: Sequence[str] = ()
+) -> DataFrame:
     """Scored users with every feature column, the sub-scores, churn score and segment."""
-    scored = normalized_scores(features, bounds, cfg).withColumn("churn_score", churn_score_column(cfg))
+    scored = normalized_scores(features, bounds, cfg, by).withColumn("churn_score", churn_score_column(cfg))
     return scored.withColumn("segment", segment_column(F.col("churn_score"), cfg))
 
 

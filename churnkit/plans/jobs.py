@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from churnkit.config import DEFAULT_CONFIG
-from churnkit.operators import audits, concurrency, keys, querylog, reports, risk, scoring, survival
+from churnkit.operators import audits, concurrency, history, keys, querylog, reports, risk, scoring, survival
 from churnkit.operators import features as feat
+from churnkit.operators.forecast import Forecasts
+from churnkit.operators.history import OUTCOME_DAYS
 from churnkit.plans import refresh, sinks
 from churnkit.plans.warehouse import INPUT_TABLES, REPORT_NAMES, RetentionWarehouse
 from churnkit.sources import csv_io
@@ -188,6 +190,28 @@ def purchase_funnel(spark: SparkSession, folder: str) -> DataFrame:
     return reports.purchase_funnel(_wh(spark, folder).raw["events_clean"])
 
 
+def risk_history(spark: SparkSession, folder: str) -> DataFrame:
+    wh = _wh(spark, folder)
+    return history.risk_history(wh.users_with(["user_id"]), wh.orders, wh.events, wh.snapshot, wh.cfg)
+
+
+def _forecasts(spark: SparkSession, folder: str) -> Forecasts:
+    wh = _wh(spark, folder)
+    return Forecasts.prepare(wh.users_with(["user_id"]), wh.orders, wh.events, wh.snapshot, wh.cfg)
+
+
+def lapse_probability(spark: SparkSession, folder: str) -> DataFrame:
+    """For the snapshot date and for 90 days earlier, where the outcome is known by now."""
+    forecasts = _forecasts(spark, folder)
+    return forecasts.lapse_probability(0).union(forecasts.lapse_probability(OUTCOME_DAYS))
+
+
+def expected_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """For the snapshot date and for 90 days earlier, where the revenue is known by now."""
+    forecasts = _forecasts(spark, folder)
+    return forecasts.expected_revenue(0).union(forecasts.expected_revenue(OUTCOME_DAYS))
+
+
 def lapse_survival(spark: SparkSession, folder: str) -> DataFrame:
     wh = _wh(spark, folder)
     return survival.lapse_survival(wh.users_with(["user_id", "plan"]), survival.buyer_cases(wh.orders, wh.snapshot, wh.cfg))
