@@ -14,7 +14,7 @@ from churnkit.operators import audits, concurrency, history, keys, querylog, rep
 from churnkit.operators import features as feat
 from churnkit.operators.forecast import Forecasts
 from churnkit.operators.history import OUTCOME_DAYS
-from churnkit.plans import refresh, sinks
+from churnkit.plans import publish, refresh, sinks
 from churnkit.plans.warehouse import INPUT_TABLES, REPORT_NAMES, RetentionWarehouse
 from churnkit.sources import csv_io
 from churnkit.sources import inputs
@@ -332,6 +332,12 @@ def materialize_layer(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.row_counts(stored, "table_name")
 
 
+def publish_derived_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the three derived tables for lookups, give them their SQL names, and look each column's greatest value up."""
+    publish.publish_derived_tables(_wh(spark, folder), f"{sinks.warehouse_location(spark)}/published")
+    return publish.lookup_report(spark)
+
+
 def warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The whole batch job into the stored warehouse; rows per stored table and report."""
     wh = RetentionWarehouse.open(spark, folder, pin_layers=False)

@@ -36,6 +36,19 @@ MATERIALIZE_LAYER_SQL = _counts(_TABLES, "table_name")
 
 WAREHOUSE_REFRESH_SQL = _counts({**_TABLES, **_REPORTS}, "relation")
 
+_LOOKUPS = {
+    "user_features": ("user_id", "total_revenue"),
+    "churn_scores": ("churn_score", "segment"),
+    "revenue_at_risk": ("global_priority_rank", "recommended_action"),
+}
+PUBLISH_DERIVED_TABLES_SQL = " UNION ALL ".join(
+    f"""(WITH t AS ({_TABLES[name]})
+    SELECT '{name}' AS table_name, '{column}' AS lookup_column, count(*) AS row_count, CAST(max({column}) AS VARCHAR) AS top_value,
+           (SELECT count(*) FROM t WHERE {column} = (SELECT max({column}) FROM t)) AS match_count FROM t)"""
+    for name, columns in _LOOKUPS.items()
+    for column in columns
+)
+
 EXPORT_SUMMARY_CSV_SQL = f"SELECT * FROM ({w.REVENUE_LOSS_SUMMARY_SQL}) ORDER BY segment"
 
 EXPORT_RISK_CSV_SQL = w._with(*w._ALL) + """,

@@ -68,12 +68,17 @@ def write_table(
     return spark.read.parquet(target)
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """The newest complete version of the table at ``path``."""
+def newest_version(spark: SparkSession, path: str) -> str:
+    """The folder of the newest complete version of the table at ``path``."""
     versions = records(spark, path.rstrip("/"))
     if not versions:
         raise FileNotFoundError(f"no table was stored at {path}")
-    return spark.read.parquet(max(versions, key=lambda r: (r["number"], r["path"]))["path"])
+    return max(versions, key=lambda r: (r["number"], r["path"]))["path"]
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete version of the table at ``path``."""
+    return spark.read.parquet(newest_version(spark, path))
 
 
 # Clean layer -------------------------------------------------------------------

@@ -62,6 +62,7 @@ CASES = {
     "clustered_write": (jobs.clustered_write, refresh_sql.CLUSTERED_WRITE_SQL),
     "register_views": (jobs.register_views, refresh_sql.REGISTER_VIEWS_SQL),
     "materialize_layer": (jobs.materialize_layer, refresh_sql.MATERIALIZE_LAYER_SQL),
+    "publish_derived_tables": (jobs.publish_derived_tables, refresh_sql.PUBLISH_DERIVED_TABLES_SQL),
     "warehouse_refresh": (jobs.warehouse_refresh, refresh_sql.WAREHOUSE_REFRESH_SQL),
     "export_summary_csv": (jobs.export_summary_csv, refresh_sql.EXPORT_SUMMARY_CSV_SQL),
     "export_risk_csv": (jobs.export_risk_csv, refresh_sql.EXPORT_RISK_CSV_SQL),
@@ -73,7 +74,7 @@ ODD = [
     "channel_performance", "cohort_retention", "score_drivers", "return_rate_by_category", "user_features", "churn_scores", "revenue_at_risk", "vip_customers", "cohort_revenue_analysis",
     "pk_violations", "fk_orphans", "column_null_audit", "value_domain_audit", "fill_placeholders",
     "clean_layer_build", "query_log_metrics", "slow_queries", "query_anomalies", "load_inputs_from_csv",
-    "query_concurrency", "lapse_survival",
+    "query_concurrency", "lapse_survival", "publish_derived_tables",
 ]
 
 
