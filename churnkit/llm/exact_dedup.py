@@ -19,6 +19,9 @@ from churnkit.llm.words import ascii_lower
 from churnkit.session import checkpoint_dir, checkpointed
 from churnkit.storage import ANY_AGE, records, write_part
 
+#: The most bits, as a power of two, of the bitmap that marks repeated digests: 64 MB.
+MOST_BITS = 29
+
 #: The session's settings while the stream runs. Preallocated files would cost megabytes per partition.
 STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -35,6 +38,25 @@ def digest(text: Column, bits: int = 256) -> Column:
     return F.substring(F.unhex(F.sha2(normalised(text), 256)), 1, bits // 8)
 
 
+def marked(rows: DataFrame, hits: DataFrame) -> DataFrame:
+    """``rows`` with ``marked``, true for every digest in ``hits`` and for about one other in a hundred.
+
+    The digests of ``hits`` set bits in a bitmap that goes to all tasks, so texts that have
+    no copy are told apart where they are read and never move. The bitmap takes a hundred bits
+    a hit, up to MOST_BITS; beyond that more other rows are marked, and the result stays the same.
+    """
+    bits = 1 << max(15, min(MOST_BITS, (64 * hits.count()).bit_length()))
+    spot = F.pmod(F.xxhash64("digest"), F.lit(bits)) + 1
+    bitmap = hits.select(spot.alias("spot")).groupBy(F.bitmap_bucket_number("spot").alias("bucket"))
+    bitmap = bitmap.agg(F.bitmap_construct_agg(F.bitmap_bit_position("spot")).alias("bitmap"))
+    found = rows.withColumn("spot", spot).withColumn("bucket", F.bitmap_bucket_number("spot")).join(F.broadcast(bitmap), "bucket", "left")
+    position = F.bitmap_bit_position("spot")
+    byte = F.conv(F.hex(F.substring("bitmap", (position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_set = F.expr("shiftright(byte, int(place % 8)) % 2 = 1")
+    found = found.withColumn("byte", byte).withColumn("place", position)
+    return found.withColumn("marked", F.coalesce(is_set, F.lit(False))).drop("spot", "bucket", "bitmap", "byte", "place")
+
+
 class CopyIndex:
     """Digests of all documents that arrived in ``source`` so far, kept below ``folder``.
 
@@ -97,8 +119,9 @@ class CopyIndex:
             place.alias("own"), text.alias("text"), digest(F.col("text"), self.bits).alias("digest")
         )
         hits = checkpointed(self.digests().where("documents > 1"))
+        rows = marked(rows, hits)
         # Only texts behind a hit are compared, each with the one that stays.
-        hit = checkpointed(rows.join(hits, "digest").withColumnRenamed("kept", "keep"))
+        hit = checkpointed(rows.where("marked").join(hits, "digest").withColumnRenamed("kept", "keep"))
         staying = hit.where(F.col("own") == F.col("keep")).select("digest", F.col("text").alias("keep_text"))
         # Different texts under one digest: group these by the full texts instead. They are
         # stored before distinct(), whose need for whole digests would keep Spark from splitting a large group.
@@ -108,9 +131,10 @@ class CopyIndex:
         columns = ["own", "documents", "keep", F.sha2("text", 256).alias("text_sha256")]
         regrouped = texts.join(groups, ["digest", "text"]).select(columns)
         alike = hit.join(mixed, "digest", "left_anti").select(columns)
-        alone = rows.select("own", F.lit(1).cast("long").alias("documents"), F.col("own").alias("keep"), F.sha2("text", 256).alias("text_sha256"), "digest")
-        alone = alone.join(hits, "digest", "left_anti").select("own", "documents", "keep", "text_sha256")
-        return alone.union(alike).union(regrouped).select(
+        single = ["own", F.lit(1).cast("long").alias("documents"), F.col("own").alias("keep"), F.sha2("text", 256).alias("text_sha256")]
+        alone = rows.where("NOT marked").select(single)
+        mistaken = rows.where("marked").select(*single, "digest").join(hits, "digest", "left_anti").drop("digest")
+        return alone.union(mistaken).union(alike).union(regrouped).select(
             F.col("own.doc_id").alias("doc_id"),
             F.col("keep.doc_id").alias("keep_id"),
             F.col("documents").alias("group_size"),

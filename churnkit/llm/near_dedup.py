@@ -33,6 +33,7 @@ SHINGLE = 5
 BANDS, ROWS = 40, 6  # pairs with similarity 0.8 miss all buckets once in 200,000 cases
 PLANES = 4  # bits kept of each register
 LONGS = -(-BANDS * ROWS // 64)  # that hold one bit of every register
+FINE = 4096  # registers, one bit each, for texts that are alike but not linked yet
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -51,6 +52,7 @@ def prob_minhash(sets: list[tuple[np.ndarray, np.ndarray]], registers: int) -> n
     winner = np.zeros((len(sets), registers), np.uint64)
     flat_first, flat_winner = first.ravel(), winner.ravel()
     latest = np.full(len(sets), np.inf)
+    rounds = 0
     while len(element):
         state = scramble(state + _STEP)
         arrival = arrival - np.log(((state >> np.uint64(11)) + np.uint64(1)) * 2.0**-53) / rate
@@ -60,8 +62,10 @@ def prob_minhash(sets: list[tuple[np.ndarray, np.ndarray]], registers: int) -> n
         np.minimum.at(flat_first, place, arrival)
         won = flat_first[place] == arrival
         flat_winner[place[won]] = element[won]
-        live = np.unique(owner)
-        latest[live] = first[live].max(axis=1)
+        rounds += 1
+        if rounds % (1 + registers // 256) == 0:  # only saves work, so not each time where there are many registers
+            live = np.unique(owner)
+            latest[live] = first[live].max(axis=1)
     return winner
 
 
@@ -104,21 +108,40 @@ def sketches(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", "text").mapInPandas(sketched, schema)
 
 
-def promising(a: str, b: str, similarity: float) -> Column:
+def promising(a: str, b: str, similarity: float, registers: int = BANDS * ROWS, planes: int = PLANES) -> Column:
     """Whether the sketches' bits leave a chance that the texts are alike.
 
-    Registers that disagree show it in one of their bits, but for one in 2 ** PLANES.
+    Registers that disagree show it in one of their bits, but for one in 2 ** planes.
     Five standard deviations more are allowed: one link in three million is lost.
     """
-    differ, registers = (1 - similarity) * (1 - 0.5**PLANES), BANDS * ROWS
+    differ, longs = (1 - similarity) * (1 - 0.5**planes), -(-registers // 64)
     most = differ * registers + 5 * (differ * (1 - differ) * registers) ** 0.5
     unequal = lambda i: F.col(f"{a}.bits")[i].bitwiseXOR(F.col(f"{b}.bits")[i])
-    by_long = [reduce(Column.bitwiseOR, [unequal(plane * LONGS + i) for plane in range(PLANES)]) for i in range(LONGS)]
+    by_long = [reduce(Column.bitwiseOR, [unequal(plane * longs + i) for plane in range(planes)]) for i in range(longs)]
     different = reduce(Column.__add__, [F.bit_count(x) for x in by_long])
     sizes = F.least(f"{a}.size", f"{b}.size") >= similarity * F.greatest(f"{a}.size", f"{b}.size")
     return sizes & (different <= most)
 
 
+def fine_sketches(sets: DataFrame) -> DataFrame:
+    """Per row of ``shingle_sets`` the last bit of each of FINE registers.
+
+    Members of a group of copies are often a little less alike than a link needs. The
+    registers of the first sketch are too few to tell them from linked texts.
+    """
+
+    def sketched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for i in range(0, len(batch), 200):  # bounds the arrays held at once
+                part = batch.iloc[i : i + 200]
+                elements = [np.frombuffer(s, "<u4").astype(np.uint64) for s in part["shingles"]]
+                registers = prob_minhash([(e, np.ones(len(e))) for e in elements], FINE)
+                bits = np.packbits((scramble(registers) & np.uint64(1)).astype(bool), axis=1).view(np.int64)
+                yield pd.DataFrame({"doc_id": part["doc_id"], "bits": list(bits)})
+
+    return sets.where(F.octet_length("shingles") > 0).mapInPandas(sketched, "doc_id long, bits array<long>")
+
+
 def shingle_sets(documents: DataFrame) -> DataFrame:
     """Per row: ``doc_id`` and its distinct shingles as sorted 32-bit hashes.
 
@@ -186,32 +209,45 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
     copies = checkpointed(read.groupBy("digest").agg(F.min("doc_id").alias("doc")))
     firsts = read.join(copies.select(F.col("doc").alias("doc_id")).distinct(), "doc_id", "left_semi")
     buckets = firsts.select(F.explode("bands").alias("key"), F.col("doc_id").alias("doc"))
-    shared = buckets.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    waiting = checkpointed(buckets.join(shared, "key", "left_semi"))
-    candidates = firsts.join(waiting.select(F.col("doc").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    candidates = checkpointed(candidates.select("doc_id", "size", "bits"))
+    shared = buckets.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    met = checkpointed(buckets.join(shared, "key"))
+    waiting = met.select("key", "doc")
+    # A text that others were copied from has more in common with them than they have with each other,
+    # so it shares the fullest buckets. As their leader it settles most of a group at once.
+    fullness = met.groupBy(F.col("doc").alias("doc_id")).agg(F.sum("n").alias("fullness"))
+    candidates = checkpointed(firsts.join(fullness, "doc_id").select("doc_id", "size", "bits", "fullness"))
     sets = checkpointed(shingle_sets(documents.join(candidates.select("doc_id"), "doc_id", "left_semi")))
-    order = F.xxhash64("doc_id").alias("order")
+    order = F.struct(-F.col("fullness"), F.xxhash64("doc_id")).alias("order")
     known = candidates.select(F.col("doc_id").alias("doc"), F.struct(order, "doc_id", "size", "bits").alias("me"))
     labels = known.select("doc", F.col("doc").alias("class"))
 
     tried: list[DataFrame] = []
+    precision: dict[str, int] = {}
+    spread = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     leaders = 0  # per bucket; in the first pass each document meets only the foremost leader of all its buckets
     while True:
         members = waiting.join(labels, "doc")
         several = members.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
-        members = checkpointed(members.join(several.select("key"), "key", "left_semi").join(known, "doc"))
+        members = checkpointed(members.join(several.select("key"), "key", "left_semi"))
         if members.isEmpty():
             break
+        if leaders == 1:  # from here on, most pairs are close to the limit
+            left = sets.join(members.select(F.col("doc").alias("doc_id")).distinct(), "doc_id", "left_semi")
+            # Little data but much work, so it is spread over the cluster whatever its size.
+            finer = fine_sketches(left.repartition(spread)).select(F.col("doc_id").alias("doc"), F.col("bits").alias("finer"))
+            known = checkpointed(known.join(finer, "doc").select("doc", F.col("me").withField("bits", F.col("finer")).alias("me")))
+            precision = {"registers": FINE, "planes": 1}
+        members = members.join(known, "doc")
         if leaders:
             place = F.row_number().over(Window.partitionBy("key").orderBy("me.order", "doc"))
             ranked = checkpointed(members.select("key", "doc", "class", "me", place.alias("place")))
+            members = ranked.repartition(spread)
             lead = ranked.where(F.col("place") <= leaders).select("key", F.col("class").alias("other"), F.col("me").alias("lead"))
             waiting = ranked.where(F.col("place") > leaders).select("key", "doc")
         else:
             lead = members.groupBy("key").agg(F.min(F.struct("me", "class")).alias("first"))
             lead = lead.select("key", F.col("first.class").alias("other"), F.col("first.me").alias("lead"))
-        met = members.join(lead, "key").where((F.col("class") != F.col("other")) & promising("me", "lead", similarity))
+        met = members.join(lead, "key").where((F.col("class") != F.col("other")) & promising("me", "lead", similarity, **precision))
         if not leaders:
             met = met.groupBy("doc").agg(F.min("lead").alias("lead"))
         pairs = met.select(F.least("doc", "lead.doc_id").alias("a"), F.greatest("doc", "lead.doc_id").alias("b")).distinct()
@@ -219,7 +255,7 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
             pairs = pairs.join(reduce(DataFrame.union, tried), ["a", "b"], "left_anti")
         tried.append(checkpointed(pairs))
         labels = joined_classes(labels, links(tried[-1], sets, similarity))
-        leaders = max(1, 2 * leaders)
+        leaders = max(1, 16 * leaders)
 
     groups = copies.join(labels, "doc", "left").select("digest", F.coalesce("class", "doc").alias("class"))
     found = read.select("doc_id", "digest").join(groups, "digest")
