@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -77,7 +78,7 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, window: int = 10)
     are the ids of the items that such windows belong to, in no order, or null.
     Null and empty texts have no words and are clean, as is everything for an
     empty benchmark. Items without words match nothing. Rows that share a
-    ``doc_id`` count as parts of one document: they get the same hits.
+    ``doc_id`` are documents of their own.
     """
     windows = checkpointed(with_shingles(benchmark_windows(benchmark, window)))
     slot = F.shiftrightunsigned("shingle", 64 - BITMAP_BITS).alias("slot")
@@ -94,15 +95,16 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, window: int = 10)
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 found = words(text)
-                rows.append((doc_id, len(found), None, None, None, None, None))
+                text_id = np.uint64(xxhash.xxh3_64_intdigest(text or "")).astype(np.int64).item()
+                rows.append((doc_id, text_id, len(found), None, None, None, None, None))
                 for length, at, shingle in promising(word_hashes(found), maps):
                     first = max(0, at - length + 1)
                     around = b" ".join(found[first : at + length]).decode()
-                    rows.append((doc_id, None, length, at, shingle, around, at - first))
-            columns = ["doc_id", "n_words", "length", "position", "shingle", "around", "own"]
+                    rows.append((doc_id, text_id, None, length, at, shingle, around, at - first))
+            columns = ["doc_id", "text_id", "n_words", "length", "position", "shingle", "around", "own"]
             yield pd.DataFrame(rows, columns=columns, dtype=object)
 
-    schema = "doc_id long, n_words long, length int, position long, shingle long, around string, own int"
+    schema = "doc_id long, text_id long, n_words long, length int, position long, shingle long, around string, own int"
     read = checkpointed(documents.select("doc_id", "text").mapInPandas(searched, schema))
     places = read.where("n_words is null").drop("n_words")
 
@@ -122,20 +124,20 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, window: int = 10)
         places.join(prefixes, ["length", "shingle"])
         .where(F.col("own") >= F.col("offset"))
         .where(there == F.col("words"))
-        .select("doc_id", "words", (F.col("position") - F.col("offset")).alias("first"), "length")
+        .select("doc_id", "text_id", "words", (F.col("position") - F.col("offset")).alias("first"), "length")
     )
     hits = checkpointed(hits)
 
-    covered = Window.partitionBy("doc_id").orderBy("first", "length").rowsBetween(Window.unboundedPreceding, -1)
+    covered = Window.partitionBy("doc_id", "text_id").orderBy("first", "length").rowsBetween(Window.unboundedPreceding, -1)
     end = F.col("first") + F.col("length")
-    new = hits.select("doc_id", F.greatest(F.lit(0), end - F.greatest("first", F.coalesce(F.max(end).over(covered), F.lit(0)))).alias("new"))
-    n_hit = new.groupBy("doc_id").agg(F.sum("new").alias("n_hit"))
+    new = hits.select("doc_id", "text_id", F.greatest(F.lit(0), end - F.greatest("first", F.coalesce(F.max(end).over(covered), F.lit(0)))).alias("new"))
+    n_hit = new.groupBy("doc_id", "text_id").agg(F.sum("new").alias("n_hit"))
     items = (
-        hits.select("doc_id", "words").distinct().join(windows.select("words", "item_id"), "words")
-        .groupBy("doc_id").agg(F.collect_set("item_id").alias("items"))
+        hits.select("doc_id", "text_id", "words").distinct().join(windows.select("words", "item_id"), "words")
+        .groupBy("doc_id", "text_id").agg(F.collect_set("item_id").alias("items"))
     )
-    found = n_hit.join(items, "doc_id")
+    found = n_hit.join(items, ["doc_id", "text_id"])
     return (
-        read.where("n_words is not null").select("doc_id", "n_words").join(found, "doc_id", "left")
+        read.where("n_words is not null").select("doc_id", "text_id", "n_words").join(found, ["doc_id", "text_id"], "left").drop("text_id")
         .withColumn("n_hit", F.coalesce("n_hit", F.lit(0)))
     )

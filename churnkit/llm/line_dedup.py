@@ -77,20 +77,25 @@ def without_common_lines(documents: DataFrame, runs: LineRuns, min_documents: in
 
     Lines that at least ``min_documents`` documents of ``runs`` hold lose all
     their occurrences; blank lines stay. Null and empty texts are one empty
-    line. Every row counts as a document, repeated rows too. Columns other than
-    ``doc_id`` and ``text`` pass through; they may not be named ``n_lines`` or
-    ``n_dropped``.
+    line. Every row counts as a document, repeated rows too, and an empty table
+    gives no rows. Other columns pass through, but for earlier ones named
+    ``n_lines`` or ``n_dropped``, which are replaced.
     """
-    lines = documents.select("doc_id", F.explode(F.array_distinct(line_digests(F.col("text")))).alias("line"))
-    shared = lines.join(runs.common(min_documents).hint("merge"), "line", "left_semi")
-    per_document = shared.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set("line").alias("_common"))
-    joined = documents.join(per_document, F.col("doc_id").eqNullSafe(F.col("_doc")), "left")
+    counts = ("n_lines", "n_dropped")
     text = F.coalesce("text", F.lit(""))
-    pairs = F.arrays_zip(F.split(text, "\n").alias("line"), line_digests(F.col("text")).alias("digest"))
-    stays = lambda p: p["digest"].isNull() | ~F.array_contains(F.col("_common"), p["digest"])
-    kept = F.when(F.col("_common").isNull(), F.split(text, "\n")).otherwise(
-        F.transform(F.filter(pairs, stays), lambda p: p["line"])
-    )
-    out = joined.withColumn("_kept", kept).withColumn("n_lines", F.size(F.split(text, "\n")).cast("long"))
-    out = out.withColumn("n_dropped", F.col("n_lines") - F.size("_kept"))
-    return out.withColumn("text", F.array_join("_kept", "\n")).drop("_doc", "_common", "_kept")
+    # Rows that share an id can have different texts, so lines are dropped by id and text.
+    key = [F.col("doc_id").alias("id"), F.xxhash64(text).alias("hash")]
+    places = documents.select(*key, F.posexplode(line_digests(F.col("text"))).alias("place", "line")).where("line is not null")
+    shared = places.join(runs.common(min_documents).hint("merge"), "line", "left_semi")
+    drops = shared.groupBy(F.col("id").alias("of_id"), F.col("hash").alias("of_hash")).agg(F.collect_set("place").alias("drop"))
+
+    others = [c for c in documents.columns if c not in ("text", *counts)]
+    rows = documents.select(F.struct(*others).alias("row"), *key, F.split(text, "\n").alias("lines"))
+    joined = rows.join(drops, F.col("id").eqNullSafe(F.col("of_id")) & (F.col("hash") == F.col("of_hash")), "left")
+    # Numbers are looked up by hash, so the time grows with the lines, however many of them go.
+    stay = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("drop"))
+    kept = F.when(F.col("drop").isNull(), F.col("lines")).otherwise(F.transform(stay, lambda i: F.col("lines")[i]))
+    cleaned = {"text": F.array_join(kept, "\n"), "n_lines": F.size("lines").cast("long")}
+    cleaned["n_dropped"] = F.when(F.col("drop").isNull(), 0).otherwise(F.size("drop")).cast("long")
+    columns = [c for c in documents.columns if c not in counts] + list(counts)
+    return joined.select(*[cleaned.get(c, F.col("row")[c]).alias(c) for c in columns])

@@ -1,17 +1,18 @@
 """Find secrets in texts, also where they hide under layers of encoding.
 
 Every text starts a worklist. Each layer on it is searched for secrets, then
-decoded further: percent and Unicode escapes, base64 runs, also those broken into
-lines, and compressed data inside those. A decoded layer joins the worklist
-unless the same content from the same place was there before, so the work ends
-when nothing new appears. Every find is mapped back to the characters of the
-original text that it came from.
+decoded further: percent and Unicode escapes down to the last level, base64 runs,
+also those broken into lines, and compressed data inside those, piece by piece. A
+decoded layer joins the worklist unless the same content from the same place was
+there before, so the work ends when nothing new appears. Every find is mapped back
+to the characters of the original text that it came from.
 """
 
 from __future__ import annotations
 
 import base64
 import binascii
+import codecs
 import re
 import zlib
 from bisect import bisect_right
@@ -20,6 +21,7 @@ from dataclasses import dataclass
 from itertools import accumulate, chain, groupby
 
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame
 
 KINDS = ("assign", "access", "hex")
@@ -29,13 +31,17 @@ ASSIGNED = re.compile(
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{16,}")  # greedy, so the same runs as of any length with the short ones dropped
 
-ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+")
+ESCAPE = re.compile(r"%[0-9A-Fa-f]{2}|\\u[0-9A-Fa-f]{4}")
+#: Escapes are made of these characters only, so nested ones can't reach beyond such a run.
+ESCAPED = re.compile(r"[%\\u0-9A-Fa-f]*(?:%[0-9A-Fa-f]{2}|\\u[0-9A-Fa-f]{4})[%\\u0-9A-Fa-f]*")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 LINE = re.compile(r"[A-Za-z0-9+/_-]+={0,2}")
 #: Lines that may continue each other's base64. Nothing is tried twice, so long runs cost linear time.
 LINES = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]++(?:[ \t]*+\r?\n[ \t]*+[A-Za-z0-9+/_-]++)++={0,2}")
-#: More than this is inflated from one compressed run only as far as the limit; ``cut_layers`` counts such runs.
-LAYER_BYTES = 64 << 20
+#: Compressed data may start after a separator inside a longer run.
+PACKED = re.compile(r"(?<=[/_-])(?:H4sI|eJ|eN|eA|eF)")
+#: Inflated data is searched in pieces of this size that overlap by OVERLAP.
+PIECE, OVERLAP = 16 << 20, 1 << 20
 
 Span = tuple[str, int, int]
 Locate = Callable[[int, int], tuple[int, int]]
@@ -60,22 +66,49 @@ def matches(text: str) -> Iterator[Span]:
         yield "hex", m.start(), m.end()
 
 
-def unescaped(run: str) -> str:
-    if run[0] == "%":
-        return bytes.fromhex(run.replace("%", "")).decode("utf-8", "replace")
-    return bytes.fromhex(run.replace("\\u", "")).decode("utf-16-be", "replace")
+def unescaped(text: str, start: int, end: int) -> Iterator[tuple[str, int, int]]:
+    """The characters of a run of escapes with every level resolved, each with the range it stands in.
+
+    Characters go onto a stack. As soon as the last ones spell an escape, its value takes
+    their place and can complete another one, so any depth takes time in proportion to the run.
+    """
+    stack: list[tuple[str | int, int, int]] = []  # a number is one byte of a longer character
+    for at in range(start, end):
+        stack.append((text[at], at, at + 1))
+        while True:
+            tail = [s[0] if isinstance(s[0], str) else " " for s in stack[-6:]]
+            if ESCAPE.fullmatch(last := "".join(tail[-3:])):
+                value, size = int(last[1:], 16), 3
+                new: str | int = chr(value) if value < 128 else value
+            elif ESCAPE.fullmatch(last := "".join(tail)):
+                new, size = chr(int(last[2:], 16)), 6
+            else:
+                break
+            stack[-size:] = [(new, stack[-size][1], stack[-1][2])]
+    for many, group in groupby(stack, key=lambda s: isinstance(s[0], int) or "\ud800" <= s[0] <= "\udfff"):
+        parts = list(group)
+        if many:
+            data = b"".join(bytes([v]) if isinstance(v, int) else v.encode("utf-16-be", "surrogatepass") for v, _, _ in parts)
+            whole = data.decode("utf-8" if isinstance(parts[0][0], int) else "utf-16-be", "replace")
+            yield whole, parts[0][1], parts[-1][2]
+        else:
+            yield from parts
 
 
 def without_escapes(layer: Layer) -> Layer | None:
-    """The whole layer with its escapes resolved; each run of escapes maps as one piece."""
+    """The whole layer with its escapes resolved."""
     out: list[str] = []
     at: list[tuple[int, int, int]] = []  # position here, start and end there; start == end: plain text
     here = there = 0
-    for m in ESCAPES.finditer(layer.text):
-        plain, decoded = layer.text[there : m.start()], unescaped(m[0])
-        at += [(here, there, there), (here + len(plain), m.start(), m.end())]
-        out += [plain, decoded]
-        here, there = here + len(plain) + len(decoded), m.end()
+    for m in ESCAPED.finditer(layer.text):
+        out.append(layer.text[there : m.start()])
+        at.append((here, there, there))
+        here += len(out[-1])
+        for piece, start, end in unescaped(layer.text, *m.span()):
+            out.append(piece)
+            at.append((here, start, end))
+            here += len(piece)
+        there = m.end()
     if not out:
         return None
     at.append((here, there, there))
@@ -111,37 +144,81 @@ def wrapped_runs(text: str) -> Iterator[list[list[tuple[int, int]]]]:
             first = last
 
 
-def content(run: str) -> tuple[str, bool, bool] | None:
-    """The text that a base64 run holds, whether it was compressed, and whether it was cut at LAYER_BYTES."""
+def bytes_of(run: str) -> bytes:
     run = run.rstrip("=")
     run = run[: len(run) - (len(run) % 4 == 1)]
-    try:
-        data = base64.b64decode(run.replace("-", "+").replace("_", "/") + "=" * (-len(run) % 4), validate=True)
-    except binascii.Error:
-        return None
-    packed = data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and int.from_bytes(data[:2], "big") % 31 == 0
-    cut = False
-    if packed:
+    return base64.b64decode(run.replace("-", "+").replace("_", "/") + "=" * (-len(run) % 4), validate=True)
+
+
+def inflated(data: bytes) -> Iterator[str]:
+    """The text in compressed ``data``, in overlapping pieces; nothing if it isn't compressed text.
+
+    Further members of the data follow the first, and what is damaged ends it.
+    """
+    decode, text = codecs.getincrementaldecoder("utf-8")().decode, ""
+    while data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and int.from_bytes(data[:2], "big") % 31 == 0:
         inflater = zlib.decompressobj(wbits=47)
-        try:
-            data = inflater.decompress(data, LAYER_BYTES)
-        except zlib.error:
-            packed = False
-        cut = packed and bool(inflater.unconsumed_tail)
-    try:
-        return data.decode("utf-8", "ignore" if cut else "strict"), packed, cut
-    except UnicodeDecodeError:
-        return None
+        while data and not inflater.eof:
+            try:
+                text += decode(inflater.decompress(data, PIECE))
+            except (zlib.error, UnicodeDecodeError):
+                data = b""
+                break
+            data = inflater.unconsumed_tail
+            if len(text) >= PIECE:
+                yield text
+                text = text[-OVERLAP:]
+        data = inflater.unused_data if inflater.eof else b""
+    if text:
+        yield text
 
 
-def from_base64(layer: Layer) -> Iterator[tuple[Layer, bool]]:
-    """The texts that base64 runs hold, inflated if compressed, and whether one was cut at LAYER_BYTES."""
+def from_base64(layer: Layer) -> Iterator[Layer]:
+    """The texts that base64 runs hold, inflated if compressed."""
     for ways in chain(([[m.span()]] for m in BASE64.finditer(layer.text)), wrapped_runs(layer.text)):
         for lines in ways:
-            if found := content("".join(layer.text[start:end] for start, end in lines)):
-                text, packed, cut = found
-                yield Layer(text, located(layer, lines, whole=packed or not text.isascii())), cut
+            run = "".join(layer.text[start:end] for start, end in lines)
+            try:
+                data = bytes_of(run)
+            except binascii.Error:
+                continue
+            packed = False
+            for text in inflated(data):
+                packed = True
+                yield Layer(text, located(layer, lines, whole=True))
+            if packed:
                 break
+            try:
+                text = data.decode("utf-8")
+            except UnicodeDecodeError:
+                continue
+            yield Layer(text, located(layer, lines, whole=not text.isascii()))
+            break
+        else:
+            if len(ways) == 1:
+                yield from inside_run(layer, *ways[0][0])
+
+
+def inside_run(layer: Layer, start: int, end: int) -> Iterator[Layer]:
+    """What a run holds whose base64 starts further inside, as after a part of a web address.
+
+    Text shows up in one of the four alignments, whatever stands before it; a byte is a
+    character here, since secrets are ASCII. Compressed data has to start at its first byte.
+    """
+    run = layer.text[start:end]
+    for skipped in range(4):
+        try:
+            yield Layer(bytes_of(run[skipped:]).decode("latin-1"), located(layer, [(start + skipped, end)], whole=False))
+        except binascii.Error:
+            continue
+    for m in PACKED.finditer(run):
+        try:
+            head = bytes_of(run[m.start() : m.start() + 64])
+            if any(True for _ in inflated(head)):  # tells compressed text from chance without reading on
+                for text in inflated(bytes_of(run[m.start() :])):
+                    yield Layer(text, located(layer, [(start + m.start(), end)], whole=True))
+        except binascii.Error:
+            continue
 
 
 def located(layer: Layer, lines: list[tuple[int, int]], whole: bool) -> Locate:
@@ -158,28 +235,33 @@ def located(layer: Layer, lines: list[tuple[int, int]], whole: bool) -> Locate:
     return lambda start, end: layer.locate(place(start * 4 // 3), place(-(-end * 4 // 3) - 1) + 1)
 
 
-def scan(text: str) -> tuple[list[Span], list[Span], int]:
-    """Finds in the text itself, all finds with those of decoded layers, and how many layers were cut.
+def scan(text: str) -> tuple[list[Span], list[Span]]:
+    """Finds in the text itself, and all finds with those of decoded layers.
 
     Both lists are ordered by start, then kind, and hold no repeats.
     """
     order = lambda span: (span[1], KINDS.index(span[0]), span[2])
+
+    def decoded(layer: Layer) -> Iterator[Layer]:
+        if ("%" in layer.text or "\\u" in layer.text) and (plainer := without_escapes(layer)):
+            yield plainer
+        yield from from_base64(layer)
+
     plain = sorted(matches(text), key=order)
-    found, cut_layers = set(plain), 0
-    work, seen = [Layer(text, lambda start, end: (start, end))], {(text, 0, len(text))}
+    found = set(plain)
+    # Layers are decoded one at a time, so the pieces of large data are never held together.
+    work, seen = [decoded(Layer(text, lambda start, end: (start, end)))], set()
     while work:
-        layer = work.pop()
-        decoded = list(from_base64(layer))
-        if ("%" in layer.text or "\\u" in layer.text) and (plainer := without_escapes(layer)):
-            decoded.append((plainer, False))
-        for new, cut in decoded:
-            cut_layers += cut
-            key = new.text, *new.locate(0, len(new.text))
-            if new.text and key not in seen:
+        new = next(work[-1], None)
+        if new is None:
+            work.pop()
+        elif new.text:
+            key = xxhash.xxh3_128_digest(new.text.encode("utf-8", "surrogatepass")), *new.locate(0, len(new.text))
+            if key not in seen:
                 seen.add(key)
-                work.append(new)
                 found.update((kind, *new.locate(start, end)) for kind, start, end in matches(new.text))
-    return plain, sorted(found, key=order), cut_layers
+                work.append(decoded(new))
+    return plain, sorted(found, key=order)
 
 
 def written(spans: list[Span]) -> str:
@@ -199,13 +281,13 @@ def find_secrets(documents: DataFrame) -> DataFrame:
         for batch in batches:
             rows = []
             for text in batch["text"]:
-                plain, spans, cut = scan(text or "")
+                plain, spans = scan(text or "")
                 kinds = [s[0] for s in plain]
-                rows.append([*(kinds.count(k) for k in KINDS), written(plain), written(spans), cut])
-            out = pd.DataFrame(rows, columns=["n_assign", "n_access", "n_hex", "plain_spans", "spans", "cut_layers"])
+                rows.append([*(kinds.count(k) for k in KINDS), written(plain), written(spans)])
+            out = pd.DataFrame(rows, columns=["n_assign", "n_access", "n_hex", "plain_spans", "spans"])
             out.insert(0, "doc_id", batch["doc_id"].to_numpy())
             yield out
 
     return documents.select("doc_id", "text").mapInPandas(
-        scanned, "doc_id long, n_assign long, n_access long, n_hex long, plain_spans string, spans string, cut_layers int"
+        scanned, "doc_id long, n_assign long, n_access long, n_hex long, plain_spans string, spans string"
     )

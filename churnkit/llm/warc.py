@@ -128,6 +128,7 @@ def write_bundles(pages: DataFrame, folder: str | None = None, min_revisit_bytes
     rows = pages.where("page_id is not null").select("page_id", "url", "html")
     # Rows that share an id can have different payloads, so the id alone doesn't tell which one is a revisit.
     rows = rows.select("*", payload_digest()).join(revisits(rows, min_revisit_bytes), ["page_id", "digest"], "left").drop("digest")
+    rows = rows.withColumn("refers_to", F.col("refers_to").cast("string"))  # pandas rounds large numbers beside a null
 
     def written(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, path = fs.FileSystem.from_uri(folder)

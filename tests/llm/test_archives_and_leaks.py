@@ -50,6 +50,21 @@ def test_pages_that_share_an_id_keep_their_own_payloads(spark):
     }
 
 
+def test_large_page_ids(spark):
+    page, first = "<p>same</p>" * 20, 2**60 + 1
+    table = spark.createDataFrame([(first, "a", page), (first + 2, "b", page), (5, "c", "other")], "page_id long, url string, html string")
+    found = read_records(write_bundles(table.coalesce(1))).select("page_id", "record_type", "refers_to", "payload_bytes").collect()
+    assert {tuple(r) for r in found} == {(first, "response", None, 220), (first + 2, "revisit", first, 220), (5, "response", None, 5)}
+
+
+def test_texts_that_share_an_id_are_searched_apart(spark, documents):
+    words = [f"w{i}" for i in range(12)]
+    items = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    rows = [(7, " ".join(words[:10])), (7, " ".join(["x", *words])), (7, "clean"), (7, "clean")]
+    found = sorted((r["n_words"], r["n_hit"]) for r in find_passages(documents(rows), items).collect())
+    assert found == [(1, 0), (1, 0), (10, 10), (13, 12)]
+
+
 def test_no_pages_no_records(spark):
     empty = spark.createDataFrame([], "page_id long, url string, html string")
     assert read_records(write_bundles(empty)).count() == 0

@@ -75,6 +75,21 @@ def test_lines_shared_by_enough_documents_go_everywhere(spark, documents):
     assert sorted(tuple(r) for r in out.select("doc_id", "text", "n_lines", "n_dropped").collect()) == sorted(expected)
 
 
+def test_many_shared_lines_and_clashing_columns(spark):
+    """Time grows with the lines; columns named like the job's own don't disturb it."""
+    text = "\n".join(f"line {i}" for i in range(40_000))
+    rows = [(i, text + f"\nown {i}", "kept", -1, -1) for i in range(10)] + [(10, "line 1\nalone", "kept", -1, -1), (10, "other\nline 2", "kept", -1, -1)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, _doc string, n_lines int, hash int")
+    runs = LineRuns(spark)
+    runs.add(table)
+    out = without_common_lines(table, runs)
+    assert out.columns == ["doc_id", "text", "_doc", "hash", "n_lines", "n_dropped"]
+    expected = [(i, f"own {i}", "kept", -1, 40_001, 40_000) for i in range(10)] + [(10, "alone", "kept", -1, 2, 1), (10, "other", "kept", -1, 2, 1)]
+    assert sorted(map(tuple, out.collect())) == expected
+    nothing = table.limit(0)
+    assert without_common_lines(nothing, runs).count() == 0
+
+
 def jaccard(a, b):
     def five(text):
         w = words(text)
