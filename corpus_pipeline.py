@@ -34,9 +34,12 @@ def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates: the one with the smallest id."""
+    """Keep one document of each group of near-duplicates: the one with the smallest id, and of rows that share it, one."""
     classes = near_dedup.near_duplicates(docs)
-    return docs.join(classes.where("doc_id = class_id").select("doc_id"), "doc_id", "left_semi")
+    kept = docs.join(classes.where("doc_id = class_id").select("doc_id"), "doc_id", "left_semi")
+    repeated = docs.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    single = kept.join(repeated, "doc_id", "left_anti")
+    return single.union(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
