@@ -9,8 +9,9 @@ agree in a register with the probability Jaccard similarity of the sets.
 
 Documents that agree in a whole band of registers share a bucket. They are
 compared on their real shingles, and links join them into classes. Buckets are
-worked through by leaders instead of by pairs: a leader is compared with the
-bucket's members of other classes, unless their sketches rule a link out. More leaders follow while a bucket still
+worked through by leaders instead of by pairs: a leader, first the text that shares
+the fullest buckets, is compared with the bucket's members of other classes, unless
+their sketches rule a link out. More leaders follow while a bucket still
 holds several classes, so every link inside a bucket takes effect, and a large
 group of copies costs about one comparison per copy.
 """
@@ -223,7 +224,7 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
 
     tried: list[DataFrame] = []
     precision: dict[str, int] = {}
-    spread = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    spread = 2 * documents.sparkSession.sparkContext.defaultParallelism
     leaders = 0  # per bucket; in the first pass each document meets only the foremost leader of all its buckets
     while True:
         members = waiting.join(labels, "doc")
