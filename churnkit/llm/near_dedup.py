@@ -256,7 +256,7 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
             pairs = pairs.join(reduce(DataFrame.union, tried), ["a", "b"], "left_anti")
         tried.append(checkpointed(pairs))
         labels = joined_classes(labels, links(tried[-1], sets, similarity))
-        leaders = max(1, 16 * leaders)
+        leaders = max(1, 64 * leaders)
 
     groups = copies.join(labels, "doc", "left").select("digest", F.coalesce("class", "doc").alias("class"))
     found = read.select("doc_id", "digest").join(groups, "digest")
