@@ -437,3 +437,47 @@ SELECT plan, days AS case_days, at_risk, lapsed_users, open_users,
         WHERE s.plan IS NOT DISTINCT FROM k.plan AND s.days <= k.days) AS active_share
 FROM k
 """
+
+# Every choice of up to five events of a session, in order, is a path it contains.
+PATHS_TO_PURCHASE_SQL = f"""
+WITH RECURSIVE {_ENFORCED},
+visits AS (
+  SELECT session_id, event_type, row_number() OVER (PARTITION BY session_id ORDER BY event_ts, event_id) AS i
+  FROM events_e WHERE session_id IS NOT NULL AND event_ts IS NOT NULL AND event_type IS NOT NULL),
+bought AS (SELECT session_id, max(i) AS last_purchase FROM visits WHERE event_type = 'purchase' GROUP BY session_id),
+steps AS (SELECT * FROM visits WHERE event_type <> 'purchase'),
+found AS (
+  SELECT session_id, i, [event_type] AS path FROM steps
+  UNION
+  SELECT f.session_id, s.i, list_append(f.path, s.event_type)
+  FROM found f JOIN steps s ON s.session_id = f.session_id AND s.i > f.i WHERE len(f.path) < 5),
+contained AS (
+  SELECT session_id, path, coalesce(bool_or(last_purchase > i), false) AS purchased
+  FROM found LEFT JOIN bought USING (session_id) GROUP BY session_id, path)
+SELECT path[1] AS step_1, path[2] AS step_2, path[3] AS step_3, path[4] AS step_4, path[5] AS step_5,
+       count(*) AS sessions, count(*) FILTER (WHERE purchased) AS purchase_sessions,
+       CAST(count(*) FILTER (WHERE purchased) AS DOUBLE) / count(*) AS purchase_rate
+FROM contained GROUP BY path
+HAVING count(*) * 10000 >= (SELECT count(DISTINCT session_id) FROM visits)"""
+
+# Exact counts; the job's estimates equal them up to 16,384 users.
+SEGMENT_OVERLAP_SQL = f"""
+WITH {_ENFORCED},
+active AS (
+  SELECT DISTINCT strftime(e.event_ts, '%Y-%m') AS month, user_id, u.plan, u.channel
+  FROM events_e e JOIN users_e u USING (user_id) WHERE e.event_ts IS NOT NULL),
+grouped AS (
+  SELECT 'all' AS dimension, CAST(NULL AS VARCHAR) AS value, month, user_id FROM active
+  UNION ALL SELECT 'plan', plan, month, user_id FROM active
+  UNION ALL SELECT 'channel', channel, month, user_id FROM active),
+sizes AS (SELECT dimension, value, month, count(*) AS n FROM grouped GROUP BY ALL),
+shared AS (
+  SELECT a.dimension, a.value, a.month, b.month AS later_month, count(*) AS n
+  FROM grouped a JOIN grouped b ON a.dimension = b.dimension AND a.user_id = b.user_id AND a.month < b.month
+  GROUP BY ALL)
+SELECT a.dimension, a.value, a.month, b.month AS later_month, coalesce(s.n, 0) AS shared_users,
+       a.n + b.n - coalesce(s.n, 0) AS either_users
+FROM sizes a JOIN sizes b
+  ON a.dimension = b.dimension AND a.value IS NOT DISTINCT FROM b.value AND a.month < b.month
+LEFT JOIN shared s
+  ON s.dimension = a.dimension AND s.value IS NOT DISTINCT FROM a.value AND s.month = a.month AND s.later_month = b.month"""

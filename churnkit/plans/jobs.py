@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from churnkit.config import DEFAULT_CONFIG
-from churnkit.operators import audits, concurrency, history, keys, querylog, reports, risk, scoring, survival
+from churnkit.operators import audits, concurrency, history, keys, paths, querylog, reports, risk, scoring, summaries, survival
 from churnkit.operators import features as feat
 from churnkit.operators.forecast import Forecasts
 from churnkit.operators.history import OUTCOME_DAYS
@@ -190,6 +190,20 @@ def purchase_funnel(spark: SparkSession, folder: str) -> DataFrame:
     return reports.purchase_funnel(_wh(spark, folder).raw["events_clean"])
 
 
+def paths_to_purchase(spark: SparkSession, folder: str) -> DataFrame:
+    columns = ["session_id", "event_ts", "event_type"]
+    return paths.paths_to_purchase(keys.enforced_events(_wh(spark, folder).raw["events_clean"], columns))
+
+
+def segment_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Summaries of each month's active users are stored first; the answer reads only them."""
+    wh = _wh(spark, folder)
+    store = summaries.SummaryStore(spark, sinks.run_folder(spark, "active-users"))
+    keyed = wh.raw["events_clean"].where("event_id IS NOT NULL")  # repeats don't change who was active
+    store.add(summaries.monthly_users(keyed, wh.users_with(["user_id", "plan", "channel"])))
+    return summaries.segment_overlap(store.read())
+
+
 def risk_history(spark: SparkSession, folder: str) -> DataFrame:
     wh = _wh(spark, folder)
     return history.risk_history(wh.users_with(["user_id"]), wh.orders, wh.events, wh.snapshot, wh.cfg)
@@ -315,6 +329,13 @@ def latency_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     return querylog.latency_quantiles_approx(_log(spark, folder))
 
 
+def latency_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily summaries of the log are stored first; the answer reads only them."""
+    store = summaries.SummaryStore(spark, sinks.run_folder(spark, "latencies"))
+    store.add(summaries.daily_latencies(_log(spark, folder)))
+    return summaries.latency_history(store.read())
+
+
 # Storage, publication and exports ----------------------------------------------
 
 

@@ -59,6 +59,8 @@ CASES = {
     "query_pattern_stats": (jobs.query_pattern_stats, querylog_sql.QUERY_PATTERN_STATS_SQL),
     "query_concurrency": (jobs.query_concurrency, querylog_sql.QUERY_CONCURRENCY_SQL),
     "lapse_survival": (jobs.lapse_survival, warehouse_sql.LAPSE_SURVIVAL_SQL),
+    "paths_to_purchase": (jobs.paths_to_purchase, warehouse_sql.PATHS_TO_PURCHASE_SQL),
+    "segment_overlap": (jobs.segment_overlap, warehouse_sql.SEGMENT_OVERLAP_SQL),
     "clustered_write": (jobs.clustered_write, refresh_sql.CLUSTERED_WRITE_SQL),
     "register_views": (jobs.register_views, refresh_sql.REGISTER_VIEWS_SQL),
     "materialize_layer": (jobs.materialize_layer, refresh_sql.MATERIALIZE_LAYER_SQL),
@@ -75,6 +77,7 @@ ODD = [
     "pk_violations", "fk_orphans", "column_null_audit", "value_domain_audit", "fill_placeholders",
     "clean_layer_build", "query_log_metrics", "slow_queries", "query_anomalies", "load_inputs_from_csv",
     "query_concurrency", "lapse_survival", "publish_derived_tables",
+    "paths_to_purchase", "segment_overlap",
 ]
 
 
