@@ -53,39 +53,58 @@ def percentile_bounds(features: DataFrame, cfg: RetentionConfig = DEFAULT_CONFIG
     return b.select(*[F.col(name).cast("double").alias(name) for name in FEATURE_BOUNDS.values()])
 
 
-def _pct_hundredths_ratio(x_units: Column, bound: Column, x_scale: int) -> tuple[Column, Column]:
-    """Numerator and denominator of ``100 * (100 x / b)`` as integral decimals.
+def _with_terms(bounds: DataFrame) -> DataFrame:
+    """``bounds`` with what scoring needs of each bound ``b``; the same for all users, so worked out once.
 
-    ``x_units`` is ``x * 10**x_scale`` as an integer; ``bound`` a decimal of scale 13.
+    For a feature value ``x``, ``100 * (100 x / b)`` is the fraction ``2 n / 2 d`` of integral decimals with
+    ``2 n = x * _by_`` and ``2 d = _width_``, a positive number (NULL if the bound is 0). As a double it is
+    about ``x * _rate_``.
+    """
+    cols = []
+    for name in FEATURE_BOUNDS.values():
+        den = (F.col(name) * _BOUND_UNIT).cast(INTEGRAL)
+        size = F.nullif(F.abs(den), F.lit(0).cast(INTEGRAL))
+        factor = dec(2 * 10 ** (4 + BOUND_SCALE))
+        cols += [
+            F.try_divide(F.lit(10000.0), F.col(name).cast("double")).alias(f"_rate_{name}"),
+            F.when(den < 0, -factor).otherwise(factor).alias(f"_by_{name}"),
+            size.alias(f"_half_{name}"),
+            (size * 2).cast(INTEGRAL).alias(f"_width_{name}"),
+            (size * 20000).cast(INTEGRAL).alias(f"_cap_{name}"),
+            (size * 20001).cast(INTEGRAL).alias(f"_top_{name}"),
+        ]
+    return bounds.select("*", *cols)
+
+
+def _clear_score(b: str) -> str:
+    """Hundredths of ``min(100, q)``, rounded, wherever a double leaves no doubt about them; else NULL.
+
+    In this range the double is off by less than 1e-10, so only values next to a half are
+    in doubt. Dividing long decimals takes far more time than all the rest of the scoring.
     """
-    den = (bound * _BOUND_UNIT).cast(INTEGRAL)
-    num = x_units.cast(INTEGRAL) * dec(10 ** (4 + BOUND_SCALE - x_scale))
-    # Keep the denominator positive so comparisons below need no sign cases.
-    negative = den < 0
     return (
-        F.when(negative, -num).otherwise(num).cast(INTEGRAL),
-        F.when(negative, -den).otherwise(den).cast(INTEGRAL),
+        f"CASE WHEN _near_{b} >= 10001 THEN 10000 "
+        f"WHEN _near_{b} > -20000 AND abs(_near_{b} - floor(_near_{b}) - 0.5D) > 1e-6D THEN least(10000, floor(_near_{b} + 0.5D)) END"
     )
 
 
-def _capped_score(n: str, d: str) -> Column:
-    """Hundredths of ``R(min(100, q))`` where ``100 q = n / d`` and ``d > 0`` (column names)."""
+def _capped_score(b: str) -> Column:
+    """Hundredths of ``R(min(100, q))`` where ``100 q`` is the fraction of bound ``b``."""
     return F.expr(
-        f"CASE WHEN {d} = 0 THEN NULL WHEN {n} >= 10000 * {d} THEN 10000 "
-        f"WHEN {n} >= 0 THEN (2 * {n} + {d}) div (2 * {d}) "
-        f"ELSE -((2 * (-{n}) + {d}) div (2 * {d})) END"
+        f"coalesce({_clear_score(b)}, CASE WHEN _n_{b} >= _cap_{b} THEN 10000 "
+        f"WHEN _n_{b} >= 0 THEN (_n_{b} + _half_{b}) div _width_{b} "
+        f"ELSE -((_half_{b} - _n_{b}) div _width_{b}) END)"
     )
 
 
-def _inverted_score(n: str, d: str) -> Column:
-    """Hundredths of ``R(max(0, 100 - min(100, q)))`` where ``100 q = n / d`` and ``d > 0``.
+def _inverted_score(b: str) -> Column:
+    """Hundredths of ``R(max(0, 100 - min(100, q)))`` where ``100 q`` is the fraction of bound ``b``.
 
     Below the cap ``100 - q`` is positive, so rounding half away from zero is
     ``floor(10000 - n/d + 1/2) = (20001 d - 2 n) div (2 d)``.
     """
     return F.expr(
-        f"CASE WHEN {d} = 0 THEN NULL WHEN {n} >= 10000 * {d} THEN 0 "
-        f"ELSE (20001 * {d} - 2 * {n}) div (2 * {d}) END"
+        f"coalesce(10000 - {_clear_score(b)}, CASE WHEN _n_{b} >= _cap_{b} THEN 0 ELSE (_top_{b} - _n_{b}) div _width_{b} END)"
     )
 
 
@@ -95,27 +114,23 @@ def normalized_scores(
     """Scored users with their features and the four sub-scores (``decimal(9,2)``).
 
     ``bounds`` is the exact bounds table from ``exact_bounds`` with the same ``by``. The
-    integer ratio terms are projected once as columns and the rounding step
-    refers to them by name, which keeps the generated code small.
+    fractions are projected once as columns and the rounding step refers to them by
+    name, which keeps the generated code small.
     """
-    scored = scored_users(features, cfg)
-    scored = scored.join(F.broadcast(bounds), list(by)) if by else scored.crossJoin(F.broadcast(bounds))
-    cents = (F.col("total_revenue") * dec(100)).cast(INTEGRAL)
-    terms = {
-        "recency_score": (_pct_hundredths_ratio(F.col("recency_days"), F.col("p95_recency"), 0), _capped_score),
-        "frequency_score": (_pct_hundredths_ratio(F.col("frequency"), F.col("p95_frequency"), 0), _inverted_score),
-        "monetary_score": (_pct_hundredths_ratio(cents, F.col("p95_revenue"), 2), _inverted_score),
-        "activity_score": (_pct_hundredths_ratio(F.col("total_events"), F.col("p95_events"), 0), _inverted_score),
+    scored, terms = scored_users(features, cfg), F.broadcast(_with_terms(bounds))
+    scored = scored.join(terms, list(by)) if by else scored.crossJoin(terms)
+    fractions = []
+    for x, b in FEATURE_BOUNDS.items():
+        fractions.append((F.col(x).cast("double") * F.col(f"_rate_{b}")).alias(f"_near_{b}"))
+        fractions.append((F.col(x) * F.col(f"_by_{b}")).cast(INTEGRAL).alias(f"_n_{b}"))
+    scores = {
+        "recency_score": _capped_score("p95_recency"),
+        "frequency_score": _inverted_score("p95_frequency"),
+        "monetary_score": _inverted_score("p95_revenue"),
+        "activity_score": _inverted_score("p95_events"),
     }
-    ratio_cols = []
-    for name, ((num, den), _fn) in terms.items():
-        ratio_cols += [num.alias(f"_n_{name}"), den.alias(f"_d_{name}")]
-    ratios = scored.select(*features.columns, *ratio_cols)
-    cols = [
-        hundredths_to_score(fn(f"_n_{name}", f"_d_{name}"), schemas.SCORE).alias(name)
-        for name, (_nd, fn) in terms.items()
-    ]
-    return ratios.select(*features.columns, *cols)
+    cols = [hundredths_to_score(score, schemas.SCORE).alias(name) for name, score in scores.items()]
+    return scored.select("*", *fractions).select(*features.columns, *cols)
 
 
 def churn_score_column(cfg: RetentionConfig = DEFAULT_CONFIG) -> Column:

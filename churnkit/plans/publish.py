@@ -73,7 +73,9 @@ def publish_derived_tables(wh: RetentionWarehouse, target: str, num_partitions:
     Each table is computed from the stored one before it. Temporary views of the same names would hide the published tables.
     """
     for name, attribute in (("user_features", "features"), ("churn_scores", "scores"), ("revenue_at_risk", "risk")):
-        rows = checkpointed(getattr(wh, attribute)) if name != "user_features" else wh.features  # the layout reads each twice
+        rows = getattr(wh, attribute)
+        if name == "revenue_at_risk":
+            rows = checkpointed(rows)  # the layout reads each table twice; the other two are stored already
         setattr(wh, attribute, write_for_lookups(rows, f"{target}/{name}", LOOKUPS[name], num_partitions))
     for name in LOOKUPS:
         point_name(wh.spark, name, f"{target}/{name}")

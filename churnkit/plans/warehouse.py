@@ -137,8 +137,9 @@ class RetentionWarehouse:
     @cached_property
     def scored(self) -> DataFrame:
         """Every feature column of scored users plus sub-scores, churn score and segment."""
-        # A narrow projection of the pinned features and a one-row bounds table.
-        return scoring.score_features(self.features, self.bounds, self.cfg)
+        # Stored, since all reports read it: inlined into every condition on them, the
+        # scores would be worked out many times for each user.
+        return self._pin(scoring.score_features(self.features, self.bounds, self.cfg))
 
     @cached_property
     def scores(self) -> DataFrame:
@@ -147,8 +148,7 @@ class RetentionWarehouse:
     @cached_property
     def exposed(self) -> DataFrame:
         """``risk`` without the ranks, which cost a sort of all users."""
-        # Stored first: inlined into every condition on them, the scores outgrow compiled code.
-        return risk.exposed_users(self._pin(self.scores), self.cfg)
+        return risk.exposed_users(self.scores, self.cfg)
 
     @cached_property
     def risk(self) -> DataFrame:
