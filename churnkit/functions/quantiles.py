@@ -53,6 +53,7 @@ def exact_percentiles(
     quantiles: Sequence[Quantile],
     group_cols: Sequence[str] = (),
     weight: Column | None = None,
+    few_groups: bool = False,
 ) -> DataFrame:
     """Exact interpolated quantiles per group, one column per requested quantile.
 
@@ -60,8 +61,10 @@ def exact_percentiles(
     measure; values are ``decimal(38, 13)`` (NULL where a measure has no
     values). Without ``group_cols`` the result always has exactly one row.
     ``weight`` gives each row a multiplicity, for histograms of value counts.
+    With ``few_groups``, say at most some thousand, no row is shuffled to meet its group.
     """
     groups = list(group_cols)
+    spread = few_groups or not groups
     weight = F.lit(1) if weight is None else weight
     entries = F.array(
         *[
@@ -76,16 +79,16 @@ def exact_percentiles(
     p_units = F.element_at(F.array(*[F.lit(_p_units(q.p)) for q in quantiles]), F.col("q_id") + 1)
     parts = _counted(rows, key)
     totals = parts.groupBy(*key).agg(F.sum("c").alias("n")).select(*key, *_positions(F.col("n"), p_units))
-    chosen = _holding(_matched(parts, totals, key).withColumn("start", F.lit(0).cast("long")), key)
+    chosen = _holding(_matched(parts, totals, key, spread).withColumn("start", F.lit(0).cast("long")), key)
 
-    inside = _matched(rows, chosen.drop("c"), [*key, "part"])
+    inside = _matched(rows, chosen.drop("c"), [*key, "part"], spread)
     width = F.nullif(F.col("high") - F.col("low"), F.lit(0).cast(VALUE)).cast("double")
     piece = F.coalesce(F.floor((F.col("v") - F.col("low")).cast("double") / width * SLICES), F.lit(0))
     at = ["lo", "hi", "frac", "start"]
     sliced = inside.select(*key, "v", "w", *at, F.struct("part", piece.alias("slice")).alias("part"))
     chosen = _holding(_counted(sliced, [*key, *at]), [*key], by=["part.part"])
 
-    values = _matched(sliced.drop(*at), chosen.drop("c", "low", "high"), [*key, "part"])
+    values = _matched(sliced.drop(*at), chosen.drop("c", "low", "high"), [*key, "part"], spread)
     values = values.groupBy(*key, "part", *at, "v").agg(F.sum("w").alias("c"))
     within = Window.partitionBy(*key, "part").orderBy("v").rowsBetween(Window.unboundedPreceding, -1)
     ranked = values.withColumn("start", F.col("start") + F.coalesce(F.sum("c").over(within), F.lit(0)))
@@ -109,9 +112,9 @@ def _holding(parts: DataFrame, key: list[str], by: Sequence[str] = ()) -> DataFr
     return placed.where(_holds("lo") | _holds("hi"))
 
 
-def _matched(rows: DataFrame, small: DataFrame, key: list[str]) -> DataFrame:
-    """Rows joined with a table of a few rows per group, sent to every task where there are no groups."""
-    return rows.join(F.broadcast(small) if set(key) <= {"q_id", "part"} else small, key)
+def _matched(rows: DataFrame, small: DataFrame, key: list[str], spread: bool) -> DataFrame:
+    """Rows joined with a table of a few rows per group, sent to every task if ``spread``."""
+    return rows.join(F.broadcast(small) if spread else small, key)
 
 
 def _interpolated(

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnkit.config import DEFAULT_CONFIG, RetentionConfig
-from churnkit.operators.history import CUTOFF, OUTCOME_DAYS, days_back, outcomes, past_scores, states
+from churnkit.operators.history import CUTOFF, OUTCOME_DAYS, days_back, outcomes, past_scores, states, stored_orders
 from churnkit.session import checkpointed
 
 LESSONS = 3  # earlier dates that a model learns from
@@ -50,6 +50,7 @@ class Forecasts:
         cls, users: DataFrame, orders: DataFrame, events: DataFrame, snapshot: DataFrame, cfg: RetentionConfig = DEFAULT_CONFIG
     ) -> "Forecasts":
         """All dates come from one pass over orders and events."""
+        orders = stored_orders(orders)
         cutoffs = checkpointed(days_back(snapshot, [OUTCOME_DAYS * i for i in range(LESSONS + 2)]))
         scored = past_scores(checkpointed(states(users, orders, events, cutoffs, cfg)), cfg)
         back = F.datediff(F.element_at("cutoffs", -1), CUTOFF).alias("days_back")

@@ -22,6 +22,11 @@ OUTCOME_DAYS = 90
 CUTOFF = "cutoff_date"
 
 
+def stored_orders(orders: DataFrame) -> DataFrame:
+    """The columns of key-enforced ``orders`` that the functions below read, stored, since each of them reads all rows."""
+    return checkpointed(orders.select("user_id", "status", "net_amount", "created_at"))
+
+
 def month_ends(orders: DataFrame, snapshot: DataFrame) -> DataFrame:
     """One row: ``cutoffs``, every month end from the first order's month up to the snapshot date."""
     first = orders.agg(F.min("created_at").cast("date").alias("first")).crossJoin(snapshot)
@@ -122,6 +127,7 @@ def risk_history(
 
     Outcomes are null while the days after a month end are not over.
     """
+    orders = stored_orders(orders)
     cutoffs = checkpointed(month_ends(orders, snapshot))
     scored = past_scores(checkpointed(states(users, orders, events, cutoffs, cfg)), cfg)
     scored = scored.select(

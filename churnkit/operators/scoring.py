@@ -40,11 +40,11 @@ def scored_users(features: DataFrame, cfg: RetentionConfig = DEFAULT_CONFIG) ->
 def exact_bounds(features: DataFrame, cfg: RetentionConfig = DEFAULT_CONFIG, by: Sequence[str] = ()) -> DataFrame:
     """One row: exact interpolated percentiles of the four features over scored users (decimals).
 
-    With ``by``, such as a cut-off date, one row per group of these columns.
+    With ``by``, such as a cut-off date, one row per group of these columns; groups must be few.
     """
     scored = scored_users(features, cfg)
     qs = [Quantile(name, F.col(col), cfg.bound_percentile) for col, name in FEATURE_BOUNDS.items()]
-    return exact_percentiles(scored, qs, by)
+    return exact_percentiles(scored, qs, by, few_groups=True)
 
 
 def percentile_bounds(features: DataFrame, cfg: RetentionConfig = DEFAULT_CONFIG) -> DataFrame:

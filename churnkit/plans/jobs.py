@@ -204,14 +204,19 @@ def segment_overlap(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.segment_overlap(store.read())
 
 
+def _dated_events(wh: RetentionWarehouse) -> DataFrame:
+    """Enforced events with what the history reads of them, so that the rest isn't shuffled."""
+    return keys.enforced_events(wh.raw["events_clean"], ["event_id", "user_id", "event_ts"])
+
+
 def risk_history(spark: SparkSession, folder: str) -> DataFrame:
     wh = _wh(spark, folder)
-    return history.risk_history(wh.users_with(["user_id"]), wh.orders, wh.events, wh.snapshot, wh.cfg)
+    return history.risk_history(wh.users_with(["user_id"]), wh.orders, _dated_events(wh), wh.snapshot, wh.cfg)
 
 
 def _forecasts(spark: SparkSession, folder: str) -> Forecasts:
     wh = _wh(spark, folder)
-    return Forecasts.prepare(wh.users_with(["user_id"]), wh.orders, wh.events, wh.snapshot, wh.cfg)
+    return Forecasts.prepare(wh.users_with(["user_id"]), wh.orders, _dated_events(wh), wh.snapshot, wh.cfg)
 
 
 def lapse_probability(spark: SparkSession, folder: str) -> DataFrame:

@@ -74,6 +74,20 @@ def test_forecasts_with_few_lessons(spark):
     assert all(r["expected_revenue"] == 0 for r in forecasts.expected_revenue(OUTCOME_DAYS).collect())
 
 
+def test_orders_are_read_once(spark):
+    """However many steps need them, since reading means finding repeated keys among all orders."""
+    users, orders, events, snapshot = made_up(spark)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(status):
+        read.add(1)
+        return status
+
+    watched = orders.withColumn("status", F.udf(counted, "string").asNondeterministic()("status"))
+    Forecasts.prepare(users, watched, events, snapshot)
+    assert read.value == 6
+
+
 def ranked_right(rows, score, lapsed):
     """Area under the ROC curve: how often a lapsed user has the higher score, ties counting half."""
     order, seen, right, i = sorted((r[score], r[lapsed]) for r in rows), 0, 0.0, 0
